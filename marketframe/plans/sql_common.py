@@ -15,9 +15,15 @@ JOIN (SELECT symbol, ts FROM (SELECT DISTINCT symbol, ts, open, high, low, close
 WHERE d.close IS NOT NULL AND NOT isnan(d.close)
 """
 
-# Clean bars with position, ma(20), rsi(14) and rsi(6) (simple means), Bollinger(20), tr, atr(14).
-INDICATOR_BARS_SQL = f"""
-WITH c AS ({CLEAN_BARS_SQL}),
+
+def indicator_bars_sql(base: str) -> str:
+    """Bars of ``base`` with position, ma(20), rsi(14) and rsi(6) (simple means), Bollinger(20),
+    tr and atr(14)."""
+    return INDICATOR_TEMPLATE.replace("{base}", base)
+
+
+INDICATOR_TEMPLATE = """
+WITH c AS ({base}),
 s AS (
   SELECT *, row_number() OVER w AS pos, lag(close) OVER w AS prev_close
   FROM c WINDOW w AS (PARTITION BY symbol ORDER BY ts)
@@ -53,8 +59,15 @@ SELECT symbol, ts, open, high, low, close, volume, pos, gain, loss, tr,
 FROM m
 """
 
-# Band-RSI signal over INDICATOR_BARS_SQL rows (rsi over 6 bars).
-BAND_RSI_SIGNAL_SQL = f"""
+INDICATOR_BARS_SQL = indicator_bars_sql(CLEAN_BARS_SQL)
+
+
+def band_rsi_signal_sql(indicator_sql: str) -> str:
+    """Band-RSI signal over indicator rows (rsi over 6 bars)."""
+    return BAND_RSI_TEMPLATE.replace("{indicators}", indicator_sql)
+
+
+BAND_RSI_TEMPLATE = """
 SELECT *,
   CASE WHEN close < lower AND rsi6 < 30 THEN 'BUY'
        WHEN close > upper AND rsi6 > 70 THEN 'SELL'
@@ -62,9 +75,11 @@ SELECT *,
        WHEN close < ma AND rsi6 < 30 THEN 'BUY' ELSE 'HOLD' END AS signal,
   CASE WHEN (close < lower AND rsi6 < 30) OR (close > upper AND rsi6 > 70) THEN 'band'
        WHEN (close > ma AND rsi6 > 70) OR (close < ma AND rsi6 < 30) THEN 'ma' END AS reason
-FROM ({INDICATOR_BARS_SQL})
+FROM ({indicators})
 """
 
+BAND_RSI_SIGNAL_SQL = band_rsi_signal_sql(INDICATOR_BARS_SQL)
+
 # Newest valid snapshot per (symbol, minute) of quotes.
 MINUTE_SNAPSHOTS_SQL = """
 SELECT symbol, ts, arg_max(price, seq) AS price, arg_max_null(volume, seq) AS volume, max(seq) AS seq
