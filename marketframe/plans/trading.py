@@ -19,7 +19,7 @@ from marketframe.operators.bars import latest_bars
 from marketframe.operators.cleaning import clean_bars
 from marketframe.operators.indicators import with_ma
 from marketframe.plans.sql_common import CLEAN_BARS_SQL, INDICATOR_BARS_SQL
-from marketframe.session import job_dir
+from marketframe.session import job_dir, path_kind
 from marketframe.sources.tables import Tables
 
 # ---------------------------------------------------------------- orders and fills
@@ -539,19 +539,13 @@ def append_lots(spark: SparkSession, table: str, new_lots: DataFrame) -> DataFra
 
     ``table`` is a Parquet folder; it is created when absent. Returns the table.
     """
-    if os.path.exists(table) or _exists(spark, table):
+    if path_kind(spark, table) is not None:
         have = spark.read.parquet(table).select("lot_id")
         new_lots = new_lots.join(have, "lot_id", "left_anti")
     new_lots.write.mode("append").parquet(table)
     return spark.read.parquet(table)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def ledger_open(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append new open lots (admitted grid entries of each symbol's newest bar) to a ledger table.
 
