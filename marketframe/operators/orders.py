@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.sequence import number_rows, previous_row, running_sums
+from marketframe.session import materialize
 
 ORDER_VALUES = ["account", "symbol", "ts", "size", "price", "status", "updated_ts"]
 
@@ -110,15 +111,16 @@ def equity_curve(fills: DataFrame, accounts: DataFrame) -> DataFrame:
     symbol's value, from holding_before*last_price to holding_after*price, so equity is
     cash plus a running sum of those changes. Both running sums are split by
     ``running_sums`` and the per-symbol previous value comes from an equi-join on
-    position, so no account or symbol is ever processed in one task.
+    position, so no account or symbol is ever processed in one task. The two stages are
+    materialized, because each split-by-position step reads its input twice.
     """
-    f = distinct_fills(fills).select("fill_id", "account", "symbol", "ts", "size", "price")
+    f = materialize(distinct_fills(fills).select("fill_id", "account", "symbol", "ts", "size", "price"))
     by_sym = number_rows(f, ["account", "symbol"], ["ts", "fill_id"], pos="spos", total=None)
     by_sym = running_sums(by_sym, ["account", "symbol"], {"holding": F.col("size")}, pos="spos")
     by_sym = previous_row(by_sym, ["account", "symbol"], ["holding", "price"], pos="spos")
     value_change = (F.col("holding") * F.col("price")
                     - F.coalesce(F.col("prev_holding") * F.col("prev_price"), F.lit(0.0)))
-    x = by_sym.withColumn("_dv", value_change).drop("prev_holding", "prev_price", "spos")
+    x = materialize(by_sym.withColumn("_dv", value_change).drop("prev_holding", "prev_price", "spos"))
     x = number_rows(x, ["account"], ["ts", "fill_id"], pos="apos", total=None)
     x = running_sums(x, ["account"], {"_spent": F.col("size") * F.col("price"), "_value": F.col("_dv")}, pos="apos")
     start = accounts.select("account", F.coalesce("cash", F.lit(0.0)).alias("_start"))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from marketframe.functions.columns import r2
 from marketframe.operators.sequence import number_rows, previous_row, running_sums
+from marketframe.session import materialize
 
 FEATURES = ("volume", "ma")
 ROLLING_ROWS = 978
@@ -114,6 +115,7 @@ def rolling_forecasts(rows: DataFrame, window: int = ROLLING_ROWS) -> DataFrame:
     ``running_sums`` (bounded tasks), and each window sum is the running sum minus the
     running sum ``window`` rows earlier, fetched with an equi-join on position.
     """
+    rows = materialize(rows.select("symbol", "ts", "volume", "ma", "target"))
     means = rows.groupBy("symbol").agg(F.avg("volume").alias("_cv"), F.avg("ma").alias("_cm"),
                                        F.avg("target").alias("_cy"))
     x = number_rows(rows, ["symbol"], ["ts"], total=None).join(means, "symbol")

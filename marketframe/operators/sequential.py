@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.operators.sequence import number_rows, previous_row
+from marketframe.session import materialize
 
 THRESHOLD = 0.05
 NO_TRADE = 10.0
@@ -120,7 +121,7 @@ def round_trips(signals: DataFrame) -> DataFrame:
     there was none), a SELL closes when the previous one was a BUY. Openings and closings
     then alternate, so each opening pairs with the next transition.
     """
-    act = signals.filter(F.col("signal").isin("BUY", "SELL")).select("symbol", "ts", "close", "signal")
+    act = materialize(signals.filter(F.col("signal").isin("BUY", "SELL")).select("symbol", "ts", "close", "signal"))
     numbered = number_rows(act, ["symbol"], ["ts"], total=None)
     prev = previous_row(numbered, ["symbol"], ["signal"])
     trans = prev.filter(F.coalesce(F.col("prev_signal"), F.lit("SELL")) != F.col("signal")).drop("pos", "prev_signal")

@@ -26,7 +26,7 @@ from marketframe.plans.sql_common import (
     band_rsi_signal_sql,
     indicator_bars_sql,
 )
-from marketframe.session import job_dir
+from marketframe.session import job_dir, materialize
 from marketframe.sources.tables import SCHEMAS, Tables
 
 
@@ -69,7 +69,7 @@ FROM k WHERE signal = 'BUY'
 
 def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: signal counts, closed and open long-only trips and compounded growth."""
-    sig = band_rsi_signals(spark, tables_dir)
+    sig = materialize(band_rsi_signals(spark, tables_dir).select("symbol", "ts", "close", "signal"))
     counts = sig.groupBy("symbol").agg(
         F.count_if(F.col("signal") == "BUY").alias("buys"), F.count_if(F.col("signal") == "SELL").alias("sells"),
         F.count_if(F.col("signal") == "HOLD").alias("holds"))

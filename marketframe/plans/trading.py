@@ -19,7 +19,7 @@ from marketframe.operators.bars import latest_bars
 from marketframe.operators.cleaning import clean_bars
 from marketframe.operators.indicators import with_ma
 from marketframe.plans.sql_common import CLEAN_BARS_SQL, INDICATOR_BARS_SQL
-from marketframe.session import job_dir, path_kind
+from marketframe.session import job_dir, materialize, path_kind
 from marketframe.sources.tables import Tables
 
 # ---------------------------------------------------------------- orders and fills
@@ -454,7 +454,7 @@ ORDER_QUANTITY_SQL = f"SELECT symbol, ts, side, close AS price, tier, qty FROM (
 
 def lot_cap(spark: SparkSession, tables_dir: str, cap: int = ledger.LOT_CAP) -> DataFrame:
     """Grid entries admitted only while fewer than ``cap`` lots of that symbol and side are open."""
-    cand = sized_entries(spark, tables_dir).select("symbol", "ts", "side", "qty")
+    cand = materialize(sized_entries(spark, tables_dir).select("symbol", "ts", "side", "qty"))
     counts = ledger.open_count_at(cand.select("symbol", "side", "ts"), lots(spark, tables_dir))
     return (cand.join(counts, ["symbol", "side", "ts"])
             .select("symbol", "ts", "side", "qty", "open_count", (F.col("open_count") < cap).alias("admitted")))

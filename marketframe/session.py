@@ -72,3 +72,14 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     if not fs.exists(p):
         return None
     return "dir" if fs.getFileStatus(p).isDirectory() else "file"
+
+
+def materialize(df):
+    """Write ``df`` once as a reliable checkpoint under the shared folder and read it back.
+
+    Used where one expensive result feeds several branches of a plan, so it is computed
+    once instead of once per branch; it also cuts the lineage, so a lost executor does
+    not recompute everything upstream.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
