@@ -75,11 +75,14 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
 
 
 def materialize(df):
-    """Write ``df`` once as a reliable checkpoint under the shared folder and read it back.
+    """Write ``df`` once as a Parquet table under the shared folder and read it back.
 
     Used where one expensive result feeds several branches of a plan, so it is computed
     once instead of once per branch; it also cuts the lineage, so a lost executor does
-    not recompute everything upstream.
+    not recompute everything upstream. A write is one job, where an eager RDD checkpoint
+    would compute the plan twice (once to count, once to save).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
