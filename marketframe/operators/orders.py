@@ -115,13 +115,13 @@ def equity_curve(fills: DataFrame, accounts: DataFrame) -> DataFrame:
     materialized, because each split-by-position step reads its input twice.
     """
     f = materialize(distinct_fills(fills).select("fill_id", "account", "symbol", "ts", "size", "price"))
-    by_sym = number_rows(f, ["account", "symbol"], ["ts", "fill_id"], pos="spos", total=None)
+    by_sym = number_rows(f, ["account", "symbol"], ["ts", "fill_id"], pos="spos", total=None, bucket_seconds=60)
     by_sym = running_sums(by_sym, ["account", "symbol"], {"holding": F.col("size")}, pos="spos")
     by_sym = previous_row(by_sym, ["account", "symbol"], ["holding", "price"], pos="spos")
     value_change = (F.col("holding") * F.col("price")
                     - F.coalesce(F.col("prev_holding") * F.col("prev_price"), F.lit(0.0)))
     x = materialize(by_sym.withColumn("_dv", value_change).drop("prev_holding", "prev_price", "spos"))
-    x = number_rows(x, ["account"], ["ts", "fill_id"], pos="apos", total=None)
+    x = number_rows(x, ["account"], ["ts", "fill_id"], pos="apos", total=None, bucket_seconds=60)
     x = running_sums(x, ["account"], {"_spent": F.col("size") * F.col("price"), "_value": F.col("_dv")}, pos="apos")
     start = accounts.select("account", F.coalesce("cash", F.lit(0.0)).alias("_start"))
     x = x.join(start, "account", "left").withColumn("_start", F.coalesce("_start", F.lit(0.0)))

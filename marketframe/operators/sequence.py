@@ -5,8 +5,9 @@ one task. When one symbol holds a large share of the data, that task becomes the
 job. The helpers here keep every shuffle key bounded:
 
 * ``number_rows`` gives each row its 1-based position in its series. It counts rows
-  per (key, day), turns the counts into per-day offsets on that small table, and
-  numbers rows within each (key, day). No task ever holds more than a day of one key.
+  per (key, time bucket), turns the counts into per-bucket offsets on that small table,
+  and numbers rows within each (key, bucket). No task ever holds more than one bucket
+  (an hour by default, a minute for busy keys) of one key.
 * ``with_blocks`` cuts the numbered series into blocks of ``block_rows`` rows and
   copies the last ``back`` rows of each block into the next one (and the first
   ``ahead`` rows into the previous one), so bounded row frames (moving averages, lags,
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import DAY_SECONDS
 
 BLOCK_ROWS = 200_000
+BUCKET_SECONDS = 3600
 
 
 def day_number(ts: str | Column) -> Column:
@@ -35,14 +37,18 @@ def day_number(ts: str | Column) -> Column:
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, bucket: Column | None = None,
+                bucket_seconds: int = BUCKET_SECONDS,
                 pos: str = "pos", total: str | None = "n_rows") -> DataFrame:
     """Add ``pos`` (1-based position by ``order`` within ``keys``) and the series length.
 
-    ``bucket`` must not decrease along ``order``; it defaults to the UTC day of the first
-    order column. Ties in ``order`` are broken arbitrarily, so pass a unique order.
+    ``bucket`` must not decrease along ``order``; it defaults to ``bucket_seconds``-wide
+    epoch buckets of the first order column. Ties in ``order`` are broken arbitrarily,
+    so pass a unique order.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn("_bkt", bucket if bucket is not None else day_number(order[0]))
+    if bucket is None:
+        bucket = F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds)
+    d = df.withColumn("_bkt", bucket)
     counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bkt")
     cols = [*keys, "_bkt",

@@ -100,6 +100,9 @@ def sample_rows(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFram
 
 # ---------------------------------------------------------------- quotes against bars
 
+BAR_US = 300_000_000
+
+
 def asof_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid quote with the indicators of the latest 5-minute bar finished by its time."""
     t = Tables(spark, tables_dir)
@@ -107,7 +110,8 @@ def asof_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = with_indicators(clean_bars(t.candles), ma=20, rsi=14, bands=20).select(
         "symbol", F.col("ts").alias("bar_ts"), (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("_end"),
         "ma", "rsi", "upper", "lower")
-    out = asof_backward(q, bars, ["symbol"], "ts", "_end", ["bar_ts", "ma", "rsi", "upper", "lower"])
+    out = asof_backward(q, bars, ["symbol"], "ts", "_end", ["bar_ts", "ma", "rsi", "upper", "lower"],
+                        bucket_us=BAR_US)
     return out.select("symbol", "seq", "ts", "price", "bar_ts", "ma", "rsi", "upper", "lower")
 
 
