@@ -44,9 +44,17 @@ WHERE volume IS NOT NULL AND ma IS NOT NULL
 FEATURE_FRAME_SQL = FEATURES_SQL
 
 
-def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Seeded 80/20 split of regression rows, stable per (symbol, ts, seed)."""
-    return R.hash_split(features(spark, tables_dir), seed).select("symbol", "ts", "held_out")
+def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42, mode: str = "hash") -> DataFrame:
+    """Seeded 80/20 split of regression rows, stable per (symbol, ts, seed).
+
+    ``mode="chronological"`` holds out each symbol's newest 20% instead.
+    """
+    rows = features(spark, tables_dir)
+    if mode == "chronological":
+        return R.chronological_split(rows).select("symbol", "ts", "held_out")
+    if mode != "hash":
+        raise ValueError("mode is 'hash' or 'chronological'")
+    return R.hash_split(rows, seed).select("symbol", "ts", "held_out")
 
 
 TRAIN_TEST_SPLIT_SQL = f"""

@@ -143,19 +143,23 @@ def stream_bar_signals(spark: SparkSession, landing: str, out: str, max_files: i
 
 # ---------------------------------------------------------------- exit alerts
 
-ALERT_INPUT = ["kind", "symbol", "ts", "ts_us", "close", "h", "id", "side", "entry_price", "sell_step", "buy_step",
-               "leverage"]
+ALERT_SHARDS = 8
 
 
 def _null(name: str, t: str):
     return F.lit(None).cast(t).alias(name)
 
 
-def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, instruments: DataFrame) -> DataFrame:
-    """One stream of bars, open lots and open positions per symbol, into the alert state machine.
+def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, instruments: DataFrame,
+                 shards: int = ALERT_SHARDS) -> DataFrame:
+    """One stream of bars, open lots and open positions, into the alert state machine.
 
-    Lots and positions use their entry time as event time. ``instruments`` is a static
-    lookup joined to the lot stream for the take-profit steps.
+    State is kept per (symbol, shard): each lot or position belongs to one of
+    ``shards`` shards by a hash of its id, and every bar is sent to all shards of its
+    symbol. A symbol with very many open entries so spreads them over several state
+    rows and tasks, at the cost of repeating its bars. Lots and positions use their
+    entry time as event time. ``instruments`` is a static lookup joined to the lot
+    stream for the take-profit steps.
     """
     bars = clean_bar_stream(candles).select(
         F.lit("bar").alias("kind"), "symbol", "ts", "ts_us", "close", "h", _null("id", "string"),
@@ -175,8 +179,11 @@ def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, in
                    F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), _null("h", "long"),
                    F.col("position_id").cast("string").alias("id"), "side", "entry_price",
                    _null("sell_step", "double"), _null("buy_step", "double"), "leverage"))
-    events = bars.unionByName(lots).unionByName(pos).withWatermark("ts", BAR_DELAY)
-    out = events.groupBy("symbol").applyInPandasWithState(
+    shard_of = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    bars = bars.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    entries = lots.unionByName(pos).withColumn("shard", shard_of)
+    events = bars.unionByName(entries).withWatermark("ts", BAR_DELAY)
+    out = events.groupBy("symbol", "shard").applyInPandasWithState(
         ST.alert_updates, ST.ALERT_OUTPUT, ST.ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return out.withColumn("exit_ts", F.timestamp_micros("exit_ts_us")).drop("exit_ts_us")
 

@@ -176,8 +176,8 @@ def _take_profit(side: str, p: float, ma: float, entry: float, sell_step: float,
 
 
 def alert_updates(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a symbol's open lots and positions; release bars in order and emit each exit once."""
-    (symbol,) = key
+    """Keep a shard of a symbol's open lots and positions; release bars in order, emit each exit once."""
+    symbol = key[0]
     if state.exists:
         s = state.get
         buf = list(zip(s[0], s[1], s[2]))

@@ -145,3 +145,10 @@ def test_split_share_and_stability(spark):
             assert abs(g.held_out.mean() - 0.2) <= 0.04
     s2 = FC.train_test_split(spark, tables("sf0.1"), seed=7).toPandas()
     assert (s1.sort_values(["symbol", "ts"]).held_out.values != s2.sort_values(["symbol", "ts"]).held_out.values).any()
+
+
+def test_chronological_split_holds_out_newest(spark):
+    s = FC.train_test_split(spark, tables("sf0.01"), mode="chronological").toPandas()
+    for _, g in s.sort_values("ts").groupby("symbol"):
+        n = len(g)
+        assert g.held_out.tolist() == [False] * (n * 8 // 10) + [True] * (n - n * 8 // 10)
