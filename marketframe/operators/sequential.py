@@ -1,17 +1,14 @@
 """Path-dependent signals and trips: band reversal, long-only round trips, spot-check draws.
 
 The band-reversal signal carries state (high and low watermarks and the last signal)
-along each series, so each symbol's bars must be visited in order. The scan runs in
-``mapInPandas`` over partitions sorted by (symbol, ts): state is carried from one
-Arrow batch to the next and reset at each new symbol, so memory stays constant however
-long a series is. Round trips, by contrast, need only the previous signal, which an
+along each series, so each symbol's bars must be visited in order. The scan runs per
+block of a series in parallel and repeats only the blocks whose entry state turns out
+different (see ``band_reversal``), so no task ever holds more than one block. Round trips, by contrast, need only the previous signal, which an
 equi-join on position provides, so they run as ordinary joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +22,7 @@ THRESHOLD = 0.05
 NO_TRADE = 10.0
 SAMPLE_DRAWS = 50
 SAMPLE_SPAN = 1000
+REVERSAL_BLOCK_ROWS = 50_000
 
 
 class ReversalState:
@@ -64,32 +62,80 @@ def reversal_signals(p: np.ndarray, ma: np.ndarray, t: float = THRESHOLD, z: flo
     return [s.step(float(a), float(b), t, z) for a, b in zip(p, ma)], s
 
 
-def _scan(t: float, z: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbol, state = None, None
-        for b in batches:
-            sigs = []
-            syms = b["symbol"].to_numpy()
-            closes = b["close"].to_numpy(dtype=float)
-            mas = b["ma"].to_numpy(dtype=float, na_value=np.nan)
-            for s, p, m in zip(syms, closes, mas):
-                if s != symbol:
-                    symbol, state = s, ReversalState()
-                sigs.append(state.step(p, m, t, z))
-            yield pd.DataFrame({"symbol": syms, "ts": b["ts"], "signal": sigs})
-    return run
+BLOCK_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("blk", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("signal", T.StringType()),
+    T.StructField("_last", T.BooleanType()), T.StructField("_hi", T.DoubleType()),
+    T.StructField("_lo", T.DoubleType()), T.StructField("_sig", T.StringType())])
 
 
-REVERSAL_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
-                                T.StructField("signal", T.StringType())])
+def _scan_block(t: float, z: float):
+    def run(g: pd.DataFrame) -> pd.DataFrame:
+        g = g.sort_values("pos")
+        s = ReversalState()
+        first = g.iloc[0]
+        s.hi = np.nan if pd.isna(first["in_hi"]) else float(first["in_hi"])
+        s.lo = np.nan if pd.isna(first["in_lo"]) else float(first["in_lo"])
+        s.sig = first["in_sig"]
+        ma = g["ma"].to_numpy(dtype=float, na_value=np.nan)
+        sigs = [s.step(p, m, t, z) for p, m in zip(g["close"].to_numpy(dtype=float), ma)]
+        n = len(g)
+        return pd.DataFrame({
+            "symbol": g["symbol"].to_numpy(), "blk": g["blk"].to_numpy(), "ts": g["ts"].to_numpy(), "signal": sigs,
+            "_last": [False] * (n - 1) + [True],
+            "_hi": [None] * (n - 1) + [None if np.isnan(s.hi) else s.hi],
+            "_lo": [None] * (n - 1) + [None if np.isnan(s.lo) else s.lo],
+            "_sig": [None] * (n - 1) + [s.sig]})
+    return run
 
 
-def band_reversal(bars_ma: DataFrame, t: float = THRESHOLD, z: float = NO_TRADE) -> DataFrame:
-    """Signal per bar (symbol, ts, signal) from bars with ``close`` and ``ma``."""
-    n = bars_ma.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = (bars_ma.select("symbol", "ts", "close", "ma").repartition(int(n), "symbol")
-               .sortWithinPartitions("symbol", "ts"))
-    return ordered.mapInPandas(_scan(t, z), REVERSAL_SCHEMA)
+def band_reversal(bars_ma: DataFrame, t: float = THRESHOLD, z: float = NO_TRADE,
+                  block_rows: int = REVERSAL_BLOCK_ROWS) -> DataFrame:
+    """Signal per bar (symbol, ts, signal) from bars with ``close`` and ``ma``.
+
+    The scan is exact but never puts a whole series into one task. Each symbol's bars
+    are cut into blocks of ``block_rows`` rows, and all blocks are scanned in parallel
+    (``applyInPandas``, one bounded group per block) from an assumed entry state: at
+    first the empty state, later the exit state the previous block produced in the
+    round before. Blocks whose entry state changed are scanned again until no entry
+    state changes. The first block always starts from the true (empty) state, so at
+    that fixed point every block has started from its true entry state. The state
+    (running high, low and last signal) forgets its past quickly, so one or two extra
+    rounds usually settle every block; the number of rounds is at most the number of
+    blocks of the longest series.
+    """
+    numbered = number_rows(bars_ma.select("symbol", "ts", "close", "ma"), ["symbol"], ["ts"], total=None)
+    numbered = materialize(numbered.withColumn("blk", F.floor((F.col("pos") - 1) / block_rows).cast("long")))
+    state_cols = ["in_hi", "in_lo", "in_sig"]
+    entries = materialize(numbered.select("symbol", "blk").distinct().select(
+        "symbol", "blk", F.lit(None).cast("double").alias("in_hi"), F.lit(None).cast("double").alias("in_lo"),
+        F.lit("HOLD").alias("in_sig")))
+    todo = entries
+    rounds: list[DataFrame] = []
+    while True:
+        out = materialize(numbered.join(todo, ["symbol", "blk"]).groupBy("symbol", "blk")
+                          .applyInPandas(_scan_block(t, z), BLOCK_SCHEMA))
+        rounds.append(out)
+        proposed = out.filter("_last").select(
+            "symbol", (F.col("blk") + 1).alias("blk"), F.col("_hi").alias("in_hi"), F.col("_lo").alias("in_lo"),
+            F.col("_sig").alias("in_sig"))
+        current = entries.select("symbol", "blk", *[F.col(c).alias(f"cur_{c}") for c in state_cols])
+        same = F.lit(True)
+        for c in state_cols:
+            same = same & F.col(c).eqNullSafe(F.col(f"cur_{c}"))
+        changed = materialize(proposed.join(current, ["symbol", "blk"]).filter(~same)
+                              .select("symbol", "blk", *state_cols))
+        if changed.isEmpty():
+            break
+        entries = materialize(entries.join(changed.select("symbol", "blk"), ["symbol", "blk"], "left_anti")
+                              .unionByName(changed))
+        todo = changed
+    final = rounds[-1]
+    seen = final.select("symbol", "blk").distinct()
+    for earlier in reversed(rounds[:-1]):
+        final = final.unionByName(earlier.join(seen, ["symbol", "blk"], "left_anti"))
+        seen = seen.unionByName(earlier.select("symbol", "blk")).distinct()
+    return final.select("symbol", "ts", "signal")
 
 
 LAST_REVERSAL_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),

@@ -141,3 +141,19 @@ def test_bar_store_replaces_only_present_dates(spark, scratch):
     after = SJ.store_bars(changed, path)
     assert after.count() == full
     assert after.filter(after.date == first_day).count() == one_day.count()
+
+
+@pytest.mark.parametrize("block_rows", [37, 500])
+def test_reversal_in_small_blocks_matches_plain_loop(spark, block_rows):
+    from marketframe.plans.trading import bars_ma
+
+    b = bars_ma(spark, tables("odd"))
+    got = S.band_reversal(b, block_rows=block_rows).toPandas()
+    bars = b.toPandas().sort_values(["symbol", "ts"])
+    want = []
+    for sym, g in bars.groupby("symbol"):
+        want += list(zip([sym] * len(g), g.ts, brute_reversal(g.close.to_numpy(float), g["ma"].astype(float).to_numpy())))
+    want = pd.DataFrame(want, columns=["symbol", "ts", "signal"])
+    m = got.merge(want, on=["symbol", "ts"], suffixes=("", "_w"))
+    assert len(m) == len(want) == len(got)
+    assert (m.signal == m.signal_w).all()
