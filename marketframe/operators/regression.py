@@ -26,7 +26,6 @@ from marketframe.functions.columns import r2
 from marketframe.operators.sequence import number_rows, previous_row, running_sums
 from marketframe.session import materialize
 
-FEATURES = ("volume", "ma")
 ROLLING_ROWS = 978
 COLLINEAR = 1e-9
 STEPS = 12

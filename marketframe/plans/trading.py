@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import utc_date
 from marketframe.operators import grid, ledger, orders, risk
 from marketframe.operators.bars import latest_bars
 from marketframe.operators.cleaning import clean_bars
@@ -610,7 +609,3 @@ def grid_ledger_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or job_dir(spark, "grid_ledger")
     grid_cycle(spark, tables_dir).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
-
-
-def bar_dates(df: DataFrame) -> DataFrame:
-    return df.withColumn("date", utc_date("ts"))

@@ -28,6 +28,7 @@ def local_session(app: str = "marketframe", cores: int | str = "*", checkpoint_d
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:

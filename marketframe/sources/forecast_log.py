@@ -21,7 +21,6 @@ from marketframe.functions.columns import parse_number, text_ts, utc_text_ts
 
 PARSED_COLUMNS = ["symbol", "layout", "line_no", "origin_ts", "observed_ts", "price", "forecast", "trend",
                   "range_pct", "actual", "realised_pct"]
-FIELD_COUNT = {"A": 3, "B": 4, "C": 6}
 
 
 def _strict_ts(c: Column) -> Column:

@@ -3,7 +3,6 @@ import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 
 from marketframe.plans import ingest as IN
 from marketframe.plans import market as MK
