@@ -86,6 +86,48 @@ def fit_models(rows: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFram
     return g.select(*keys, a.alias("intercept"), F.array(bv, bm).alias("coef"), "n_train")
 
 
+def _solve_moments(features: list[str], keys: tuple[str, ...]):
+    k = len(features)
+
+    def run(g: pd.DataFrame) -> pd.DataFrame:
+        r = g.iloc[0]
+        mx = np.array([r[f"_m{i}"] for i in range(k)], dtype=float)
+        cov = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                cov[i, j] = cov[j, i] = r[f"_c{i}_{j}"]
+        cy = np.array([r[f"_cy{i}"] for i in range(k)], dtype=float)
+        b = np.linalg.pinv(cov, rcond=COLLINEAR, hermitian=True) @ cy
+        out = {key: [r[key]] for key in keys}
+        out.update(intercept=[float(r["_my"] - b @ mx)], coef=[b.tolist()], n_train=[int(r["n_train"])])
+        return pd.DataFrame(out)
+    return run
+
+
+def fit_models_general(rows: DataFrame, features: list[str], target: str = "target",
+                       keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Least squares with intercept on any number of features, one model per key.
+
+    Per key, one aggregation (combined map-side) gives the feature means, the target
+    mean and the population covariances of every feature pair and of each feature with
+    the target; the small k-by-k system is then solved per key with a pseudo-inverse,
+    which gives the minimum-norm coefficients when features are collinear or constant.
+    The solve runs in ``applyInPandas`` over the one-row-per-key moments table.
+    """
+    k = len(features)
+    x = [F.col(f) for f in features]
+    y = F.col(target)
+    clean = rows.dropna(subset=[*features, target])
+    aggs = [F.count(F.lit(1)).alias("n_train"), F.avg(y).alias("_my")]
+    aggs += [F.avg(x[i]).alias(f"_m{i}") for i in range(k)]
+    aggs += [F.covar_pop(x[i], x[j]).alias(f"_c{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [F.covar_pop(x[i], y).alias(f"_cy{i}") for i in range(k)]
+    moments = clean.groupBy(*keys).agg(*aggs)
+    schema = T.StructType([*[moments.schema[c] for c in keys], T.StructField("intercept", T.DoubleType()),
+                           T.StructField("coef", T.ArrayType(T.DoubleType())), T.StructField("n_train", T.LongType())])
+    return moments.groupBy(*keys).applyInPandas(_solve_moments(features, keys), schema)
+
+
 def predict(df: DataFrame, models: DataFrame, name: str = "forecast", keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Add ``name`` = intercept + b_v*volume + b_m*ma from the matching model (one row per key)."""
     score = F.col("intercept") + F.col("coef")[0] * F.col("volume") + F.col("coef")[1] * F.col("ma")

@@ -91,6 +91,17 @@ def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 OLS_FIT_SQL = models_sql(FEATURES_SQL)
 
+BAND_FEATURES = ["volume", "ma", "rsi", "upper", "lower"]
+
+
+def ols_fit_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One least-squares model per symbol on five features: volume, 20-bar MA, RSI(14) and
+    both Bollinger bands, target the close of the same bar; coef in that order."""
+    from marketframe.operators.indicators import with_indicators
+
+    bars = with_indicators(clean_bars(Tables(spark, tables_dir).candles), ma=20, rsi=14, bands=20)
+    return R.fit_models_general(bars.withColumn("target", F.col("close")), BAND_FEATURES)
+
 
 def ols_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out MSE and R-squared per symbol under a chronological 80/20 split."""
@@ -151,11 +162,21 @@ SELECT symbol, ts, close, prev_fitted FROM p WHERE prev_fitted IS NOT NULL
 """
 
 
-def append_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every clean bar plus one synthetic bar per symbol 5 minutes after its newest, at the forecast."""
+def append_forecast(spark: SparkSession, tables_dir: str, placeholder: bool = False) -> DataFrame:
+    """Every clean bar plus one synthetic bar per symbol 5 minutes after its newest, at the forecast.
+
+    With ``placeholder`` the appended row is a placeholder instead: one hour after the
+    newest bar, close and volume empty, the rounded forecast in a ``forecast`` column.
+    """
     bars = clean_bars(Tables(spark, tables_dir).candles).select(
         "symbol", "ts", "close", "volume", F.lit(False).alias("is_forecast"))
-    nxt = newest_forecasts(spark, tables_dir).select(
+    fc = newest_forecasts(spark, tables_dir)
+    if placeholder:
+        nxt = fc.select("symbol", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("ts"),
+                        F.lit(None).cast("double").alias("close"), F.lit(None).cast("double").alias("volume"),
+                        F.lit(True).alias("is_forecast"), r2("forecast").alias("forecast"))
+        return bars.withColumn("forecast", F.lit(None).cast("double")).unionByName(nxt)
+    nxt = fc.select(
         "symbol", (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("ts"), r2("forecast").alias("close"), "volume",
         F.lit(True).alias("is_forecast"))
     return bars.unionByName(nxt)

@@ -152,3 +152,43 @@ def test_chronological_split_holds_out_newest(spark):
     for _, g in s.sort_values("ts").groupby("symbol"):
         n = len(g)
         assert g.held_out.tolist() == [False] * (n * 8 // 10) + [True] * (n - n * 8 // 10)
+
+
+def test_five_feature_fit_matches_lstsq(spark):
+    from marketframe.operators.cleaning import clean_bars
+    from marketframe.operators.indicators import with_indicators
+    from marketframe.sources.tables import Tables
+
+    got = {r.symbol: r for r in FC.ols_fit_bands(spark, tables("sf0.01")).collect()}
+    bars = with_indicators(clean_bars(Tables(spark, tables("sf0.01")).candles), ma=20, rsi=14, bands=20).toPandas()
+    rows = bars.dropna(subset=FC.BAND_FEATURES + ["close"])
+    assert set(got) == set(rows.symbol)
+    for sym, g in rows.groupby("symbol"):
+        x = np.column_stack([np.ones(len(g))] + [g[c].to_numpy(float) for c in FC.BAND_FEATURES])
+        coef, *_ = np.linalg.lstsq(x, g.close.to_numpy(float), rcond=None)
+        fit = got[sym]
+        pred_ours = fit.intercept + x[:, 1:] @ np.array(fit.coef)
+        pred_np = x @ coef
+        # the bands are collinear with the MA, so compare fitted values, not coefficients
+        assert np.allclose(pred_ours, pred_np, rtol=1e-6, atol=1e-6 * np.abs(pred_np).max())
+        assert fit.n_train == len(g)
+
+
+def test_general_fit_equals_two_feature_closed_form(spark):
+    rows = FC.features(spark, tables("sf0.01"))
+    a = {r.symbol: r for r in R.fit_models(rows).collect()}
+    b = {r.symbol: r for r in R.fit_models_general(rows, ["volume", "ma"]).collect()}
+    for sym in a:
+        assert np.allclose(a[sym].coef, b[sym].coef, rtol=1e-6) and np.isclose(a[sym].intercept, b[sym].intercept)
+
+
+def test_append_forecast_placeholder(spark):
+    out = FC.append_forecast(spark, tables("sf0.01"), placeholder=True)
+    rows = out.filter("is_forecast").collect()
+    newest = FC.newest_forecasts(spark, tables("sf0.01")).collect()
+    assert len(rows) == len(newest) > 0
+    by = {r.symbol: r for r in newest}
+    for r in rows:
+        assert r.close is None and r.volume is None
+        assert (r.ts - by[r.symbol].ts).total_seconds() == 3600
+        assert r.forecast == round(by[r.symbol].forecast, 2) or abs(r.forecast - by[r.symbol].forecast) <= 0.005

@@ -180,3 +180,19 @@ def test_equity_curve(spark):
     acc = spark.createDataFrame([("a", 1000.0)], "account string, cash double")
     got = [(r.cash, r.equity) for r in orders.equity_curve(f, acc).orderBy("fill_id").collect()]
     assert got == [(800.0, 1000.0), (910.0, 1020.0)]
+
+
+def test_order_size_modes(spark):
+    df = spark.createDataFrame([(100.0, 303.0, 1000.0, 50.0, 0.5), (0.0, 303.0, 1000.0, 50.0, 0.5)],
+                               "price double, amount double, funds double, leverage double, fixed double")
+    p = F.col("price")
+    out = df.select(
+        grid.order_size("stake", p, amount=F.col("amount")).alias("stake"),
+        grid.order_size("leveraged", p, funds=F.col("funds"), leverage=F.col("leverage")).alias("lev"),
+        grid.order_size("all_in", F.lit(300.0), funds=F.col("funds")).alias("all_in"),
+        grid.order_size("fixed", p, fixed=F.col("fixed")).alias("fixed")).collect()
+    assert (out[0].stake, out[0].lev, out[0].fixed) == (3.03, 500.0, 0.5)
+    assert out[0].all_in == 3.33
+    assert (out[1].stake, out[1].lev, out[1].fixed) == (None, None, None)
+    with pytest.raises(ValueError):
+        grid.order_size("other", p)
