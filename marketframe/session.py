@@ -15,6 +15,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+CLUSTER_CONF = {
+    # plan with runtime statistics: coalesce small shuffle partitions, split skewed ones
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    # start wide and let AQE coalesce; scan splits sized to fit executor memory
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    # broadcast only what runtime statistics prove small
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+}
+
+
+def cluster_settings() -> dict[str, str]:
+    """Settings the jobs are built for on a large cluster (pass to ``SparkSession.builder.config``).
+
+    ``spark.checkpoint.dir`` is not among them: it must name shared storage of the cluster.
+    """
+    return dict(CLUSTER_CONF)
+
+
 def local_session(app: str = "marketframe", cores: int | str = "*", checkpoint_dir: str | None = None,
                   shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured like the cluster jobs expect: UTC, AQE, Arrow, no UI."""
