@@ -521,11 +521,15 @@ FROM c
 """
 
 
+def latest_bars_ma(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's newest clean bar with its 20-bar MA."""
+    return latest_bars(bars_ma(spark, tables_dir))
+
+
 def newest_bar_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sized grid entries on each symbol's newest clean bar, with a deterministic lot_id."""
     t = Tables(spark, tables_dir)
-    b = bars_ma(spark, tables_dir)
-    newest = latest_bars(b)
+    newest = latest_bars_ma(spark, tables_dir)
     sized = grid.entry_quantities(grid.grid_entries(newest, t.instruments))
     lot_id = F.concat_ws("-", F.lower(F.col("symbol")), F.col("side"), F.unix_seconds("ts").cast("string"))
     return sized.select(lot_id.alias("lot_id"), "symbol", "side", F.col("ts").alias("entry_ts"),
