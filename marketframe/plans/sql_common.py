@@ -1,4 +1,4 @@
-"""Reference SQL fragments shared by the query-level reference SQL of the plans.
+"""SQL fragments shared by the SQL statements that state query results next to the plans.
 
 Each plan module states, next to a query, SQL that computes the same result over the
 raw tables registered as views under their names. The tests run that SQL in DuckDB

@@ -2,7 +2,7 @@
 
 Tables are Parquet files named ``<table>.parquet`` under one folder. Reading with a
 declared schema skips inference, keeps column pruning and filter pushdown, and fails
-loudly when a file drifts from the contract.
+loudly when a file drifts from its declared schema.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Comparison helpers: a Spark result against reference SQL run in DuckDB."""
+"""Comparison helpers: a Spark result against a SQL statement of it run in DuckDB."""
 
 from __future__ import annotations
 

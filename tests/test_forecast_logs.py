@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,fn,sql,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_against_reference_sql(spark, name, fn, sql, keys, data):
+def test_matches_sql_statement(spark, name, fn, sql, keys, data):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], data)
     n = check_query(spark, fn, sql, keys, tables)
     assert n > 0

@@ -25,7 +25,7 @@ def tables(name):
 
 @pytest.mark.parametrize("name,fn,sql,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_against_reference_sql(spark, name, fn, sql, keys, data):
+def test_matches_sql_statement(spark, name, fn, sql, keys, data):
     n = check_query(spark, fn, sql, keys, tables(data))
     assert n > 0
 
@@ -192,3 +192,20 @@ def test_append_forecast_placeholder(spark):
         assert r.close is None and r.volume is None
         assert (r.ts - by[r.symbol].ts).total_seconds() == 3600
         assert r.forecast == round(by[r.symbol].forecast, 2) or abs(r.forecast - by[r.symbol].forecast) <= 0.005
+
+
+def test_trend_and_job_follow_the_recursive_path(spark, tmp_path):
+    path = FC.forecast_recursive(spark, tables("sf0.1")).toPandas()
+    trend = FC.forecast_trend(spark, tables("sf0.1")).toPandas().set_index("symbol")
+    job = FC.recursive_forecast_job(spark, tables("sf0.1"), out_dir=str(tmp_path / "job")).toPandas().set_index("symbol")
+    newest = FC.latest_bars(FC.clean_bars(FC.Tables(spark, tables("sf0.1")).candles)).toPandas().set_index("symbol")
+    assert set(trend.index) == set(job.index) == set(path.symbol) != set()
+    for sym, g in path.sort_values("step").groupby("symbol"):
+        f = g.forecast.to_numpy()
+        want = "UP" if f[-1] > f[0] else "DOWN" if f[-1] < f[0] else "EQU"
+        rng = float(np.rint(100 * (f.max() - f.min()) / f.min() * 100) / 100)
+        assert trend.loc[sym, "trend"] == want and trend.loc[sym, "range_pct"] == pytest.approx(rng)
+        j = job.loc[sym]
+        assert j.trend == want and j.price == newest.loc[sym, "close"]
+        sig = "BUY" if rng >= 1 and want == "UP" else "SELL" if rng >= 1 and want == "DOWN" else "HOLD"
+        assert j.signal == sig
