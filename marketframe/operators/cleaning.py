@@ -31,17 +31,29 @@ def _row_hashes(values: list[str]) -> tuple[Column, Column]:
     return F.xxhash64(*values, mask), F.hash(mask, *values)
 
 
-def _group_versions(candles: DataFrame, keep_hashes: bool = False) -> DataFrame:
+def _group_versions(candles: DataFrame, keys: tuple[str, ...] = ("symbol", "ts")) -> DataFrame:
     h1, h2 = _row_hashes(BAR_VALUES)
     aggs = [F.min(h1).alias("_h1lo"), F.max(h1).alias("_h1hi"), F.min(h2).alias("_h2lo"), F.max(h2).alias("_h2hi"),
             F.count(F.lit(1)).alias("_rows")]
     aggs += [F.any_value(c).alias(c) for c in BAR_VALUES]
-    g = candles.groupBy("symbol", "ts").agg(*aggs)
+    g = candles.groupBy(*keys).agg(*aggs)
     return g.withColumn("_conflict", (F.col("_h1lo") != F.col("_h1hi")) | (F.col("_h2lo") != F.col("_h2hi")))
 
 
-def clean_bars(candles: DataFrame) -> DataFrame:
-    """Clean bars: one row per (symbol, ts) with its values unchanged."""
+def clean_bars(candles: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """Clean bars: one row per (symbol, ts) with its values unchanged.
+
+    With ``bucket_seconds`` the candles are first hash-partitioned by (symbol, time
+    bucket) and the bucket is kept as ``_bkt``. Numbering rows by position
+    (``sequence.number_rows``) then needs no further shuffle of the bars: its per-bucket
+    windows and its join with the bucket offsets find the bars already partitioned, and
+    the counting branch reuses the same exchange instead of cleaning a second time.
+    """
+    if bucket_seconds:
+        bkt = F.floor(F.unix_seconds("ts") / bucket_seconds).cast("long")
+        parted = candles.withColumn("_bkt", bkt).repartition("symbol", "_bkt")
+        g = _group_versions(parted, ("symbol", "_bkt", "ts"))
+        return g.filter(~F.col("_conflict") & finite("close").isNotNull()).select(*BAR_COLUMNS, "_bkt")
     g = _group_versions(candles)
     return g.filter(~F.col("_conflict") & finite("close").isNotNull()).select(*BAR_COLUMNS)
 

@@ -41,11 +41,14 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, buc
                 pos: str = "pos", total: str | None = "n_rows") -> DataFrame:
     """Add ``pos`` (1-based position by ``order`` within ``keys``) and the series length.
 
-    ``bucket`` must not decrease along ``order``; it defaults to ``bucket_seconds``-wide
-    epoch buckets of the first order column. Ties in ``order`` are broken arbitrarily,
+    ``bucket`` must not decrease along ``order``; it defaults to an existing ``_bkt``
+    column (see ``cleaning.clean_bars``), else to ``bucket_seconds``-wide epoch buckets
+    of the first order column. Ties in ``order`` are broken arbitrarily,
     so pass a unique order.
     """
     keys, order = list(keys), list(order)
+    if bucket is None and "_bkt" in df.columns:
+        bucket = F.col("_bkt")
     if bucket is None:
         bucket = F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds)
     d = df.withColumn("_bkt", bucket)

@@ -19,13 +19,14 @@ from marketframe.operators.bars import latest_bars, tail_bars, with_positions
 from marketframe.operators.cleaning import clean_bars
 from marketframe.operators.indicators import with_ma
 from marketframe.plans.sql_common import INDICATOR_BARS_SQL
+from marketframe.operators.sequence import BUCKET_SECONDS
 from marketframe.session import job_dir
 from marketframe.sources import forecast_log as L
 from marketframe.sources.tables import Tables
 
 
 def bars_ma(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_ma(clean_bars(Tables(spark, tables_dir).candles), 20)
+    return with_ma(clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS), 20)
 
 
 def features(spark: SparkSession, tables_dir: str, horizon: int = 0) -> DataFrame:

@@ -21,12 +21,13 @@ from marketframe.plans.sql_common import (
     INDICATOR_BARS_SQL,
     QUOTE_BARS_SQL,
 )
+from marketframe.operators.sequence import BUCKET_SECONDS
 from marketframe.session import job_dir
 from marketframe.sources.tables import Tables
 
 
 def clean_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_bars(Tables(spark, tables_dir).candles)
+    return cleaning.clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS)
 
 
 # ---------------------------------------------------------------- cleaning and series tools

@@ -26,12 +26,13 @@ from marketframe.plans.sql_common import (
     band_rsi_signal_sql,
     indicator_bars_sql,
 )
+from marketframe.operators.sequence import BUCKET_SECONDS
 from marketframe.session import job_dir, materialize
 from marketframe.sources.tables import SCHEMAS, Tables
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_bars(Tables(spark, tables_dir).candles)
+    return clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS)
 
 
 # ---------------------------------------------------------------- path-dependent signals

@@ -18,6 +18,7 @@ from marketframe.operators.bars import latest_bars
 from marketframe.operators.cleaning import clean_bars
 from marketframe.operators.indicators import with_ma
 from marketframe.plans.sql_common import CLEAN_BARS_SQL, INDICATOR_BARS_SQL
+from marketframe.operators.sequence import BUCKET_SECONDS
 from marketframe.session import job_dir, materialize, path_kind
 from marketframe.sources.tables import Tables
 
@@ -374,7 +375,7 @@ BARS_MA_SQL = f"SELECT symbol, ts, open, high, low, close, volume, ma FROM ({IND
 
 
 def bars_ma(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_ma(clean_bars(Tables(spark, tables_dir).candles), 20)
+    return with_ma(clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS), 20)
 
 
 def ma_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
