@@ -91,6 +91,14 @@ def first_quote_prices(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("symbol", "ts").agg(F.min_by("price", "seq").alias("price"))
 
 
+def window_minutes(forecasts: DataFrame, interval_minutes: int = INTERVAL_MINUTES) -> DataFrame:
+    """(symbol, minute) pairs that outcome windows of the forecasts touch."""
+    lo = F.col("origin_ts") + F.make_dt_interval(mins=F.lit(interval_minutes))
+    hi = F.col("origin_ts") + F.make_dt_interval(mins=F.lit(2 * interval_minutes))
+    minutes = F.sequence(F.date_trunc("minute", lo), hi, F.expr("INTERVAL 1 MINUTE"))
+    return forecasts.select("symbol", F.explode(minutes).alias("_m")).distinct()
+
+
 def outcomes(forecasts: DataFrame, first_prices: DataFrame, interval_minutes: int = INTERVAL_MINUTES) -> DataFrame:
     """For each forecast (symbol, line_no, origin_ts, price): the first quote in
     [origin + interval, origin + 2*interval), by ts. Each forecast is expanded to the

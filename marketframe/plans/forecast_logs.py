@@ -201,7 +201,11 @@ def forecast_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     interval after its origin, and the realised percent move."""
     t = Tables(spark, tables_dir)
     c = parsed_log(spark, tables_dir).filter(F.col("layout") == "C").select("symbol", "line_no", "origin_ts", "price")
-    first = E.first_quote_prices(distinct_quotes(t.quotes))
+    # only quotes of minutes some outcome window touches are aggregated
+    needed = E.window_minutes(c)
+    quotes = distinct_quotes(t.quotes).withColumn("_m", F.date_trunc("minute", "ts"))
+    quotes = quotes.join(needed, ["symbol", "_m"], "left_semi").drop("_m")
+    first = E.first_quote_prices(quotes)
     return E.outcomes(c, first).select("symbol", "line_no", "origin_ts", "price", "actual_q", "realised_q")
 
 
