@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import finite
-from marketframe.operators.sequence import block_window, drop_copies, number_rows, with_blocks
+from marketframe.operators.sequence import BLOCK_ROWS, block_window, drop_copies, number_rows, with_blocks
 
 KEYS = ["symbol"]
 
@@ -32,7 +32,7 @@ def rsi_expr(g: Column, loss: Column) -> Column:
 
 def with_indicators(bars: DataFrame, *, ma: int | None = 20, rsi: int | None = 14, bands: int | None = 20,
                     atr: int | None = None, true_range: bool = False, gain_loss: bool = False,
-                    price: str = "close", keep_pos: bool = False) -> DataFrame:
+                    price: str = "close", keep_pos: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add the requested indicators to clean bars (one row per symbol and ts).
 
     Adds ``ma``, ``rsi``, ``upper``/``lower`` (with ``sd``), ``gain``/``loss``, ``tr``,
@@ -41,7 +41,7 @@ def with_indicators(bars: DataFrame, *, ma: int | None = 20, rsi: int | None = 1
     numbered = bars if "pos" in bars.columns else number_rows(bars, KEYS, ["ts"])
     periods = [p for p in (ma, rsi, bands, atr) if p]
     back = max(periods + [1]) + 1
-    x = with_blocks(numbered, KEYS, back)
+    x = with_blocks(numbered, KEYS, back, block_rows=block_rows)
     w = block_window(KEYS)
     p = F.col(price)
     x = x.withColumn("_prev", F.lag(price).over(w))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.sequence import number_rows, previous_row, running_sums
+from marketframe.operators.sequence import BLOCK_ROWS, number_rows, previous_row, running_sums
 from marketframe.session import materialize
 
 ORDER_VALUES = ["account", "symbol", "ts", "size", "price", "status", "updated_ts"]
@@ -102,7 +102,7 @@ def funds_check(orders: DataFrame, accounts: DataFrame) -> DataFrame:
             .select("order_id", "account", notional.alias("notional"), "cash", accepted.alias("accepted")))
 
 
-def equity_curve(fills: DataFrame, accounts: DataFrame) -> DataFrame:
+def equity_curve(fills: DataFrame, accounts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Running cash, holding and equity of each account after each of its fills.
 
     Order within an account is (ts, fill_id). cash = start cash - running sum of
@@ -116,13 +116,15 @@ def equity_curve(fills: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     f = materialize(distinct_fills(fills).select("fill_id", "account", "symbol", "ts", "size", "price"))
     by_sym = number_rows(f, ["account", "symbol"], ["ts", "fill_id"], pos="spos", total=None, bucket_seconds=60)
-    by_sym = running_sums(by_sym, ["account", "symbol"], {"holding": F.col("size")}, pos="spos")
+    by_sym = running_sums(by_sym, ["account", "symbol"], {"holding": F.col("size")}, pos="spos",
+                          block_rows=block_rows)
     by_sym = previous_row(by_sym, ["account", "symbol"], ["holding", "price"], pos="spos")
     value_change = (F.col("holding") * F.col("price")
                     - F.coalesce(F.col("prev_holding") * F.col("prev_price"), F.lit(0.0)))
     x = materialize(by_sym.withColumn("_dv", value_change).drop("prev_holding", "prev_price", "spos"))
     x = number_rows(x, ["account"], ["ts", "fill_id"], pos="apos", total=None, bucket_seconds=60)
-    x = running_sums(x, ["account"], {"_spent": F.col("size") * F.col("price"), "_value": F.col("_dv")}, pos="apos")
+    x = running_sums(x, ["account"], {"_spent": F.col("size") * F.col("price"), "_value": F.col("_dv")}, pos="apos",
+                     block_rows=block_rows)
     start = accounts.select("account", F.coalesce("cash", F.lit(0.0)).alias("_start"))
     x = x.join(start, "account", "left").withColumn("_start", F.coalesce("_start", F.lit(0.0)))
     cash = F.col("_start") - F.col("_spent")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.columns import r2
-from marketframe.operators.sequence import number_rows, previous_row, running_sums
+from marketframe.operators.sequence import BLOCK_ROWS, number_rows, previous_row, running_sums
 from marketframe.session import materialize
 
 ROLLING_ROWS = 978
@@ -148,7 +148,7 @@ def holdout_metrics(split: DataFrame) -> DataFrame:
                     F.when(F.col("_var") > 0, 1 - F.col("mse") / F.col("_var")).alias("r2")))
 
 
-def rolling_forecasts(rows: DataFrame, window: int = ROLLING_ROWS) -> DataFrame:
+def rolling_forecasts(rows: DataFrame, window: int = ROLLING_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each feature row with at least ``window - 1`` rows before it: the fit on that row and
     the ``window - 1`` before it, evaluated at the row (column ``forecast``).
 
@@ -164,7 +164,7 @@ def rolling_forecasts(rows: DataFrame, window: int = ROLLING_ROWS) -> DataFrame:
     m = F.col("ma") - F.col("_cm")
     y = F.col("target") - F.col("_cy")
     sums = {"s_v": v, "s_m": m, "s_y": y, "s_vv": v * v, "s_mm": m * m, "s_vm": v * m, "s_vy": v * y, "s_my": m * y}
-    x = running_sums(x, ["symbol"], sums)
+    x = running_sums(x, ["symbol"], sums, block_rows=block_rows)
     back = x.select("symbol", (F.col("pos") + window).alias("pos"),
                     *[F.col(k).alias(f"b_{k}") for k in sums])
     x = x.filter(F.col("pos") >= window).join(back, ["symbol", "pos"], "left")

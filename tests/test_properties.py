@@ -65,3 +65,26 @@ def test_later_rows_never_change_earlier_values(spark):
     assert len(m) == len(want) == len(early)
     assert (m.signal == m.signal_w).all()
     assert np.allclose(m.rsi.astype(float), m.rsi_w.astype(float), equal_nan=True)
+
+
+def test_small_blocks_give_the_same_indicators(spark):
+    bars = clean_bars(Tables(spark, tables("odd")).candles)
+    a = with_indicators(bars, ma=20, rsi=14, bands=20, atr=14).toPandas()
+    b = with_indicators(bars, ma=20, rsi=14, bands=20, atr=14, block_rows=23).toPandas()
+    same(a, b)
+
+
+def test_small_blocks_give_the_same_running_sums(spark):
+    from marketframe.operators import orders
+    from marketframe.operators import regression as R
+    from marketframe.plans import forecasting as FC
+
+    t = Tables(spark, tables("odd"))
+    a = orders.equity_curve(t.fills, t.accounts).toPandas().sort_values("fill_id").reset_index(drop=True)
+    b = orders.equity_curve(t.fills, t.accounts, block_rows=7).toPandas().sort_values("fill_id").reset_index(drop=True)
+    assert np.allclose(a[["cash", "holding", "equity"]].to_numpy(float), b[["cash", "holding", "equity"]].to_numpy(float))
+    rows = FC.features(spark, tables("odd"))
+    x = R.rolling_forecasts(rows, window=50).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    y = R.rolling_forecasts(rows, window=50, block_rows=31).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    assert len(x) == len(y) > 0
+    assert np.allclose(x.forecast.to_numpy(float), y.forecast.to_numpy(float), rtol=1e-7)
