@@ -3,8 +3,9 @@
 The band-reversal signal carries state (high and low watermarks and the last signal)
 along each series, so each symbol's bars must be visited in order. The scan runs per
 block of a series in parallel and repeats only the blocks whose entry state turns out
-different (see ``band_reversal``), so no task ever holds more than one block. Round trips, by contrast, need only the previous signal, which an
-equi-join on position provides, so they run as ordinary joins.
+different (see ``band_reversal``), so no task ever holds more than one block. Round
+trips, by contrast, need only the previous signal, which an equi-join on position
+provides, so they run as ordinary joins.
 """
 
 from __future__ import annotations
