@@ -105,15 +105,23 @@ BAR_US = 300_000_000
 
 
 def asof_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each valid quote with the indicators of the latest 5-minute bar finished by its time."""
+    """Each valid quote with the indicators of the latest 5-minute bar finished by its time.
+
+    All quotes of one (symbol, ts) share the answer, and polls repeat each minute many
+    times, so the as-of lookup runs on the distinct (symbol, ts) pairs only (reduced
+    map-side) and its result is joined back to the quotes; a busy minute of a busy
+    symbol is then one row in the lookup and a skewed key only in the final join.
+    """
     t = Tables(spark, tables_dir)
     q = distinct_quotes(t.quotes).select("symbol", "seq", "ts", "price")
-    bars = with_indicators(clean_bars(t.candles), ma=20, rsi=14, bands=20).select(
+    bars = with_indicators(clean_bars(t.candles, BUCKET_SECONDS), ma=20, rsi=14, bands=20).select(
         "symbol", F.col("ts").alias("bar_ts"), (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("_end"),
         "ma", "rsi", "upper", "lower")
-    out = asof_backward(q, bars, ["symbol"], "ts", "_end", ["bar_ts", "ma", "rsi", "upper", "lower"],
-                        bucket_us=BAR_US)
-    return out.select("symbol", "seq", "ts", "price", "bar_ts", "ma", "rsi", "upper", "lower")
+    times = q.select("symbol", "ts").distinct()
+    lookup = asof_backward(times, bars, ["symbol"], "ts", "_end", ["bar_ts", "ma", "rsi", "upper", "lower"],
+                           bucket_us=BAR_US).drop("_end")
+    return q.join(lookup, ["symbol", "ts"], "left").select(
+        "symbol", "seq", "ts", "price", "bar_ts", "ma", "rsi", "upper", "lower")
 
 
 VALID_QUOTES_SQL = "SELECT * FROM quotes WHERE price > 0 AND NOT isnan(price) QUALIFY row_number() OVER (PARTITION BY seq) = 1"
