@@ -82,3 +82,36 @@ def test_recursive_job_logs_outcomes_of_pending_forecasts(spark, scratch):
     FC.recursive_forecast_job(spark, tables("sf0.1"), out_dir=second, pending_dir=first)
     log = os.path.join(second, "log")
     assert not os.path.exists(log) or spark.read.text(log).count() == 0
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_reconciliation_job_quarantines_orphan_fills(spark, scratch, data):
+    from helpers import duck
+
+    out = os.path.join(scratch, "recon")
+    res = TR.order_reconciliation_job(spark, tables(data), out_dir=out).toPandas()
+    orphans = spark.read.parquet(os.path.join(out, "orphan_fills")).toPandas()
+    con = duck(tables(data))
+    want = con.execute("SELECT count(DISTINCT fill_id) FROM fills WHERE order_id NOT IN "
+                       "(SELECT order_id FROM trade_orders)").fetchone()[0]
+    assert len(orphans) == want and not orphans.fill_id.duplicated().any()
+    assert (res.result == "orphan").sum() == orphans.order_id.nunique()
+    fills = spark.read.parquet(os.path.join(out, "fills"))
+    assert fills.count() == fills.select("fill_id").distinct().count()
+
+
+def test_evaluation_job_writes_its_tables(spark, scratch):
+    from marketframe.plans import forecast_logs as FL
+
+    out = os.path.join(scratch, "eval")
+    summary = FL.forecast_evaluation_job(spark, tables("odd"), out_dir=out).toPandas()
+    parsed = spark.read.parquet(os.path.join(out, "parsed")).count()
+    bad = spark.read.parquet(os.path.join(out, "bad_lines")).count()
+    total = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "forecast_log.parquet")).count()
+    assert parsed + bad == total and bad > 0
+    hist = spark.read.parquet(os.path.join(out, "histogram")).toPandas()
+    assert set(hist.groupby("symbol").bin.count()) == {20}
+    bad_by_symbol = spark.read.parquet(os.path.join(out, "bad_lines")).groupBy("symbol").count().toPandas()
+    want = bad_by_symbol.set_index("symbol")["count"]
+    for r in summary.itertuples():
+        assert r.bad_lines == want.get(r.symbol, 0)
