@@ -34,35 +34,51 @@ def _pct(c: Column) -> Column:
 
 
 def with_fields(log: DataFrame) -> DataFrame:
-    """Lines with their typed fields and ``ok`` (field count matches and all fields parse)."""
+    """Lines with their typed fields and ``ok`` (field count matches and all fields parse).
+
+    The work is staged over several projections (text, split fields, typed fields, then
+    the checks) so every parse runs once per line and the generated code stays small.
+    """
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    f = F.split(text, "\t")
-    n = F.when(text == "", F.lit(0)).otherwise(F.size(f))
+    split = log.select("symbol", "layout", "line_no", "line", text.alias("_text")).select(
+        "*", F.split("_text", "\t").alias("_f"))
+    raw = split.select(
+        "symbol", "layout", "line_no", "line",
+        F.when(F.col("_text") == "", F.lit(0)).otherwise(F.size("_f")).alias("_n"),
+        *[F.get(F.col("_f"), i).alias(f"_s{i}") for i in range(6)])
 
     def at(i: int) -> Column:
-        return F.get(f, i)
+        return F.col(f"_s{i}")
 
     lay = F.col("layout")
     is_a, is_b, is_c = lay == "A", lay == "B", lay == "C"
-    origin = F.when(is_c, _strict_ts(at(0)))
-    observed = F.when(is_a, _strict_ts(at(0))).when(is_b, _strict_ts(at(2)))
-    price = F.when(is_b, parse_number(at(0))).when(is_c, parse_number(at(1)))
-    forecast = F.when(is_a, parse_number(at(2))).when(is_b, parse_number(at(1)))
-    trend = F.when(is_c & (F.length(at(2)) > 0), at(2))
-    range_pct = F.when(is_c, _pct(at(3)))
-    actual = F.when(is_a, parse_number(at(1))).when(is_b, parse_number(at(3))).when(is_c, parse_number(at(4)))
-    realised = F.when(is_c, _pct(at(5)))
-    count_ok = (F.when(is_a, n == 3).when(is_b, n == 4).when(is_c, n == 6).otherwise(F.lit(False)))
-    fields_ok = (F.when(is_a, observed.isNotNull() & actual.isNotNull() & forecast.isNotNull())
-                 .when(is_b, price.isNotNull() & forecast.isNotNull() & observed.isNotNull() & actual.isNotNull())
-                 .when(is_c, origin.isNotNull() & price.isNotNull() & trend.isNotNull() & range_pct.isNotNull()
-                       & actual.isNotNull() & realised.isNotNull())
+    typed = raw.select(
+        "symbol", "layout", "line_no", "line", "_n",
+        F.when(is_c, _strict_ts(at(0))).alias("origin_ts"),
+        F.when(is_a, _strict_ts(at(0))).when(is_b, _strict_ts(at(2))).alias("observed_ts"),
+        F.when(is_b, parse_number(at(0))).when(is_c, parse_number(at(1))).alias("price"),
+        F.when(is_a, parse_number(at(2))).when(is_b, parse_number(at(1))).alias("forecast"),
+        F.when(is_c & (F.length(at(2)) > 0), at(2)).cast("string").alias("trend"),
+        F.when(is_c, _pct(at(3))).alias("range_pct"),
+        F.when(is_a, parse_number(at(1))).when(is_b, parse_number(at(3))).when(is_c, parse_number(at(4)))
+        .alias("actual"),
+        F.when(is_c, _pct(at(5))).alias("realised_pct"))
+
+    def have(*cols: str) -> Column:
+        out = F.lit(True)
+        for c in cols:
+            out = out & F.col(c).isNotNull()
+        return out
+
+    n = F.col("_n")
+    count_ok = F.when(is_a, n == 3).when(is_b, n == 4).when(is_c, n == 6).otherwise(F.lit(False))
+    fields_ok = (F.when(is_a, have("observed_ts", "actual", "forecast"))
+                 .when(is_b, have("price", "forecast", "observed_ts", "actual"))
+                 .when(is_c, have("origin_ts", "price", "trend", "range_pct", "actual", "realised_pct"))
                  .otherwise(F.lit(False)))
-    return log.select(
-        "symbol", "layout", "line_no", "line",
-        origin.alias("origin_ts"), observed.alias("observed_ts"), price.alias("price"), forecast.alias("forecast"),
-        trend.cast("string").alias("trend"), range_pct.alias("range_pct"), actual.alias("actual"),
-        realised.alias("realised_pct"), (count_ok & F.coalesce(fields_ok, F.lit(False))).alias("ok"))
+    return typed.select(
+        "symbol", "layout", "line_no", "line", "origin_ts", "observed_ts", "price", "forecast", "trend",
+        "range_pct", "actual", "realised_pct", (count_ok & F.coalesce(fields_ok, F.lit(False))).alias("ok"))
 
 
 def parse_log(log: DataFrame) -> DataFrame:
