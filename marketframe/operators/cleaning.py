@@ -50,7 +50,10 @@ def clean_bars(candles: DataFrame, bucket_seconds: int | None = None) -> DataFra
     the counting branch reuses the same exchange instead of cleaning a second time.
     """
     if bucket_seconds:
-        bkt = F.floor(F.unix_seconds("ts") / bucket_seconds).cast("long")
+        # never NULL (a NULL time takes the lowest bucket, as it sorts first), so joins on
+        # the bucket infer no extra filter and both branches of a numbering plan stay
+        # identical and share one shuffle
+        bkt = F.coalesce(F.floor(F.unix_seconds("ts") / bucket_seconds).cast("long"), F.lit(-(1 << 62)).cast("long"))
         parted = candles.withColumn("_bkt", bkt).repartition("symbol", "_bkt")
         g = _group_versions(parted, ("symbol", "_bkt", "ts"))
         return g.filter(~F.col("_conflict") & finite("close").isNotNull()).select(*BAR_COLUMNS, "_bkt")

@@ -36,6 +36,16 @@ def day_number(ts: str | Column) -> Column:
     return F.floor(F.unix_seconds(c) / DAY_SECONDS)
 
 
+def _never_null(c: Column, fill: int) -> Column:
+    """``c`` as a non-nullable long (NULL becomes ``fill``).
+
+    Bucket keys that Spark knows cannot be NULL make an inner join on them infer no
+    ``IS NOT NULL`` filter, so the counting branch and the row branch of a plan stay
+    identical and share one scan and one shuffle.
+    """
+    return F.coalesce(c.cast("long"), F.lit(fill).cast("long"))
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, bucket: Column | None = None,
                 bucket_seconds: int = BUCKET_SECONDS,
                 pos: str = "pos", total: str | None = "n_rows") -> DataFrame:
@@ -50,7 +60,8 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, buc
     if bucket is None and "_bkt" in df.columns:
         bucket = F.col("_bkt")
     if bucket is None:
-        bucket = F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds)
+        # a NULL order value sorts first, so it goes to the lowest bucket
+        bucket = _never_null(F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds), -(1 << 62))
     d = df.withColumn("_bkt", bucket)
     counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bkt")
@@ -104,7 +115,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], values: dict[str, Column],
     ``values`` maps output names to expressions; NULL terms count as 0.
     """
     keys = list(keys)
-    d = df.withColumn("_rb", F.floor((F.col(pos) - 1) / block_rows))
+    d = df.withColumn("_rb", _never_null(F.floor((F.col(pos) - 1) / block_rows), -1))
     for name, expr in values.items():
         d = d.withColumn(f"_v_{name}", F.coalesce(expr.cast("double"), F.lit(0.0)))
     part = d.groupBy(*keys, "_rb").agg(*[F.sum(f"_v_{n}").alias(f"_p_{n}") for n in values])
