@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import FIVE_MINUTES_US, floor_time, utc_date
 from marketframe.operators.cleaning import BAR_COLUMNS, minute_snapshots
-from marketframe.operators.sequence import number_rows
+from marketframe.operators.sequence import newest_rows, number_rows
 
 DAILY_FIELDS = ("open", "high", "low", "close")
 
@@ -56,10 +56,12 @@ def latest_bars(bars: DataFrame) -> DataFrame:
             .select("symbol", "_row.*"))
 
 
-def tail_bars(numbered: DataFrame, n: int) -> DataFrame:
-    """The newest ``n`` bars of each symbol with ``from_end`` (1 = newest)."""
-    return (numbered.withColumn("from_end", (F.col("n_rows") - F.col("pos") + 1).cast("int"))
-            .filter(F.col("from_end") <= n))
+def tail_bars(bars: DataFrame, n: int) -> DataFrame:
+    """The newest ``n`` bars of each symbol with ``from_end`` (1 = newest), ``pos`` and ``n_rows``.
+
+    Only the newest bars are numbered (``sequence.newest_rows``), not the whole history.
+    """
+    return newest_rows(bars, ["symbol"], ["ts"], n)
 
 
 def daily_candles(bars: DataFrame) -> DataFrame:

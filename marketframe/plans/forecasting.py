@@ -233,8 +233,8 @@ def recursive_tails(spark: SparkSession, tables_dir: str, n: int = R.TAIL) -> Da
     A bar without volume cannot enter the fit, so bars with NULL volume are passed over
     rather than disqualifying the whole symbol.
     """
-    bars = clean_bars(Tables(spark, tables_dir).candles).filter(F.col("volume").isNotNull())
-    return tail_bars(with_positions(bars), n).filter(F.col("n_rows") >= n)
+    bars = clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS).filter(F.col("volume").isNotNull())
+    return tail_bars(bars, n).filter(F.col("n_rows") >= n)
 
 
 def forecast_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,8 +73,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1
 
 def tail_rows(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """Newest ``n`` clean bars of each symbol, ``from_end`` 1 for the newest."""
-    bars = B.with_positions(clean_candles(spark, tables_dir))
-    return B.tail_bars(bars, n).select("symbol", "ts", "from_end", "close", "volume")
+    return B.tail_bars(clean_candles(spark, tables_dir), n).select("symbol", "ts", "from_end", "close", "volume")
 
 
 TAIL_ROWS_SQL = f"""

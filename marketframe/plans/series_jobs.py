@@ -44,7 +44,7 @@ def signal_band_reversal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def band_reversal_job(spark: SparkSession, tables_dir: str, n: int = 998) -> DataFrame:
     """Each symbol's reversal decision from a fresh scan over its newest ``n`` bars."""
-    tail = tail_bars(with_positions(clean(spark, tables_dir)), n)
+    tail = tail_bars(clean(spark, tables_dir), n)
     return S.last_reversal_on_tail(tail)
 
 

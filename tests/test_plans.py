@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.operators.sequence import number_rows
+from marketframe.operators.sequence import newest_rows, number_rows
 from marketframe.plans import market
 
 
@@ -38,3 +38,31 @@ def test_numbering_keeps_rows_with_a_missing_time_first(spark):
         "symbol", F.to_timestamp("t").alias("ts"), "v")
     got = {(r.symbol, r.v): (r.pos, r.n_rows) for r in number_rows(df, ["symbol"], ["ts"]).collect()}
     assert got == {("a", 1.0): (1, 3), ("a", 3.0): (2, 3), ("a", 2.0): (3, 3), ("b", 4.0): (1, 1)}
+
+
+@pytest.mark.parametrize("n,bucket_seconds", [(1, 3600), (7, 300), (1000, 900), (100_000, 3600)])
+def test_newest_rows_match_a_full_numbering(spark, n, bucket_seconds):
+    from marketframe.operators.cleaning import clean_bars
+    from marketframe.sources.tables import Tables
+
+    bars = clean_bars(Tables(spark, tables("sf0.01")).candles).select("symbol", "ts", "close")
+    got = newest_rows(bars, ["symbol"], ["ts"], n, bucket_seconds=bucket_seconds).toPandas()
+    full = number_rows(bars, ["symbol"], ["ts"]).toPandas()
+    full["from_end"] = full["n_rows"] - full["pos"] + 1
+    want = full[full["from_end"] <= n]
+    key = ["symbol", "ts"]
+    got = got.sort_values(key).reset_index(drop=True)
+    want = want.sort_values(key).reset_index(drop=True)
+    assert len(got) == len(want) > 0
+    for c in ("close", "pos", "n_rows", "from_end"):
+        assert got[c].tolist() == want[c].tolist(), c
+
+
+def test_newest_rows_put_a_missing_time_oldest(spark):
+    # made-up rows: a NULL time counts as the oldest row of its series
+    rows = [("a", None, 1.0), ("a", "2024-01-01 00:05:00", 2.0), ("a", "2024-01-01 03:00:00", 3.0)]
+    df = spark.createDataFrame(rows, "symbol string, t string, v double").select(
+        "symbol", F.to_timestamp("t").alias("ts"), "v")
+    got = {r.v: (r.from_end, r.pos) for r in newest_rows(df, ["symbol"], ["ts"], 3).collect()}
+    assert got == {3.0: (1, 3), 2.0: (2, 2), 1.0: (3, 1)}
+    assert {r.v for r in newest_rows(df, ["symbol"], ["ts"], 2).collect()} == {3.0, 2.0}
