@@ -8,8 +8,8 @@ job. The helpers here keep every shuffle key bounded:
   per (key, time bucket), turns the counts into per-bucket offsets on that small table,
   and numbers rows within each (key, bucket). No task ever holds more than one bucket
   (an hour by default, a minute for busy keys) of one key.
-* ``newest_rows`` keeps the newest rows of each key the same way, numbering only the
-  buckets that hold them.
+* ``newest_rows`` and ``oldest_rows`` keep the rows at one end of each key the same
+  way, numbering only the buckets that hold them.
 * ``with_blocks`` cuts the numbered series into blocks of ``block_rows`` rows and
   copies the last ``back`` rows of each block into the next one (and the first
   ``ahead`` rows into the previous one), so bounded row frames (moving averages, lags,
@@ -79,6 +79,29 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, buc
             .drop("_bkt", "_off"))
 
 
+def _edge_rows(df: DataFrame, keys: list[str], order: list[str], n: int, newest: bool, bucket: Column | None,
+               bucket_seconds: int, rank: str, total: str) -> DataFrame:
+    if bucket is None and "_bkt" in df.columns:
+        bucket = F.col("_bkt")
+    if bucket is None:
+        bucket = _never_null(F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds), -(1 << 62))
+
+    def direction(c: str) -> Column:
+        return F.col(c).desc() if newest else F.col(c).asc()
+
+    d = df.withColumn("_bkt", bucket)
+    counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
+    outside = Window.partitionBy(*keys).orderBy(direction("_bkt")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = (counts.select(*keys, "_bkt", F.coalesce(F.sum("_cnt").over(outside), F.lit(0)).alias("_skip"),
+                            F.sum("_cnt").over(Window.partitionBy(*keys)).alias(total))
+              .filter(F.col("_skip") < n))
+    within = Window.partitionBy(*keys, "_bkt").orderBy(*[direction(c) for c in order])
+    return (d.join(needed, [*keys, "_bkt"])
+            .withColumn(rank, F.col("_skip") + F.row_number().over(within))
+            .filter(F.col(rank) <= n)
+            .drop("_bkt", "_skip"))
+
+
 def newest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, *,
                 bucket: Column | None = None, bucket_seconds: int = BUCKET_SECONDS, pos: str = "pos",
                 total: str = "n_rows", from_end: str = "from_end") -> DataFrame:
@@ -89,23 +112,19 @@ def newest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int
     combines map-side) but never sorted, so the work after counting is about ``n`` rows
     per key. Buckets follow ``number_rows``; ties in ``order`` are broken arbitrarily.
     """
-    keys, order = list(keys), list(order)
-    if bucket is None and "_bkt" in df.columns:
-        bucket = F.col("_bkt")
-    if bucket is None:
-        bucket = _never_null(F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds), -(1 << 62))
-    d = df.withColumn("_bkt", bucket)
-    counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
-    later = Window.partitionBy(*keys).orderBy(F.col("_bkt").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    needed = (counts.select(*keys, "_bkt", F.coalesce(F.sum("_cnt").over(later), F.lit(0)).alias("_after"),
-                            F.sum("_cnt").over(Window.partitionBy(*keys)).alias(total))
-              .filter(F.col("_after") < n))
-    within = Window.partitionBy(*keys, "_bkt").orderBy(*[F.col(c).desc() for c in order])
-    return (d.join(needed, [*keys, "_bkt"])
-            .withColumn(from_end, (F.col("_after") + F.row_number().over(within)).cast("int"))
-            .filter(F.col(from_end) <= n)
-            .withColumn(pos, F.col(total) - F.col(from_end) + 1)
-            .drop("_bkt", "_after"))
+    out = _edge_rows(df, list(keys), list(order), n, True, bucket, bucket_seconds, from_end, total)
+    return (out.withColumn(from_end, F.col(from_end).cast("int"))
+            .withColumn(pos, F.col(total) - F.col(from_end) + 1))
+
+
+def oldest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, *,
+                bucket: Column | None = None, bucket_seconds: int = BUCKET_SECONDS, pos: str = "pos",
+                total: str = "n_rows") -> DataFrame:
+    """The oldest ``n`` rows by ``order`` within ``keys``, with ``pos`` (1 = oldest) and the length.
+
+    Numbers only the buckets that hold them, as ``newest_rows`` does.
+    """
+    return _edge_rows(df, list(keys), list(order), n, False, bucket, bucket_seconds, pos, total)
 
 
 def with_blocks(df: DataFrame, keys: Sequence[str], back: int, ahead: int = 0, *, pos: str = "pos",

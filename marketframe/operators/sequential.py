@@ -184,7 +184,8 @@ def round_trips(signals: DataFrame) -> DataFrame:
 def sample_draws(numbered: DataFrame, seed: int, draws: int = SAMPLE_DRAWS, span: int = SAMPLE_SPAN) -> DataFrame:
     """``draws`` positions per symbol with replacement, uniform on 2..min(span + 1, n), seeded.
 
-    ``numbered`` holds bars with ``pos`` and ``n_rows``; draw ``d`` of a symbol picks a
+    ``numbered`` holds bars with ``pos`` and ``n_rows`` (at least the oldest ``span + 1``
+    of each symbol, as ``sequence.oldest_rows`` gives); draw ``d`` of a symbol picks a
     position from a hash of (symbol, d, seed), and an equi-join on (symbol, pos) fetches
     the bar and the bar before it.
     """

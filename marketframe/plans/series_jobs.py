@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from marketframe.functions.columns import utc_date
 from marketframe.operators import sequential as S
 from marketframe.operators.asof import asof_backward
-from marketframe.operators.bars import resample_quotes, tail_bars, upsert_bars, with_positions
+from marketframe.operators.bars import resample_quotes, tail_bars, upsert_bars
 from marketframe.operators.cleaning import BAR_COLUMNS, clean_bars, distinct_quotes, minute_snapshots
 from marketframe.operators.indicators import with_band_rsi_signal, with_indicators, with_ma
 from marketframe.plans.market import BAR_UPSERT_SQL
@@ -26,7 +26,7 @@ from marketframe.plans.sql_common import (
     band_rsi_signal_sql,
     indicator_bars_sql,
 )
-from marketframe.operators.sequence import BUCKET_SECONDS
+from marketframe.operators.sequence import BUCKET_SECONDS, oldest_rows
 from marketframe.session import job_dir, materialize
 from marketframe.sources.tables import SCHEMAS, Tables
 
@@ -96,7 +96,7 @@ FROM c LEFT JOIN t ON c.symbol = t.symbol
 
 def sample_rows(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """50 seeded draws per symbol of a bar position in 2..min(1001, n), with the previous close."""
-    return S.sample_draws(with_positions(clean(spark, tables_dir)), seed)
+    return S.sample_draws(oldest_rows(clean(spark, tables_dir), ["symbol"], ["ts"], S.SAMPLE_SPAN + 1), seed)
 
 
 # ---------------------------------------------------------------- quotes against bars

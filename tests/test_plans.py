@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.operators.sequence import newest_rows, number_rows
+from marketframe.operators.sequence import newest_rows, number_rows, oldest_rows
 from marketframe.plans import market
 
 
@@ -66,3 +66,20 @@ def test_newest_rows_put_a_missing_time_oldest(spark):
     got = {r.v: (r.from_end, r.pos) for r in newest_rows(df, ["symbol"], ["ts"], 3).collect()}
     assert got == {3.0: (1, 3), 2.0: (2, 2), 1.0: (3, 1)}
     assert {r.v for r in newest_rows(df, ["symbol"], ["ts"], 2).collect()} == {3.0, 2.0}
+
+
+@pytest.mark.parametrize("n,bucket_seconds", [(1, 3600), (21, 300), (1001, 900)])
+def test_oldest_rows_match_a_full_numbering(spark, n, bucket_seconds):
+    from marketframe.operators.cleaning import clean_bars
+    from marketframe.sources.tables import Tables
+
+    bars = clean_bars(Tables(spark, tables("sf0.01")).candles).select("symbol", "ts", "close")
+    got = oldest_rows(bars, ["symbol"], ["ts"], n, bucket_seconds=bucket_seconds).toPandas()
+    full = number_rows(bars, ["symbol"], ["ts"]).toPandas()
+    want = full[full["pos"] <= n]
+    key = ["symbol", "ts"]
+    got = got.sort_values(key).reset_index(drop=True)
+    want = want.sort_values(key).reset_index(drop=True)
+    assert len(got) == len(want) > 0
+    for c in ("close", "pos", "n_rows"):
+        assert got[c].tolist() == want[c].tolist(), c
