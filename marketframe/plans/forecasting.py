@@ -100,7 +100,7 @@ def ols_fit_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     both Bollinger bands, target the close of the same bar; coef in that order."""
     from marketframe.operators.indicators import with_indicators
 
-    bars = with_indicators(clean_bars(Tables(spark, tables_dir).candles), ma=20, rsi=14, bands=20)
+    bars = with_indicators(clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS), ma=20, rsi=14, bands=20)
     return R.fit_models_general(bars.withColumn("target", F.col("close")), BAND_FEATURES)
 
 
@@ -199,7 +199,7 @@ def forecast_rolling(spark: SparkSession, tables_dir: str, window: int = R.ROLLI
 
 def rolling_outcomes(spark: SparkSession, tables_dir: str, window: int = R.ROLLING_ROWS) -> DataFrame:
     fc = forecast_rolling(spark, tables_dir, window).withColumn("forecast", r2("forecast"))
-    numbered = with_positions(clean_bars(Tables(spark, tables_dir).candles))
+    numbered = with_positions(clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS))
     nxt = numbered.select("symbol", (F.col("pos") - 1).alias("pos"), F.col("close").alias("actual"))
     actual = numbered.join(nxt, ["symbol", "pos"], "left").select("symbol", "ts", "actual")
     out = fc.join(actual, ["symbol", "ts"], "left")

@@ -137,7 +137,7 @@ FROM q ASOF LEFT JOIN b ON q.symbol = b.symbol AND q.ts >= b.bar_end
 def append_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched bars plus the newest snapshot of each polled minute, the latter with empty indicators."""
     t = Tables(spark, tables_dir)
-    series = with_indicators(clean_bars(t.candles), ma=20, rsi=14, bands=20).select(
+    series = with_indicators(clean_bars(t.candles, BUCKET_SECONDS), ma=20, rsi=14, bands=20).select(
         "symbol", "ts", F.lit("bar").alias("source"), F.col("close").alias("price"), "volume", "ma", "rsi",
         "upper", "lower")
     ticks = minute_snapshots(t.quotes).select(
@@ -163,7 +163,7 @@ def pending_series(spark: SparkSession, tables_dir: str, warmup: int = 20) -> Da
     bar row sorts before a tick row.
     """
     t = Tables(spark, tables_dir)
-    trimmed = (with_indicators(clean_bars(t.candles), ma=20, rsi=None, bands=None, keep_pos=True)
+    trimmed = (with_indicators(clean_bars(t.candles, BUCKET_SECONDS), ma=20, rsi=None, bands=None, keep_pos=True)
                .filter(F.col("pos") > warmup).select("symbol", "ts", "ma", F.lit(0).alias("k")))
     last = trimmed.groupBy("symbol").agg(F.max("ts").alias("_last"))
     ticks = (minute_snapshots(t.quotes).join(last, "symbol", "left")
