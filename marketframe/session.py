@@ -101,15 +101,35 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "dir" if fs.getFileStatus(p).isDirectory() else "file"
 
 
+def _materialized_root(spark: SparkSession) -> str:
+    return os.path.join(shared_dir(spark), "materialized", spark.sparkContext.applicationId)
+
+
 def materialize(df):
     """Write ``df`` once as a Parquet table under the shared folder and read it back.
 
     Used where one expensive result feeds several branches of a plan, so it is computed
     once instead of once per branch; it also cuts the lineage, so a lost executor does
     not recompute everything upstream. A write is one job, where an eager RDD checkpoint
-    would compute the plan twice (once to count, once to save).
+    would compute the plan twice (once to count, once to save). The tables of one
+    application share a folder that ``release_materialized`` removes.
     """
     spark = df.sparkSession
-    path = os.path.join(shared_dir(spark), "materialized", uuid.uuid4().hex)
+    path = os.path.join(_materialized_root(spark), uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def release_materialized(spark: SparkSession) -> bool:
+    """Delete the intermediate tables this application wrote with ``materialize``.
+
+    Call it once the results that read them have been written or collected; DataFrames
+    built on them cannot be evaluated afterwards. Removes only this application's own
+    folder; returns whether there was one.
+    """
+    root = _materialized_root(spark)
+    if path_kind(spark, root) is None:
+        return False
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True))
