@@ -15,7 +15,7 @@ from marketframe.functions.columns import utc_date
 from marketframe.operators import sequential as S
 from marketframe.operators.asof import asof_backward
 from marketframe.operators.bars import resample_quotes, tail_bars, upsert_bars
-from marketframe.operators.cleaning import BAR_COLUMNS, clean_bars, distinct_quotes, minute_snapshots
+from marketframe.operators.cleaning import BAR_COLUMNS, clean_bars, minute_snapshots, valid_quotes
 from marketframe.operators.indicators import with_band_rsi_signal, with_indicators, with_ma
 from marketframe.plans.market import BAR_UPSERT_SQL
 from marketframe.plans.sql_common import (
@@ -108,16 +108,20 @@ def asof_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid quote with the indicators of the latest 5-minute bar finished by its time.
 
     All quotes of one (symbol, ts) share the answer, and polls repeat each minute many
-    times, so the as-of lookup runs on the distinct (symbol, ts) pairs only (reduced
-    map-side) and its result is joined back to the quotes; a busy minute of a busy
-    symbol is then one row in the lookup and a skewed key only in the final join.
+    times, so the as-of lookup runs on the distinct (symbol, ts) pairs only and its
+    result is joined back to the quotes; a busy minute of a busy symbol is then one row
+    in the lookup. Repeated deliveries (same ``seq``) are copies with the same symbol
+    and time, so the quotes are hash-partitioned once by (symbol, ts), which serves both
+    removing repeats and the final join; the distinct times are reduced map-side.
     """
     t = Tables(spark, tables_dir)
-    q = distinct_quotes(t.quotes).select("symbol", "seq", "ts", "price")
+    valid = valid_quotes(t.quotes)
+    q = (valid.select("symbol", "seq", "ts", "price").repartition("symbol", "ts")
+         .dropDuplicates(["symbol", "ts", "seq"]))
     bars = with_indicators(clean_bars(t.candles, BUCKET_SECONDS), ma=20, rsi=14, bands=20).select(
         "symbol", F.col("ts").alias("bar_ts"), (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("_end"),
         "ma", "rsi", "upper", "lower")
-    times = q.select("symbol", "ts").distinct()
+    times = valid.select("symbol", "ts").distinct()
     lookup = asof_backward(times, bars, ["symbol"], "ts", "_end", ["bar_ts", "ma", "rsi", "upper", "lower"],
                            bucket_us=BAR_US).drop("_end")
     return q.join(lookup, ["symbol", "ts"], "left").select(
