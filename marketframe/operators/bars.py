@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import FIVE_MINUTES_US, floor_time, utc_date
 from marketframe.operators.cleaning import BAR_COLUMNS, minute_snapshots
 from marketframe.operators.sequence import newest_rows, number_rows
+from marketframe.session import materialize
 
 DAILY_FIELDS = ("open", "high", "low", "close")
 
@@ -36,9 +37,12 @@ def resample_quotes(quotes: DataFrame, bucket_us: int = FIVE_MINUTES_US) -> Data
 def upsert_bars(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh bars replace or add the stored bar of the same (symbol, ts).
 
-    Adds ``source``: ``quote`` for fresh bars, ``stored`` for kept stored bars.
+    Adds ``source``: ``quote`` for fresh bars, ``stored`` for kept stored bars. The
+    fresh bars are read twice (as rows, and as keys that stored bars must not have), so
+    they are written once (``materialize``): a plan that builds them from raw quotes then
+    scans and aggregates the quotes once, and the small key side can be broadcast.
     """
-    fresh = fresh.select(*BAR_COLUMNS)
+    fresh = materialize(fresh.select(*BAR_COLUMNS))
     kept = stored.select(*BAR_COLUMNS).join(fresh.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
     return (fresh.withColumn("source", F.lit("quote"))
             .unionByName(kept.withColumn("source", F.lit("stored"))))
