@@ -346,6 +346,30 @@ def lot_return(spark: SparkSession, tables_dir: str) -> DataFrame:
                     ledger.return_pct(F.col("side"), F.col("entry_price"), F.col("exit_price")).alias("return_pct"))
 
 
+def lot_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the grid's lots did, per symbol and side.
+
+    Open and closed lot counts; for closed lots the winners (return above 0), win rate
+    among those with a return, mean, best, worst and summed percent return, and the
+    mean minutes a lot was held. One aggregation that combines map-side, so a symbol
+    holding most of the ledger never reaches one task whole.
+    """
+    x = lots(spark, tables_dir).withColumn(
+        "_ret", F.when(~F.col("is_open"), ledger.return_pct(F.col("side"), F.col("entry_price"), F.col("exit_price"))))
+    closed = ~F.col("is_open")
+    held = F.when(closed, (F.unix_micros("exit_ts") - F.unix_micros("entry_ts")) / 60_000_000)
+    return x.groupBy("symbol", "side").agg(
+        F.count_if(F.col("is_open")).alias("open_lots"),
+        F.count_if(closed).alias("closed_lots"),
+        F.count_if(F.col("_ret") > 0).alias("winning_lots"),
+        F.try_divide(F.count_if(F.col("_ret") > 0), F.count("_ret")).alias("win_rate"),
+        F.avg("_ret").alias("mean_return_pct"),
+        F.max("_ret").alias("best_return_pct"),
+        F.min("_ret").alias("worst_return_pct"),
+        F.sum("_ret").alias("total_return_pct"),
+        F.avg(held).alias("mean_hold_minutes"))
+
+
 R2_SQL = "(round_even(({x}) * 100, 0) / 100 + 0.0)"
 LOT_RETURN_EXPR_SQL = ("CASE WHEN side = 'long' THEN " + R2_SQL.format(x="(exit_price / nullif(entry_price, 0) - 1) * 100")
                        + " ELSE " + R2_SQL.format(x="(entry_price / nullif(exit_price, 0) - 1) * 100") + " END")
@@ -354,6 +378,16 @@ SELECT lot_id, symbol, side, entry_price, exit_price, {LOT_RETURN_EXPR_SQL} AS r
 FROM ({LOTS_SQL}) WHERE NOT is_open
 """
 
+LOT_PERFORMANCE_SQL = f"""
+WITH x AS (SELECT *, CASE WHEN NOT is_open THEN {LOT_RETURN_EXPR_SQL} END AS ret FROM ({LOTS_SQL}))
+SELECT symbol, side, count_if(is_open) AS open_lots, count_if(NOT is_open) AS closed_lots,
+  count_if(ret > 0) AS winning_lots, count_if(ret > 0) / nullif(count(ret), 0) AS win_rate,
+  avg(ret) AS mean_return_pct, max(ret) AS best_return_pct, min(ret) AS worst_return_pct,
+  sum(ret) AS total_return_pct,
+  avg(CASE WHEN NOT is_open THEN (epoch_us(exit_ts) - epoch_us(entry_ts)) / 60000000 END) AS mean_hold_minutes
+FROM x GROUP BY symbol, side
+"""
+
 
 def contract_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lot's coin quantity as whole futures contracts at leverage 50, signed by direction."""

@@ -20,6 +20,7 @@ CASES = [
     ("hedge_drawdown", T.hedge_drawdown, T.HEDGE_DRAWDOWN_SQL, ["pair_id"]),
     ("open_lots", T.open_lots, T.OPEN_LOTS_SQL, ["lot_id"]),
     ("lot_return", T.lot_return, T.LOT_RETURN_SQL, ["lot_id"]),
+    ("lot_performance", T.lot_performance, T.LOT_PERFORMANCE_SQL, ["symbol", "side"]),
     ("contract_lots", T.contract_lots, T.CONTRACT_LOTS_SQL, ["lot_id"]),
     ("ma_deviation", T.ma_deviation, T.MA_DEVIATION_SQL, ["symbol", "ts"]),
     ("grid_tiers", T.grid_tiers, T.GRID_TIERS_SQL, ["symbol", "ts", "side"]),
