@@ -63,8 +63,7 @@ def clean_bars(candles: DataFrame, bucket_seconds: int | None = None) -> DataFra
 
 def conflicting_rows(candles: DataFrame) -> DataFrame:
     """The distinct rows of every (symbol, ts) that holds two or more differing rows."""
-    bad = _group_versions(candles).filter("_conflict").select("symbol", "ts")
-    return candles.join(bad, ["symbol", "ts"], "left_semi").dropDuplicates()
+    return versions_conflicts(candle_versions(candles))
 
 
 def cleaning_report(candles: DataFrame) -> DataFrame:
@@ -72,18 +71,48 @@ def cleaning_report(candles: DataFrame) -> DataFrame:
 
     Counts input rows. Repeats inside a conflicting group count as conflict rows.
     """
+    return versions_report(candle_versions(candles))
+
+
+def candle_versions(candles: DataFrame) -> DataFrame:
+    """One row per distinct candle row: symbol, ts, the values and ``_rows`` (input rows).
+
+    Exact repeats combine map-side. Clean bars, the cleaning report and the conflicting
+    rows can all be derived from this table (``versions_*``), so a job that needs all
+    three reads the raw candles once.
+    """
     h1, h2 = _row_hashes(BAR_VALUES)
-    per_version = (candles.withColumn("_h1", h1).withColumn("_h2", h2)
-                   .groupBy("symbol", "ts", "_h1", "_h2")
-                   .agg(F.count(F.lit(1)).alias("n"), F.any_value("close").alias("close")))
-    per_key = per_version.groupBy("symbol", "ts").agg(
-        F.count(F.lit(1)).alias("versions"), F.sum("n").alias("rows"),
-        F.any_value("close").alias("close"))
+    return (candles.groupBy("symbol", "ts", h1.alias("_h1"), h2.alias("_h2"))
+            .agg(F.count(F.lit(1)).alias("_rows"), *[F.any_value(c).alias(c) for c in BAR_VALUES])
+            .drop("_h1", "_h2"))
+
+
+def _versions_per_key(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("symbol", "ts").agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_rows").alias("_rows"),
+        *[F.any_value(c).alias(c) for c in BAR_VALUES])
+
+
+def versions_clean_bars(versions: DataFrame) -> DataFrame:
+    """Clean bars from ``candle_versions``: keys with one version and a usable close."""
+    return (_versions_per_key(versions)
+            .filter((F.col("_versions") == 1) & finite("close").isNotNull()).select(*BAR_COLUMNS))
+
+
+def versions_conflicts(versions: DataFrame) -> DataFrame:
+    """The distinct rows of keys with two or more versions (as ``conflicting_rows``)."""
+    bad = versions.groupBy("symbol", "ts").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    return versions.join(bad.select("symbol", "ts"), ["symbol", "ts"], "left_semi").select(*BAR_COLUMNS)
+
+
+def versions_report(versions: DataFrame) -> DataFrame:
+    """Rows dropped by reason from ``candle_versions`` (as ``cleaning_report``)."""
+    per_key = _versions_per_key(versions)
     bad_close = finite("close").isNull()
     return per_key.agg(
-        F.sum(F.when(F.col("versions") == 1, F.col("rows") - 1).otherwise(0)).alias("exact_repeat"),
-        F.sum(F.when(F.col("versions") > 1, F.col("rows")).otherwise(0)).alias("conflict"),
-        F.sum(F.when((F.col("versions") == 1) & bad_close, 1).otherwise(0)).alias("bad_close"),
+        F.sum(F.when(F.col("_versions") == 1, F.col("_rows") - 1).otherwise(0)).alias("exact_repeat"),
+        F.sum(F.when(F.col("_versions") > 1, F.col("_rows")).otherwise(0)).alias("conflict"),
+        F.sum(F.when((F.col("_versions") == 1) & bad_close, 1).otherwise(0)).alias("bad_close"),
     ).select(F.inline(F.array(
         F.struct(F.lit("exact_repeat").alias("reason"), F.col("exact_repeat").alias("rows")),
         F.struct(F.lit("conflict").alias("reason"), F.col("conflict").alias("rows")),

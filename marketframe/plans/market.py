@@ -22,7 +22,7 @@ from marketframe.plans.sql_common import (
     QUOTE_BARS_SQL,
 )
 from marketframe.operators.sequence import BUCKET_SECONDS
-from marketframe.session import job_dir
+from marketframe.session import job_dir, materialize
 from marketframe.sources.tables import Tables
 
 
@@ -36,13 +36,16 @@ def candle_cleaning(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Clean bars; conflicting rows and per-reason drop counts are written aside.
 
     Writes ``conflicts`` (the quarantined rows) and ``report`` under ``out_dir`` (a new
-    run folder under the shared folder by default) and returns the clean bars.
+    run folder under the shared folder by default) and returns the clean bars. The raw
+    candles are read once: their distinct row versions are written once and all three
+    outputs come from that table.
     """
     candles = Tables(spark, tables_dir).candles
     out = out_dir or job_dir(spark, "candle_cleaning")
-    cleaning.conflicting_rows(candles).write.mode("errorifexists").parquet(f"{out}/conflicts")
-    cleaning.cleaning_report(candles).coalesce(1).write.mode("errorifexists").parquet(f"{out}/report")
-    return cleaning.clean_bars(candles)
+    versions = materialize(cleaning.candle_versions(candles))
+    cleaning.versions_conflicts(versions).write.mode("errorifexists").parquet(f"{out}/conflicts")
+    cleaning.versions_report(versions).coalesce(1).write.mode("errorifexists").parquet(f"{out}/report")
+    return cleaning.versions_clean_bars(versions)
 
 
 CANDLE_CLEANING_SQL = CLEAN_BARS_SQL
