@@ -86,18 +86,23 @@ def _merge_batch(out: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        P.rejects(batch).write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch={batch_id}"))
-        fresh = P.current_bars(P.decoded_candles(batch)).withColumn("date", utc_date("ts"))
-        dates = fresh.select("date").distinct()
-        old = None
-        if path_kind(spark, bars_path) == "dir":
-            old = spark.read.parquet(bars_path).join(dates, "date", "left_semi")
-        merged = fresh if old is None else fresh.unionByName(old.select(*fresh.columns))
-        cols = ["open", "high", "low", "close", "volume", "closed", "seq"]
-        best = (merged.groupBy("symbol", "ts", "date").agg(F.max_by(F.struct(*cols), "seq").alias("_v"))
-                .select("symbol", "ts", *[F.col(f"_v.{c}").alias(c) for c in cols], "date")).checkpoint()
-        (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
-         .parquet(bars_path))
+        # decoded once per micro-batch, read by both writes
+        decoded = P.elements(batch).persist()
+        try:
+            P.element_rejects(decoded).write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch={batch_id}"))
+            fresh = P.current_bars(P.usable_candles(decoded)).withColumn("date", utc_date("ts"))
+            dates = fresh.select("date").distinct()
+            old = None
+            if path_kind(spark, bars_path) == "dir":
+                old = spark.read.parquet(bars_path).join(dates, "date", "left_semi")
+            merged = fresh if old is None else fresh.unionByName(old.select(*fresh.columns))
+            cols = ["open", "high", "low", "close", "volume", "closed", "seq"]
+            best = (merged.groupBy("symbol", "ts", "date").agg(F.max_by(F.struct(*cols), "seq").alias("_v"))
+                    .select("symbol", "ts", *[F.col(f"_v.{c}").alias(c) for c in cols], "date")).checkpoint()
+            (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
+             .parquet(bars_path))
+        finally:
+            decoded.unpersist()
     return run
 
 
