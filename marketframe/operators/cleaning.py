@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import finite
+from marketframe.operators.sequence import LOWEST_BUCKET
 
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
 BAR_COLUMNS = ["symbol", "ts", *BAR_VALUES]
@@ -53,7 +54,8 @@ def clean_bars(candles: DataFrame, bucket_seconds: int | None = None) -> DataFra
         # never NULL (a NULL time takes the lowest bucket, as it sorts first), so joins on
         # the bucket infer no extra filter and both branches of a numbering plan stay
         # identical and share one shuffle
-        bkt = F.coalesce(F.floor(F.unix_seconds("ts") / bucket_seconds).cast("long"), F.lit(-(1 << 62)).cast("long"))
+        bkt = F.coalesce(F.floor(F.unix_seconds("ts") / bucket_seconds).cast("long"),
+                         F.lit(LOWEST_BUCKET).cast("long"))
         parted = candles.withColumn("_bkt", bkt).repartition("symbol", "_bkt")
         g = _group_versions(parted, ("symbol", "_bkt", "ts"))
         return g.filter(~F.col("_conflict") & finite("close").isNotNull()).select(*BAR_COLUMNS, "_bkt")

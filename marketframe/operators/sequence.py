@@ -30,6 +30,8 @@ from marketframe.functions.columns import DAY_SECONDS
 
 BLOCK_ROWS = 200_000
 BUCKET_SECONDS = 3600
+# bucket for rows whose time is NULL: they sort first, so it lies below every real bucket
+LOWEST_BUCKET = -(1 << 62)
 
 
 def day_number(ts: str | Column) -> Column:
@@ -48,6 +50,18 @@ def _never_null(c: Column, fill: int) -> Column:
     return F.coalesce(c.cast("long"), F.lit(fill).cast("long"))
 
 
+def _bucket_of(df: DataFrame, order: list[str], bucket: Column | None, bucket_seconds: int) -> Column:
+    """``bucket`` if given, else an existing ``_bkt``, else epoch buckets of the first order column.
+
+    A NULL order value sorts first, so it goes to ``LOWEST_BUCKET``.
+    """
+    if bucket is not None:
+        return bucket
+    if "_bkt" in df.columns:
+        return F.col("_bkt")
+    return _never_null(F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds), LOWEST_BUCKET)
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, bucket: Column | None = None,
                 bucket_seconds: int = BUCKET_SECONDS,
                 pos: str = "pos", total: str | None = "n_rows") -> DataFrame:
@@ -59,12 +73,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, buc
     so pass a unique order.
     """
     keys, order = list(keys), list(order)
-    if bucket is None and "_bkt" in df.columns:
-        bucket = F.col("_bkt")
-    if bucket is None:
-        # a NULL order value sorts first, so it goes to the lowest bucket
-        bucket = _never_null(F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds), -(1 << 62))
-    d = df.withColumn("_bkt", bucket)
+    d = df.withColumn("_bkt", _bucket_of(df, order, bucket, bucket_seconds))
     counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bkt")
     cols = [*keys, "_bkt",
@@ -81,15 +90,10 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, buc
 
 def _edge_rows(df: DataFrame, keys: list[str], order: list[str], n: int, newest: bool, bucket: Column | None,
                bucket_seconds: int, rank: str, total: str) -> DataFrame:
-    if bucket is None and "_bkt" in df.columns:
-        bucket = F.col("_bkt")
-    if bucket is None:
-        bucket = _never_null(F.floor(F.unix_seconds(F.col(order[0])) / bucket_seconds), -(1 << 62))
-
     def direction(c: str) -> Column:
         return F.col(c).desc() if newest else F.col(c).asc()
 
-    d = df.withColumn("_bkt", bucket)
+    d = df.withColumn("_bkt", _bucket_of(df, order, bucket, bucket_seconds))
     counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     outside = Window.partitionBy(*keys).orderBy(direction("_bkt")).rowsBetween(Window.unboundedPreceding, -1)
     needed = (counts.select(*keys, "_bkt", F.coalesce(F.sum("_cnt").over(outside), F.lit(0)).alias("_skip"),
