@@ -204,8 +204,14 @@ SIGNAL_BAND_RSI_SQL = f"SELECT symbol, ts, signal, reason FROM ({BAND_RSI_SIGNAL
 
 
 def indicator_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Market board: each symbol's newest clean bar with indicators and band-RSI signal."""
-    x = with_band_rsi_signal(clean_candles(spark, tables_dir), rsi=6, keep_pos=True)
+    """Market board: each symbol's newest clean bar with indicators and band-RSI signal.
+
+    The newest bar's MA(20) and bands look back 20 bars and its RSI(6) 7 closes, so only
+    each symbol's newest 21 bars are enriched; they keep their positions in the whole
+    series, so a short series still shows no indicator before its warm-up.
+    """
+    tail = B.tail_bars(clean_candles(spark, tables_dir), 21).drop("from_end")
+    x = with_band_rsi_signal(tail, rsi=6, keep_pos=True)
     return (x.filter(F.col("pos") == F.col("n_rows"))
             .select("symbol", "ts", "close", "ma", "rsi", "upper", "lower", "signal", "reason"))
 
