@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import finite
-from marketframe.operators.sequence import BLOCK_ROWS, block_window, drop_copies, number_rows, with_blocks
+from marketframe.operators.sequence import BLOCK_ROWS, block_window, drop_copies, newest_rows, number_rows, with_blocks
 
 KEYS = ["symbol"]
 
@@ -102,3 +102,13 @@ def with_band_rsi_signal(bars: DataFrame, rsi: int = 6, keep_pos: bool = False)
 
 def with_ma(bars: DataFrame, n: int = 20, keep_pos: bool = False) -> DataFrame:
     return with_indicators(bars, ma=n, rsi=None, bands=None, keep_pos=keep_pos)
+
+
+def newest_with_ma(bars: DataFrame, n: int = 20) -> DataFrame:
+    """Each symbol's newest bar with its ``n``-bar MA (NULL while the series is shorter).
+
+    That MA spans only the newest ``n`` bars, so only those are enriched; they keep their
+    positions in the whole series, which decide the warm-up.
+    """
+    tail = newest_rows(bars, KEYS, ["ts"], n).drop("from_end")
+    return with_ma(tail, n, keep_pos=True).filter(F.col("pos") == F.col("n_rows")).drop("pos", "n_rows")

@@ -17,7 +17,7 @@ from marketframe.operators import evaluation as E
 from marketframe.operators import regression as R
 from marketframe.operators.bars import latest_bars, tail_bars, with_positions
 from marketframe.operators.cleaning import clean_bars
-from marketframe.operators.indicators import with_ma
+from marketframe.operators.indicators import newest_with_ma, with_ma
 from marketframe.plans.sql_common import INDICATOR_BARS_SQL
 from marketframe.operators.sequence import BUCKET_SECONDS
 from marketframe.session import job_dir
@@ -125,7 +125,8 @@ FROM m JOIN s ON m.symbol = s.symbol WHERE m.n_train >= 2 AND s.n_test >= 1
 
 def newest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = R.fit_models(features(spark, tables_dir))
-    newest = latest_bars(bars_ma(spark, tables_dir)).filter(F.col("volume").isNotNull() & F.col("ma").isNotNull())
+    newest = newest_with_ma(clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS), 20).filter(
+        F.col("volume").isNotNull() & F.col("ma").isNotNull())
     return R.predict(newest, models)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketframe.operators import grid, ledger, orders, risk
 from marketframe.operators.bars import latest_bars
 from marketframe.operators.cleaning import clean_bars
-from marketframe.operators.indicators import with_ma
+from marketframe.operators.indicators import newest_with_ma, with_ma
 from marketframe.plans.sql_common import CLEAN_BARS_SQL, INDICATOR_BARS_SQL
 from marketframe.operators.sequence import BUCKET_SECONDS
 from marketframe.session import job_dir, materialize, path_kind
@@ -557,8 +557,8 @@ FROM c
 
 
 def latest_bars_ma(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each symbol's newest clean bar with its 20-bar MA."""
-    return latest_bars(bars_ma(spark, tables_dir))
+    """Each symbol's newest clean bar with its 20-bar MA (from its newest 20 bars only)."""
+    return newest_with_ma(clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS), 20)
 
 
 def newest_bar_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -624,7 +624,7 @@ def grid_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = (old.select("lot_id", "symbol", "side", "entry_ts", "entry_price", "qty",
                        F.lit(None).cast("double").alias("entry_dev_pct"), "exit_ts", "exit_price", "is_open")
             .unionByName(new))
-    bar = latest_bars(bars_ma(spark, tables_dir)).select("symbol", F.col("ts").alias("bar_ts"),
+    bar = latest_bars_ma(spark, tables_dir).select("symbol", F.col("ts").alias("bar_ts"),
                                                          F.col("close").alias("bar_close"), F.col("ma").alias("bar_ma"))
     book = ledger.with_steps(book, t.instruments).join(bar, "symbol", "left")
     hit = (F.col("is_open") & (F.col("bar_ts") >= F.col("entry_ts"))
