@@ -148,7 +148,12 @@ def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, weights: np.ndarray, least: float = 0.7) -> DataFrame:
-    """The documents whose score is at least ``least``, with all their columns."""
+    """The documents whose score is at least ``least``, with all their columns.
+
+    Null and empty texts have the score of the bias. A model that has learnt nothing rejects nothing.
+    """
+    if not weights.any():
+        return docs
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
