@@ -36,8 +36,7 @@ def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    path = bpe.vocabulary("byte_bpe_50k.json")
-    coded = bpe.decode(bpe.encode(docs, path), path)
+    coded = bpe.transcode(docs, bpe.vocabulary("byte_bpe_50k.json"))
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", F.col("decoded").alias("text"))
 
 

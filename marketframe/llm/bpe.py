@@ -197,6 +197,16 @@ def decode(tokens: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFra
                     f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, {ids} binary, decoded string", lambda: Decoder(tokenizer))
 
 
+def transcode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """``doc_id, token_ids, decoded``: what ``encode`` and ``decode`` give one after the other, in one pass and one worker."""
+    def both(coders: tuple[Encoder, Decoder], key: object, t: str | None) -> tuple:
+        ids = coders[0].encode(t or "")
+        return key, ids, coders[1].decode(ids)
+
+    return map_rows(docs.select("doc_id", text), both, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids binary, decoded string",
+                    lambda: (Encoder(tokenizer), Decoder(tokenizer)))
+
+
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file, in ``folder`` or the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -208,9 +218,7 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     Comparing the digests with those of another encoder, or of the stored text, shows
     whether a vocabulary can be swapped in without changing training data.
     """
-    path = vocabulary("byte_bpe_50k.json")
-    tokens = encode(spark.read.parquet(f"{tables}/documents.parquet"), path)
-    return decode(tokens, path).select(
+    return transcode(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary("byte_bpe_50k.json")).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
