@@ -2,7 +2,8 @@
 
 Each query takes ``(spark, tables_dir)``, streams the landed tables of that folder
 into a new run folder of the shared folder (or ``out_dir``; pass the same folder again
-to resume from its checkpoint) and returns the job's output table as read back.
+to resume from its checkpoint) and returns the job's output table as read back. A run
+ends its feed unless ``close`` is false; pass that while more is going to land.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ def stream_ticks(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def stream_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                max_files: int | None = None) -> DataFrame:
+                max_files: int | None = None, close: bool = True) -> DataFrame:
     """Tumbling 5-minute bars from the quote stream, each emitted once its window closes."""
-    return J.stream_quote_bars(spark, tables_dir, out_dir or job_dir(spark, "stream_bars"), max_files)
+    return J.stream_quote_bars(spark, tables_dir, out_dir or job_dir(spark, "stream_bars"), max_files, close)
 
 
 def stream_payload_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -33,14 +34,14 @@ def stream_payload_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def stream_signals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, close: bool = True) -> DataFrame:
     """Indicators, band-RSI and band-reversal signals for each bar of the candle stream."""
-    return J.stream_bar_signals(spark, tables_dir, out_dir or job_dir(spark, "stream_signals"), max_files)
+    return J.stream_bar_signals(spark, tables_dir, out_dir or job_dir(spark, "stream_signals"), max_files, close)
 
 
 def stream_exit_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None, close: bool = True) -> DataFrame:
     """One exit alert per open lot (take profit) and open position (trailing or fixed stop)."""
     instruments = Tables(spark, tables_dir).instruments
     return J.stream_alerts(spark, tables_dir, instruments, out_dir or job_dir(spark, "stream_exit_alerts"),
-                           max_files)
+                           max_files, close)

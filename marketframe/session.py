@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 CLUSTER_CONF = {
@@ -101,6 +102,14 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "dir" if fs.getFileStatus(p).isDirectory() else "file"
 
 
+def by_partition(df, *columns: str):
+    """``df`` dealt out so that each value of ``columns`` is written by few tasks, large ones by several.
+
+    Without this, every task of a partitioned write leaves a file for each value it holds.
+    """
+    return df.hint("rebalance", *map(F.col, columns))
+
+
 def _materialized_root(spark: SparkSession) -> str:
     return os.path.join(shared_dir(spark), "materialized", spark.sparkContext.applicationId)
 

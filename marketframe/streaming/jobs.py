@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marketframe.functions.columns import finite, utc_date
+from marketframe.functions.columns import DAY_SECONDS, finite, utc_date
 from marketframe.operators.cleaning import BAR_VALUES, _row_hashes
 from marketframe.operators.ledger import DEFAULT_BUY_STEP, DEFAULT_SELL_STEP, ledger_lots
-from marketframe.session import path_kind
+from marketframe.session import by_partition, path_kind
 from marketframe.sources import payloads as P
 from marketframe.streaming import state as ST
-from marketframe.streaming.sources import run_until_drained, table_stream
+from marketframe.streaming.sources import closable_stream, drain, run_until_drained, table_stream
 
 QUOTE_DELAY = "10 minutes"
 BAR_DELAY = "1 hour"
@@ -70,11 +70,12 @@ def bar_stream(quotes: DataFrame) -> DataFrame:
     return bars.select("symbol", F.col("w.start").alias("ts"), "open", "high", "low", "close", "volume")
 
 
-def stream_quote_bars(spark: SparkSession, landing: str, out: str, max_files: int | None = None) -> DataFrame:
+def stream_quote_bars(spark: SparkSession, landing: str, out: str, max_files: int | None = None,
+                      close: bool = True) -> DataFrame:
+    """Run the bar stream over what has landed; ``close`` ends the feed, so that its last windows are emitted too."""
     ckpt, table = _paths(out)
-    stream = bar_stream(table_stream(spark, landing, "quotes", max_files))
-    run_until_drained(stream.writeStream.format("parquet").option("path", table)
-                      .option("checkpointLocation", ckpt).outputMode("append"))
+    drain(lambda: bar_stream(closable_stream(spark, landing, "quotes", out, max_files)).writeStream.format("parquet")
+          .option("path", table).option("checkpointLocation", ckpt).outputMode("append"), spark, "quotes", out, close, price=1.0, seq=-1)
     return spark.read.parquet(table).select(*BAR_COLUMNS)
 
 
@@ -91,15 +92,16 @@ def _merge_batch(out: str):
         try:
             P.element_rejects(decoded).write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch={batch_id}"))
             fresh = P.current_bars(P.usable_candles(decoded)).withColumn("date", utc_date("ts"))
-            dates = fresh.select("date").distinct()
             old = None
             if path_kind(spark, bars_path) == "dir":
-                old = spark.read.parquet(bars_path).join(dates, "date", "left_semi")
+                # the days a batch touches are few, and as literals they prune the stored table
+                dates = [r.date for r in fresh.select("date").distinct().collect()]
+                old = spark.read.parquet(bars_path).filter(F.col("date").isin(dates))
             merged = fresh if old is None else fresh.unionByName(old.select(*fresh.columns))
             cols = ["open", "high", "low", "close", "volume", "closed", "seq"]
             best = (merged.groupBy("symbol", "ts", "date").agg(F.max_by(F.struct(*cols), "seq").alias("_v"))
                     .select("symbol", "ts", *[F.col(f"_v.{c}").alias(c) for c in cols], "date")).checkpoint()
-            (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
+            (by_partition(best, "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
              .parquet(bars_path))
         finally:
             decoded.unpersist()
@@ -122,10 +124,13 @@ def ingest_payload_stream(spark: SparkSession, landing: str, out: str, max_files
 # ---------------------------------------------------------------- signals
 
 def clean_bar_stream(candles: DataFrame) -> DataFrame:
-    """Candles with a finite close, their time in microseconds and a hash of their values."""
+    """Candles with their time in microseconds and a hash of their values.
+
+    A row without a usable close stays, as it may conflict with another of its time; the
+    state machines drop it when they release its bar.
+    """
     h1, _ = _row_hashes(BAR_VALUES)
-    return (candles.filter(finite("close").isNotNull())
-            .withColumn("ts_us", F.unix_micros("ts")).withColumn("h", h1))
+    return candles.withColumn("ts_us", F.unix_micros("ts")).withColumn("h", h1).withColumn("close", finite("close"))
 
 
 def signal_stream(candles: DataFrame) -> DataFrame:
@@ -138,11 +143,12 @@ def signal_stream(candles: DataFrame) -> DataFrame:
 SIGNAL_COLUMNS = ["symbol", "ts", "ma", "rsi", "upper", "lower", "signal", "reason", "reversal"]
 
 
-def stream_bar_signals(spark: SparkSession, landing: str, out: str, max_files: int | None = None) -> DataFrame:
+def stream_bar_signals(spark: SparkSession, landing: str, out: str, max_files: int | None = None,
+                       close: bool = True) -> DataFrame:
+    """Run the signal stream over what has landed; ``close`` ends the feed, so that its last bars are released too."""
     ckpt, table = _paths(out)
-    stream = signal_stream(table_stream(spark, landing, "candles", max_files))
-    run_until_drained(stream.writeStream.format("parquet").option("path", table)
-                      .option("checkpointLocation", ckpt).outputMode("append"))
+    drain(lambda: signal_stream(closable_stream(spark, landing, "candles", out, max_files)).writeStream.format("parquet")
+          .option("path", table).option("checkpointLocation", ckpt).outputMode("append"), spark, "candles", out, close)
     return spark.read.parquet(table).select(*SIGNAL_COLUMNS)
 
 
@@ -162,25 +168,26 @@ def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, in
     State is kept per (symbol, shard): each lot or position belongs to one of
     ``shards`` shards by a hash of its id, and every bar is sent to all shards of its
     symbol. A symbol with very many open entries so spreads them over several state
-    rows and tasks, at the cost of repeating its bars. Lots and positions use their
-    entry time as event time. ``instruments`` is a static lookup joined to the lot
+    rows and tasks, at the cost of repeating its bars. Lots and positions are given at the
+    start and leave event time to the bars. ``instruments`` is a static lookup joined to the lot
     stream for the take-profit steps.
     """
     bars = clean_bar_stream(candles).select(
         F.lit("bar").alias("kind"), "symbol", "ts", "ts_us", "close", "h", _null("id", "string"),
         _null("side", "string"), _null("entry_price", "double"), _null("sell_step", "double"),
         _null("buy_step", "double"), _null("leverage", "double"))
+    given = F.timestamp_seconds(F.lit(DAY_SECONDS))  # older than any bar, yet not late in the first micro-batch
     steps = instruments.select("symbol", "sell_step", "buy_step")
     lots = (ledger_lots(ledger).filter(F.col("is_open") & F.col("entry_ts").isNotNull()
                                        & F.col("entry_price").isNotNull())
             .join(steps, "symbol", "left")
-            .select(F.lit("lot").alias("kind"), "symbol", F.col("entry_ts").alias("ts"),
+            .select(F.lit("lot").alias("kind"), "symbol", given.alias("ts"),
                     F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), _null("h", "long"),
                     F.col("lot_id").alias("id"), "side", "entry_price",
                     F.coalesce("sell_step", F.lit(DEFAULT_SELL_STEP)).alias("sell_step"),
                     F.coalesce("buy_step", F.lit(DEFAULT_BUY_STEP)).alias("buy_step"), _null("leverage", "double")))
     pos = (positions.filter(F.col("is_open") & F.col("entry_price").isNotNull() & F.col("leverage").isNotNull())
-           .select(F.lit("position").alias("kind"), "symbol", F.col("entry_ts").alias("ts"),
+           .select(F.lit("position").alias("kind"), "symbol", given.alias("ts"),
                    F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), _null("h", "long"),
                    F.col("position_id").cast("string").alias("id"), "side", "entry_price",
                    _null("sell_step", "double"), _null("buy_step", "double"), "leverage"))
@@ -197,11 +204,15 @@ ALERT_COLUMNS = ["kind", "id", "symbol", "exit_ts", "exit_price", "reason"]
 
 
 def stream_alerts(spark: SparkSession, landing: str, instruments: DataFrame, out: str,
-                  max_files: int | None = None) -> DataFrame:
+                  max_files: int | None = None, close: bool = True) -> DataFrame:
+    """Run the alert stream over what has landed.
+
+    Open lots and positions are known at the start: all their files are read with the first
+    micro-batch, before event time has moved, so none can be late. ``max_files`` holds for
+    bars. ``close`` ends the bar feed, so that its last bars are released too.
+    """
     ckpt, table = _paths(out)
-    stream = alert_stream(table_stream(spark, landing, "candles", max_files),
-                          table_stream(spark, landing, "lot_ledger", max_files),
-                          table_stream(spark, landing, "positions", max_files), instruments)
-    run_until_drained(stream.writeStream.format("parquet").option("path", table)
-                      .option("checkpointLocation", ckpt).outputMode("append"))
+    drain(lambda: alert_stream(closable_stream(spark, landing, "candles", out, max_files), table_stream(spark, landing, "lot_ledger"),
+                               table_stream(spark, landing, "positions"), instruments).writeStream.format("parquet")
+          .option("path", table).option("checkpointLocation", ckpt).outputMode("append"), spark, "candles", out, close)
     return spark.read.parquet(table).select(*ALERT_COLUMNS)

@@ -8,6 +8,8 @@ as a file stream with the table's declared schema; files are taken in arrival or
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,13 +29,40 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def run_until_drained(writer: DataStreamWriter, timeout_s: int = 3600) -> None:
-    """Process everything available now (in as many micro-batches as the source asks), then stop."""
+def run_until_drained(writer: DataStreamWriter) -> None:
+    """Process everything available now, in as many micro-batches as the source asks, however long it takes.
+
+    A failed query raises its error here.
+    """
     query = writer.trigger(availableNow=True).start()
     try:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+
+
+#: Time of the row that ends a feed, later than any real one.
+END_OF_FEED = datetime(2200, 1, 1, tzinfo=timezone.utc)
+
+
+def closable_stream(spark: SparkSession, folder: str, name: str, out: str, max_files: int | None = None) -> DataFrame:
+    """``table_stream`` together with the rows that ``drain`` adds under ``out`` to end the feed."""
+    path = os.path.join(out, "end", name)
+    if path_kind(spark, path) is None:
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(path)
+    return table_stream(spark, folder, name, max_files).unionByName(spark.readStream.schema(SCHEMAS[name]).parquet(path))
+
+
+def drain(writer: Callable[[], DataStreamWriter], spark: SparkSession, name: str, out: str, close: bool, **values: object) -> None:
+    """Run a query over what has landed and, with ``close``, end its feed.
+
+    Event time only moves on with newer rows, so the last windows of a drained feed would
+    wait for ever. Closing sends one row of no symbol, dated after everything else, which
+    lets them finish. Rows that land afterwards are late, so a feed is closed once.
+    """
+    run_until_drained(writer())
+    if close:
+        row = {f.name: None for f in SCHEMAS[name].fields} | {"symbol": "", "ts": END_OF_FEED} | values
+        spark.createDataFrame([tuple(row.values())], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(os.path.join(out, "end", name))
+        run_until_drained(writer())

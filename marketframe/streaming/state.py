@@ -96,7 +96,7 @@ def _release(buf: list, watermark_us: int) -> tuple[list, list]:
     for ts, close, h in ready:
         by_ts.setdefault(ts, set()).add(h)
         close_of[ts] = close
-    clean = [(ts, close_of[ts]) for ts in sorted(by_ts) if len(by_ts[ts]) == 1]
+    clean = [(ts, close_of[ts]) for ts in sorted(by_ts) if len(by_ts[ts]) == 1 and not np.isnan(close_of[ts])]
     return clean, keep
 
 

@@ -3,6 +3,7 @@ import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from marketframe.plans import ingest as IN
 from marketframe.plans import market as MK
@@ -60,12 +61,7 @@ def test_stream_bars_equal_batch_bars(spark):
     assert not got.duplicated(["symbol", "ts"]).any()
     m = got.merge(want, on=["symbol", "ts"], suffixes=("", "_w"))
     assert len(m) == len(got)
-    # windows the watermark has not closed yet: they end within the last 10 minutes plus a bar
-    missing = want.merge(got[["symbol", "ts"]], on=["symbol", "ts"], how="left", indicator=True)
-    missing = missing[missing._merge == "left_only"]
-    q = pd.read_parquet(os.path.join(tables(), "quotes.parquet"))
-    newest = pd.Timestamp(q.ts.max()).tz_localize(None)
-    assert (pd.to_datetime(missing.ts) >= newest - pd.Timedelta(minutes=16)).all()
+    assert len(got) == len(want)
     for c in ["open", "high", "low", "close"]:
         assert (m[c] == m[f"{c}_w"]).all(), c
     assert ((m.volume - m.volume_w).abs() <= 1e-6 * m.volume_w.abs()).all()
@@ -89,7 +85,7 @@ def test_stream_payload_ingest_equals_batch_after_restart(spark):
 def test_stream_signals_equal_batch(spark):
     landing, out = tempfile.mkdtemp(prefix="mf-land-"), tempfile.mkdtemp(prefix="mf-out-")
     land(tables(), landing, "candles", 4, upto=2, by="ts")
-    ST.stream_signals(spark, landing, out_dir=out, max_files=1)
+    ST.stream_signals(spark, landing, out_dir=out, max_files=1, close=False)
     land(tables(), landing, "candles", 4, by="ts")
     got = ST.stream_signals(spark, landing, out_dir=out, max_files=1).toPandas()
     assert not got.duplicated(["symbol", "ts"]).any()
@@ -101,19 +97,22 @@ def test_stream_signals_equal_batch(spark):
     rev = SJ.signal_band_reversal(spark, tables()).toPandas().rename(columns={"signal": "reversal"})
     want = batch.merge(rev, on=["symbol", "ts"])
     m = got.merge(want, on=["symbol", "ts"], suffixes=("", "_w"))
-    assert len(m) == len(got) and len(got) >= 0.95 * len(want)
+    assert len(m) == len(got) == len(want)
     for c in ["ma", "rsi", "upper", "lower"]:
         a, b = m[c].astype(float), m[f"{c}_w"].astype(float)
         assert (((a - b).abs() <= 1e-6 * (1 + b.abs())) | (a.isna() & b.isna())).all(), c
     for c in ["signal", "reversal"]:
-        assert (m[c] == m[f"{c}_w"]).mean() >= 0.999, c
+        assert (m[c] == m[f"{c}_w"]).all(), c
 
 
-def test_stream_exit_alerts_match_batch_exits(spark):
+@pytest.mark.parametrize("parts", [1, 3])
+def test_stream_exit_alerts_match_batch_exits(spark, parts):
     landing, out = tempfile.mkdtemp(prefix="mf-land-"), tempfile.mkdtemp(prefix="mf-out-")
-    copy_small_tables(tables(), landing, ["lot_ledger", "positions", "instruments"])
-    land(tables(), landing, "candles", 1)
-    got = ST.stream_exit_alerts(spark, landing, out_dir=out).toPandas()
+    copy_small_tables(tables(), landing, ["instruments"])
+    for name in ("lot_ledger", "positions"):
+        land(tables(), landing, name, parts)
+    land(tables(), landing, "candles", parts, by="ts")
+    got = ST.stream_exit_alerts(spark, landing, out_dir=out, max_files=1).toPandas()
     assert not got.duplicated(["kind", "id"]).any()
     lots = TR.take_profit_exits(spark, tables()).toPandas().dropna(subset=["exit_ts"])
     pos = TR.stop_exits(spark, tables()).toPandas().dropna(subset=["exit_ts"])
@@ -126,4 +125,4 @@ def test_stream_exit_alerts_match_batch_exits(spark):
     assert len(m) == len(got) > 0
     assert (pd.to_datetime(m.exit_ts) == pd.to_datetime(m.exit_ts_w)).all()
     assert (m.exit_price == m.exit_price_w).all() and (m.reason == m.reason_w).all()
-    assert len(got) >= 0.95 * len(want)
+    assert len(got) == len(want)
