@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import parse_number, text_ts, utc_text_ts
+from marketframe.session import by_partition
 
 PARSED_COLUMNS = ["symbol", "layout", "line_no", "origin_ts", "observed_ts", "price", "forecast", "trend",
                   "range_pct", "actual", "realised_pct"]
@@ -86,11 +87,6 @@ def parse_log(log: DataFrame) -> DataFrame:
     return with_fields(log).filter("ok").select(*PARSED_COLUMNS)
 
 
-def bad_lines(log: DataFrame) -> DataFrame:
-    """The raw lines that did not parse."""
-    return with_fields(log).filter(~F.col("ok")).select("symbol", "layout", "line_no", "line")
-
-
 def _num(c: str) -> Column:
     return F.col(c).cast("string")
 
@@ -113,10 +109,10 @@ def format_lines(parsed: DataFrame) -> DataFrame:
 def append_log(lines: DataFrame, path: str) -> None:
     """Append log lines as tab-separated text files, one folder per symbol and layout.
 
-    Within each written file the lines keep ``line_no`` order. Rows are not shuffled by
-    symbol, so a busy symbol is written by many tasks into several files.
+    Within each written file the lines keep ``line_no`` order. A busy symbol is written by
+    several tasks, any other by one.
     """
-    (lines.sortWithinPartitions("symbol", "layout", "line_no")
+    (by_partition(lines, "symbol", "layout").sortWithinPartitions("symbol", "layout", "line_no")
      .select("symbol", "layout", "line")
      .write.mode("append").partitionBy("symbol", "layout").text(path))
 

@@ -43,6 +43,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "accounts": _schema(("account", S), ("cash", D)),
     # tab-separated forecast log lines, one file per symbol and layout
     "forecast_log": _schema(("symbol", S), ("layout", S), ("line_no", L), ("line", S)),
+    # landed spreadsheet files, one .xlsx file per row
+    "workbooks": _schema(("path", S), ("received_ts", TS), ("content", T.BinaryType())),
 }
 
 

@@ -1,10 +1,11 @@
 """Bulk import of per-symbol spreadsheet workbooks (.xlsx): series sheets and ledger sheets.
 
-Trading scripts often keep one workbook per symbol, with the symbol in the file name
-(``BDZK_USDT.xlsx``, ``BDZK_USDT_ledger.xlsx``). Files are read with Spark's
-``binaryFile`` source and decoded on the executors in ``mapInPandas`` with ``zipfile``
-and ``xml.etree`` (an .xlsx is a zip of XML parts), one file per task at most; the
-first sheet's rows come out as string cells, and column names come from its header row.
+Trading scripts keep one workbook per symbol, whose name begins the file name
+(``BDZK_20250303.xlsx``, ``BDZK_trade.xlsx``), and save it again and again. Workbooks
+come as rows of path and content, from a landing table or Spark's ``binaryFile`` source,
+and are decoded on the executors with ``zipfile`` and ``xml.etree`` (an .xlsx is a zip of
+XML parts). The first sheet's rows come out as string cells, and column names come from
+its header row. Files that cannot be read are listed instead of failing the import.
 Typing is then plain Spark: numbers with ``try_cast``, dates either as spreadsheet
 serial days or as UTC text (possibly ending in `` UTC+0``).
 
@@ -19,20 +20,24 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.columns import parse_number, utc_text_ts
+from marketframe.operators.ledger import LONG
+from marketframe.session import materialize
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 CELL_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("row_no", T.LongType()),
                             T.StructField("cells", T.ArrayType(T.StringType()))])
-SYMBOL_PATTERN = r"([A-Z0-9]+_[A-Z0-9]+)[^/]*\.xlsx$"
+SYMBOL_PATTERN, QUOTE_COIN = r"([^/_]+)(_[^/]*)?\.xlsx$", "_USDT"
+LEDGER_COLUMNS = ["lot_id", "symbol", "direction", "buy_time", "buy_price", "buy_amount", "sell_time", "sell_price", "sell_amount"]
 EXCEL_EPOCH_US = -2_209_161_600_000_000  # 1899-12-30 00:00:00 UTC, day 0 of spreadsheet serial dates
 DAY_US = 86_400_000_000
 
@@ -77,18 +82,20 @@ def sheet_rows(content: bytes) -> list[list[str | None]]:
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        out = []
         for path, content in zip(b["path"], b["content"]):
-            for i, cells in enumerate(sheet_rows(bytes(content)), start=1):
-                out.append((path, i, cells))
-        yield pd.DataFrame(out, columns=["path", "row_no", "cells"])
+            try:
+                rows = [(path, i, cells) for i, cells in enumerate(sheet_rows(bytes(content)), start=1)]
+            except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError):
+                rows = []
+            yield pd.DataFrame(rows or [(path, 0, None)], columns=["path", "row_no", "cells"])
 
 
-def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, row_no, cells) of every .xlsx file under ``folder`` (first sheet)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
-             .load(folder).select("path", "content"))
-    return files.mapInPandas(_decode, CELL_SCHEMA)
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """(path, row_no, cells) of the first sheet of every workbook of ``path, content``.
+
+    A file that is no workbook, or has no rows, gives one row with number 0.
+    """
+    return files.select("path", "content").mapInPandas(_decode, CELL_SCHEMA)
 
 
 def named_rows(cells: DataFrame) -> DataFrame:
@@ -98,7 +105,7 @@ def named_rows(cells: DataFrame) -> DataFrame:
     n = F.least(F.size("_h"), F.size("cells"))
     row = F.map_from_arrays(F.slice("_h", 1, n), F.slice("cells", 1, n))
     symbol = F.regexp_extract("path", SYMBOL_PATTERN, 1)
-    return data.select("path", F.when(symbol != "", symbol).alias("symbol"), "row_no", row.alias("row"))
+    return data.select("path", F.when(symbol != "", F.concat(symbol, F.lit(QUOTE_COIN))).alias("symbol"), "row_no", row.alias("row"))
 
 
 def sheet_time(c: Column) -> Column:
@@ -124,7 +131,7 @@ def series_rows(rows: DataFrame) -> DataFrame:
     """
     close = F.coalesce(num("Close"), num("Price"))
     return rows.filter(cell("Date").isNotNull()).select(
-        "symbol", sheet_time(cell("Date")).alias("ts"), num("Open").alias("open"), num("High").alias("high"),
+        "path", "row_no", "symbol", sheet_time(cell("Date")).alias("ts"), num("Open").alias("open"), num("High").alias("high"),
         num("Low").alias("low"), close.alias("close"), num("Volume").alias("volume"), num("MA").alias("ma"),
         num("RSI").alias("rsi"), num("Upper_BB").alias("upper"), num("Lower_BB").alias("lower"),
         num("Future_Price").alias("future_price"))
@@ -135,14 +142,32 @@ def ledger_rows(rows: DataFrame) -> DataFrame:
     lot_id = F.concat_ws("-", F.lower(F.col("symbol")), F.substring(F.md5(F.col("path")), 1, 8),
                          F.col("row_no").cast("string"))
     return rows.filter(cell("direction").isNotNull()).select(
-        lot_id.alias("lot_id"), "symbol", cell("direction").alias("direction"), cell("buy_time").alias("buy_time"),
+        "path", "row_no", lot_id.alias("lot_id"), "symbol", cell("direction").alias("direction"), cell("buy_time").alias("buy_time"),
         num("buy_price").alias("buy_price"), num("buy_amount").alias("buy_amount"),
         cell("sell_time").alias("sell_time"), num("sell_price").alias("sell_price"),
         num("sell_amount").alias("sell_amount"))
 
 
-def import_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """All workbooks under ``folder``: (series rows, ledger rows), told apart by their headers."""
-    rows = named_rows(workbook_cells(spark, folder))
+def newest(rows: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``, from the workbook received last; of several in it, the last row."""
+    values = [c for c in rows.columns if c not in ("path", "row_no", *keys)]
+    order = F.struct("received_ts", "path", "row_no")
+    return (rows.join(files.select("path", "received_ts"), "path").groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), order).alias("_row")).select(*keys, "_row.*"))
+
+
+def import_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All workbooks of ``path, received_ts, content``: series rows, ledger rows, and paths that hold no sheet.
+
+    Workbooks of one symbol overlap. A bar is taken from the one received last, and so is a
+    ledger lot, which is known by its side and its opening leg.
+    """
+    cells = materialize(workbook_cells(files))
+    rows = named_rows(cells.filter(F.col("row_no") > 0))
     is_ledger = F.map_contains_key("row", "direction")
-    return series_rows(rows.filter(~is_ledger)), ledger_rows(rows.filter(is_ledger))
+    series = newest(series_rows(rows.filter(~is_ledger)), files, ["symbol", "ts"])
+    lots = ledger_rows(rows.filter(is_ledger))
+    opening = F.when(F.col("direction") == LONG, F.struct(F.col("buy_time").alias("t"), F.col("buy_price").alias("p"), F.col("buy_amount").alias("a"))).otherwise(
+        F.struct(F.col("sell_time").alias("t"), F.col("sell_price").alias("p"), F.col("sell_amount").alias("a")))
+    ledger = newest(lots.withColumn("_opening", opening), files, ["symbol", "direction", "_opening"])
+    return series, ledger.drop("_opening").select(*LEDGER_COLUMNS), cells.filter(F.col("row_no") == 0).select("path")
