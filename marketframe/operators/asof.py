@@ -46,9 +46,9 @@ def asof_backward(events: DataFrame, refs: DataFrame, keys: Sequence[str], event
     last_in_bucket = (ref.withColumn("_b", _bucket("_t", bucket_us)).groupBy(*keys, "_b")
                       .agg(F.max_by("_ref", "_t").alias("_last")))
     buckets = near.select(*keys, "_b").unionByName(last_in_bucket.select(*keys, "_b")).distinct()
+    carry = buckets.join(last_in_bucket, [*keys, "_b"], "left")
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (buckets.join(last_in_bucket, [*keys, "_b"], "left")
-             .withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
+    carry = (carry.withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier))
              .select(*keys, "_b", "_prev"))
     out = (near.join(carry, [*keys, "_b"], "left")
            .select("_ev.*", F.coalesce("_hit", "_prev").alias("_m")))

@@ -63,19 +63,6 @@ def clean_bars(candles: DataFrame, bucket_seconds: int | None = None) -> DataFra
     return g.filter(~F.col("_conflict") & finite("close").isNotNull()).select(*BAR_COLUMNS)
 
 
-def conflicting_rows(candles: DataFrame) -> DataFrame:
-    """The distinct rows of every (symbol, ts) that holds two or more differing rows."""
-    return versions_conflicts(candle_versions(candles))
-
-
-def cleaning_report(candles: DataFrame) -> DataFrame:
-    """Rows dropped by reason: ``exact_repeat``, ``conflict`` and ``bad_close``.
-
-    Counts input rows. Repeats inside a conflicting group count as conflict rows.
-    """
-    return versions_report(candle_versions(candles))
-
-
 def candle_versions(candles: DataFrame) -> DataFrame:
     """One row per distinct candle row: symbol, ts, the values and ``_rows`` (input rows).
 
@@ -102,13 +89,16 @@ def versions_clean_bars(versions: DataFrame) -> DataFrame:
 
 
 def versions_conflicts(versions: DataFrame) -> DataFrame:
-    """The distinct rows of keys with two or more versions (as ``conflicting_rows``)."""
+    """The distinct rows of keys with two or more versions."""
     bad = versions.groupBy("symbol", "ts").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     return versions.join(bad.select("symbol", "ts"), ["symbol", "ts"], "left_semi").select(*BAR_COLUMNS)
 
 
 def versions_report(versions: DataFrame) -> DataFrame:
-    """Rows dropped by reason from ``candle_versions`` (as ``cleaning_report``)."""
+    """Rows dropped by reason, from ``candle_versions``: ``exact_repeat``, ``conflict`` and ``bad_close``.
+
+    Counts input rows. Repeats inside a conflicting group count as conflict rows.
+    """
     per_key = _versions_per_key(versions)
     bad_close = finite("close").isNull()
     return per_key.agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import evaluation as E
-from marketframe.operators.cleaning import distinct_quotes
+from marketframe.operators.cleaning import valid_quotes
 from marketframe.session import job_dir
 from marketframe.sources import forecast_log as L
 from marketframe.sources.tables import Tables
@@ -203,7 +203,7 @@ def forecast_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = parsed_log(spark, tables_dir).filter(F.col("layout") == "C").select("symbol", "line_no", "origin_ts", "price")
     # only quotes of minutes some outcome window touches are aggregated
     needed = E.window_minutes(c)
-    quotes = distinct_quotes(t.quotes).withColumn("_m", F.date_trunc("minute", "ts"))
+    quotes = valid_quotes(t.quotes).withColumn("_m", F.date_trunc("minute", "ts"))
     quotes = quotes.join(needed, ["symbol", "_m"], "left_semi").drop("_m")
     first = E.first_quote_prices(quotes)
     return E.outcomes(c, first).select("symbol", "line_no", "origin_ts", "price", "actual_q", "realised_q")

@@ -20,7 +20,7 @@ from marketframe.operators.cleaning import clean_bars
 from marketframe.operators.indicators import newest_with_ma, with_ma
 from marketframe.plans.sql_common import INDICATOR_BARS_SQL
 from marketframe.operators.sequence import BUCKET_SECONDS
-from marketframe.session import job_dir
+from marketframe.session import job_dir, materialize
 from marketframe.sources import forecast_log as L
 from marketframe.sources.tables import Tables
 
@@ -228,31 +228,38 @@ def rolling_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return res
 
 
-def recursive_tails(spark: SparkSession, tables_dir: str, n: int = R.TAIL) -> DataFrame:
-    """Newest ``n`` clean bars with a volume, for symbols that have ``n`` of them.
+def recursive_tails(spark: SparkSession, tables_dir: str, n: int = R.TAIL, skip_empty: bool = False) -> DataFrame:
+    """Newest ``n`` clean bars of the symbols that can be fitted on them.
 
-    A bar without volume cannot enter the fit, so bars with NULL volume are passed over
-    rather than disqualifying the whole symbol.
+    A bar without volume cannot enter the fit. With ``skip_empty`` such bars are passed
+    over; otherwise one of them among its newest ``n`` leaves a symbol without a forecast.
     """
-    bars = clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS).filter(F.col("volume").isNotNull())
-    return tail_bars(bars, n).filter(F.col("n_rows") >= n)
+    bars = clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS)
+    if skip_empty:
+        bars = bars.filter(F.col("volume").isNotNull())
+    tail = tail_bars(bars, n).filter(F.col("n_rows") >= n)
+    if skip_empty:
+        return tail
+    tail = materialize(tail)
+    return tail.join(tail.filter(F.col("volume").isNull()).select("symbol").distinct(), "symbol", "left_anti")
 
 
-def forecast_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twelve-step recursive forecast per symbol from its newest 998 bars."""
-    return R.recursive_forecasts(recursive_tails(spark, tables_dir))
+def forecast_recursive(spark: SparkSession, tables_dir: str, skip_empty: bool = False) -> DataFrame:
+    """Twelve-step recursive forecast per symbol from its newest 998 bars, all of which need a volume
+    unless ``skip_empty`` passes over those without."""
+    return R.recursive_forecasts(recursive_tails(spark, tables_dir, skip_empty=skip_empty))
 
 
-def forecast_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_trend(spark: SparkSession, tables_dir: str, skip_empty: bool = False) -> DataFrame:
     """The recursive forecast path summarised as UP, DOWN or EQU with its percent range."""
-    return R.trend_of_path(forecast_recursive(spark, tables_dir))
+    return R.trend_of_path(forecast_recursive(spark, tables_dir, skip_empty))
 
 
 def recursive_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trend = R.trend_of_path(forecast_recursive(spark, tables_dir))
-    newest = latest_bars(clean_bars(Tables(spark, tables_dir).candles)).select(
-        "symbol", F.col("ts").alias("origin_ts"), F.col("close").alias("price"))
-    return (trend.join(newest, ["symbol", "origin_ts"])
+    tails = materialize(recursive_tails(spark, tables_dir, skip_empty=True))
+    trend = R.trend_of_path(R.recursive_forecasts(tails))
+    newest = latest_bars(tails).select("symbol", F.col("close").alias("price"))
+    return (trend.join(newest, "symbol")
             .select("symbol", "origin_ts", "price", "trend", "range_pct",
                     E.trend_signal(F.col("trend"), F.col("range_pct")).alias("signal")))
 
@@ -274,15 +281,20 @@ def recursive_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """Per symbol at its newest bar: recursive forecast, trend, range and trend-gated signal.
 
     Writes the signals to ``signals``. A forecast's log line needs its outcome (the close
-    one bar later), which the current tables do not hold yet; so the signals are the
-    pending forecasts of the next run. Pending forecasts of an earlier run
-    (``pending_dir``) whose outcome bar now exists are appended to ``log`` as layout-C
-    lines.
+    one bar later), which the current tables do not hold yet, so the forecasts also go to
+    ``pending``. Pending forecasts of an earlier run (``pending_dir``) whose outcome bar now
+    exists are appended to ``log`` as layout-C lines; the others stay pending.
     """
     out = out_dir or job_dir(spark, "recursive_forecast")
     recursive_signals(spark, tables_dir).write.mode("errorifexists").parquet(os.path.join(out, "signals"))
+    signals = spark.read.parquet(os.path.join(out, "signals"))
+    waiting = signals
     if pending_dir:
-        pending = spark.read.parquet(os.path.join(pending_dir, "signals"))
-        bars = clean_bars(Tables(spark, tables_dir).candles)
-        L.append_log(L.format_lines(outcome_lines(pending, bars)), os.path.join(out, "log"))
-    return spark.read.parquet(os.path.join(out, "signals"))
+        pending = spark.read.parquet(os.path.join(pending_dir, "pending"))
+        known = materialize(outcome_lines(pending, clean_bars(Tables(spark, tables_dir).candles)))
+        L.append_log(L.format_lines(known), os.path.join(out, "log"))
+        open_ = pending.join(known.select("symbol", "origin_ts"), ["symbol", "origin_ts"], "left_anti")
+        # a rerun on unchanged bars makes the same forecast again
+        waiting = signals.unionByName(open_.join(signals.select("symbol", "origin_ts"), ["symbol", "origin_ts"], "left_anti"))
+    waiting.write.mode("errorifexists").parquet(os.path.join(out, "pending"))
+    return signals

@@ -22,7 +22,7 @@ from marketframe.plans.sql_common import (
     QUOTE_BARS_SQL,
 )
 from marketframe.operators.sequence import BUCKET_SECONDS
-from marketframe.session import job_dir, materialize
+from marketframe.session import by_partition, job_dir, materialize
 from marketframe.sources.tables import Tables
 
 
@@ -246,7 +246,7 @@ def bar_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     """
     out = out_dir or job_dir(spark, "bar_upsert")
     merged = merged_bars(spark, tables_dir)
-    merged.withColumn("date", utc_date("ts")).write.mode("errorifexists").partitionBy("date").parquet(out)
+    by_partition(merged.withColumn("date", utc_date("ts")), "date").write.mode("errorifexists").partitionBy("date").parquet(out)
     return spark.read.parquet(out).select(*cleaning.BAR_COLUMNS, "source")
 
 

@@ -27,7 +27,7 @@ from marketframe.plans.sql_common import (
     indicator_bars_sql,
 )
 from marketframe.operators.sequence import BUCKET_SECONDS, oldest_rows
-from marketframe.session import job_dir, materialize
+from marketframe.session import by_partition, job_dir, materialize
 from marketframe.sources.tables import SCHEMAS, Tables
 
 
@@ -101,9 +101,6 @@ def sample_rows(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFram
 
 # ---------------------------------------------------------------- quotes against bars
 
-BAR_US = 300_000_000
-
-
 def asof_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid quote with the indicators of the latest 5-minute bar finished by its time.
 
@@ -122,8 +119,7 @@ def asof_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
         "symbol", F.col("ts").alias("bar_ts"), (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("_end"),
         "ma", "rsi", "upper", "lower")
     times = valid.select("symbol", "ts").distinct()
-    lookup = asof_backward(times, bars, ["symbol"], "ts", "_end", ["bar_ts", "ma", "rsi", "upper", "lower"],
-                           bucket_us=BAR_US).drop("_end")
+    lookup = asof_backward(times, bars, ["symbol"], "ts", "_end", ["bar_ts", "ma", "rsi", "upper", "lower"]).drop("_end")
     return q.join(lookup, ["symbol", "ts"], "left").select(
         "symbol", "seq", "ts", "price", "bar_ts", "ma", "rsi", "upper", "lower")
 
@@ -201,7 +197,7 @@ def store_bars(bars: DataFrame, path: str) -> DataFrame:
     Returns the stored table read back with its declared schema, so an empty table
     (nothing written yet) still reads with the right columns.
     """
-    (bars.select(*BAR_COLUMNS).withColumn("date", utc_date("ts"))
+    (by_partition(bars.select(*BAR_COLUMNS).withColumn("date", utc_date("ts")), "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
     return bars.sparkSession.read.schema(BAR_STORE_SCHEMA).parquet(path)
 
@@ -230,7 +226,7 @@ def band_rsi_signal_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     rerunning gives the same table.
     """
     out = out_dir or job_dir(spark, "band_rsi_signal")
-    (refreshed_signals(spark, tables_dir).withColumn("date", utc_date("ts"))
+    (by_partition(refreshed_signals(spark, tables_dir).withColumn("date", utc_date("ts")), "date")
      .write.mode("overwrite").partitionBy("date").parquet(out))
     return spark.read.parquet(out).select(*SIGNAL_COLUMNS)
 

@@ -584,6 +584,12 @@ def append_lots(spark: SparkSession, table: str, new_lots: DataFrame) -> DataFra
     return spark.read.parquet(table)
 
 
+def below_cap(cand: DataFrame, book: DataFrame) -> DataFrame:
+    """Candidates whose symbol and side have fewer than the capped number of open lots, whenever those were entered."""
+    held = book.filter("is_open").groupBy("symbol", "side").agg(F.count("*").alias("_open"))
+    return cand.join(held.filter(F.col("_open") >= ledger.LOT_CAP), ["symbol", "side"], "left_anti")
+
+
 def ledger_open(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append new open lots (admitted grid entries of each symbol's newest bar) to a ledger table.
 
@@ -596,10 +602,7 @@ def ledger_open(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                                           F.lit(None).cast("double").alias("entry_dev_pct"), "exit_ts", "exit_price")
     append_lots(spark, table, base)
     cand = newest_bar_entries(spark, tables_dir)
-    counts = ledger.open_count_at(cand.select("symbol", "side", F.col("entry_ts").alias("ts")),
-                                  lots(spark, tables_dir))
-    admitted = (cand.join(counts.withColumnRenamed("ts", "entry_ts"), ["symbol", "side", "entry_ts"])
-                .filter(F.col("open_count") < ledger.LOT_CAP)
+    admitted = (below_cap(cand, lots(spark, tables_dir))
                 .select("lot_id", "symbol", "side", "entry_ts", "entry_price", "qty", "entry_dev_pct",
                         F.lit(None).cast("timestamp").alias("exit_ts"), F.lit(None).cast("double").alias("exit_price")))
     return append_lots(spark, table, admitted)
@@ -614,9 +617,7 @@ def grid_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     old = lots(spark, tables_dir)
     cand = newest_bar_entries(spark, tables_dir)
-    counts = ledger.open_count_at(cand.select("symbol", "side", F.col("entry_ts").alias("ts")), old)
-    new = (cand.join(counts.withColumnRenamed("ts", "entry_ts"), ["symbol", "side", "entry_ts"])
-           .filter(F.col("open_count") < ledger.LOT_CAP)
+    new = (below_cap(cand, old)
            .join(old.select("lot_id"), "lot_id", "left_anti")
            .select("lot_id", "symbol", "side", "entry_ts", "entry_price", "qty", "entry_dev_pct",
                    F.lit(None).cast("timestamp").alias("exit_ts"), F.lit(None).cast("double").alias("exit_price"),

@@ -116,8 +116,8 @@ def recursive_by_lstsq(g: pd.DataFrame) -> list:
 
 
 def test_recursive_forecast_matches_lstsq(spark):
-    got = FC.forecast_recursive(spark, tables("sf0.1")).toPandas()
-    tails = FC.recursive_tails(spark, tables("sf0.1")).toPandas()
+    got = FC.forecast_recursive(spark, tables("sf0.1"), skip_empty=True).toPandas()
+    tails = FC.recursive_tails(spark, tables("sf0.1"), skip_empty=True).toPandas()
     assert len(got) == 12 * tails.symbol.nunique() > 0
     for sym, g in tails.groupby("symbol"):
         mine = got[got.symbol == sym].sort_values("step")
@@ -195,8 +195,8 @@ def test_append_forecast_placeholder(spark):
 
 
 def test_trend_and_job_follow_the_recursive_path(spark, tmp_path):
-    path = FC.forecast_recursive(spark, tables("sf0.1")).toPandas()
-    trend = FC.forecast_trend(spark, tables("sf0.1")).toPandas().set_index("symbol")
+    path = FC.forecast_recursive(spark, tables("sf0.1"), skip_empty=True).toPandas()
+    trend = FC.forecast_trend(spark, tables("sf0.1"), skip_empty=True).toPandas().set_index("symbol")
     job = FC.recursive_forecast_job(spark, tables("sf0.1"), out_dir=str(tmp_path / "job")).toPandas().set_index("symbol")
     newest = FC.latest_bars(FC.clean_bars(FC.Tables(spark, tables("sf0.1")).candles)).toPandas().set_index("symbol")
     assert set(trend.index) == set(job.index) == set(path.symbol) != set()

@@ -1,13 +1,16 @@
 """Jobs that write tables: retry safety, snapshots and logs."""
 
+import datetime as dt
 import os
 
 import pandas as pd
 import pytest
 
 from marketframe.plans import forecasting as FC
+from marketframe.plans import series_jobs as SJ
 from marketframe.plans import trading as TR
 from marketframe.sources import forecast_log as L
+from marketframe.sources.tables import SCHEMAS
 
 
 def tables(name="sf0.01"):
@@ -84,6 +87,62 @@ def test_recursive_job_logs_outcomes_of_pending_forecasts(spark, scratch):
     assert not os.path.exists(log) or spark.read.text(log).count() == 0
 
 
+def write_tables(spark, folder, **rows):
+    """Small market tables made up for a test: lists of rows by table name; the others stay away."""
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_recursive_forecast_is_logged_once_its_outcome_is_known(spark, scratch):
+    start = dt.datetime(2025, 3, 3)
+    bar = lambda symbol, i, volume=5.0: (symbol, start + dt.timedelta(minutes=5 * i), *[100.0 + i % 7 + i / 50] * 4, volume and volume + i % 3)
+    bars = [bar("A", i) for i in range(998)] + [bar("B", i, None if i == 500 else 5.0) for i in range(999)]
+    now = write_tables(spark, os.path.join(scratch, "now"), candles=bars)
+    # B lacks one volume: no forecast by the strict rule, one from its other bars if those are passed over
+    assert {r.symbol for r in FC.forecast_recursive(spark, now).collect()} == {"A"}
+    runs = [os.path.join(scratch, f"run{i}") for i in range(3)]
+    first = {r.symbol: r for r in FC.recursive_forecast_job(spark, now, out_dir=runs[0]).collect()}
+    assert {*first} == {"A", "B"}
+    then = write_tables(spark, os.path.join(scratch, "then"), candles=bars + [bar("A", 998)])
+    FC.recursive_forecast_job(spark, then, out_dir=runs[1], pending_dir=runs[0])
+    line, = L.read_log_text(spark, os.path.join(runs[1], "log")).collect()
+    assert (line.symbol, line.layout) == ("A", "C") and line.line.split("\t")[2] == first["A"].trend
+    later = write_tables(spark, os.path.join(scratch, "later"), candles=bars + [bar("A", 998), bar("B", 999)])
+    FC.recursive_forecast_job(spark, later, out_dir=runs[2], pending_dir=runs[1])
+    assert [r.symbol for r in L.read_log_text(spark, os.path.join(runs[2], "log")).collect()] == ["B"]
+
+
+def test_grid_cycle_adds_a_lot_only_below_the_cap(spark, scratch):
+    start = dt.datetime(2025, 3, 3)
+    falling = [(s, start + dt.timedelta(minutes=5 * i), *[100.0 if i < 19 else 98.0] * 4, 1.0) for s in ("FOUR", "FIVE", "FREE") for i in range(20)]
+    # one lot of FIVE has no readable entry time, and still counts
+    lot = lambda s, i: (f"{s}{i}", s, "多", "unknown" if i == 4 else f"2025-03-0{1 + i % 2} 00:00:00", 200.0, 1.0, None, None, None)
+    ledger = [lot("FOUR", i) for i in range(4)] + [lot("FIVE", i) for i in range(5)] + [("short", "FREE", "空", None, None, None, "2025-03-01 00:00:00", 99.0, 1.0)]
+    data = write_tables(spark, os.path.join(scratch, "grid"), candles=falling, lot_ledger=ledger, instruments=[("FREE", None, 0.0, 100.0, 1.0, 0.5, 1.0, 1.0)])
+    runs = [TR.grid_ledger_job(spark, data, out_dir=os.path.join(scratch, f"out{i}")).toPandas() for i in range(2)]
+    old = {r[0] for r in ledger}
+    for snap in runs:
+        new = snap[~snap.lot_id.isin(old)].set_index("symbol")
+        assert {*new.index} == {"FOUR", "FREE"} and (new.side == "long").all() and (new.entry_price == 98.0).all()
+        # FREE exits at any profit, so its new lot closes in the same cycle
+        assert new.exit_price.to_dict()["FREE"] == 98.0 and pd.isna(new.exit_price.to_dict()["FOUR"])
+        assert old <= {*snap.lot_id}
+    opened = TR.ledger_open(spark, data, out_dir=os.path.join(scratch, "open")).toPandas()
+    assert {*opened[~opened.lot_id.isin(old)].symbol} == {"FOUR", "FREE"}
+
+
+def test_partitioned_tables_have_few_files(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        SJ.bar_store(spark, tables("sf0.01"), out_dir=os.path.join(scratch, "store"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for folder, _, files in os.walk(os.path.join(scratch, "store")):
+        assert len([f for f in files if f.endswith(".parquet")]) <= 2, folder
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_reconciliation_job_quarantines_orphan_fills(spark, scratch, data):
     from helpers import duck
