@@ -18,15 +18,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.columns import r2
-from marketframe.operators.sequence import BLOCK_ROWS, number_rows, previous_row, running_sums
-from marketframe.session import materialize
+from marketframe.operators.sequence import block_window, drop_copies, number_rows, previous_row, with_blocks
 
 ROLLING_ROWS = 978
+ROLLING_BLOCK_ROWS = 8_000
 COLLINEAR = 1e-9
 STEPS = 12
 TAIL = 998
@@ -148,27 +148,28 @@ def holdout_metrics(split: DataFrame) -> DataFrame:
                     F.when(F.col("_var") > 0, 1 - F.col("mse") / F.col("_var")).alias("r2")))
 
 
-def rolling_forecasts(rows: DataFrame, window: int = ROLLING_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def rolling_forecasts(rows: DataFrame, window: int = ROLLING_ROWS, block_rows: int = ROLLING_BLOCK_ROWS) -> DataFrame:
     """For each feature row with at least ``window - 1`` rows before it: the fit on that row and
     the ``window - 1`` before it, evaluated at the row (column ``forecast``).
 
-    Values are centred on each symbol's means, running sums are taken with
-    ``running_sums`` (bounded tasks), and each window sum is the running sum minus the
-    running sum ``window`` rows earlier, fetched with an equi-join on position.
+    Each window sum is a running sum minus the one ``window`` rows earlier. The running sums
+    start anew in every block of ``block_rows`` rows, centred on the block's means, so
+    rounding errors do not grow with the history; blocks overlap by a window.
     """
-    rows = materialize(rows.select("symbol", "ts", "volume", "ma", "target"))
-    means = rows.groupBy("symbol").agg(F.avg("volume").alias("_cv"), F.avg("ma").alias("_cm"),
-                                       F.avg("target").alias("_cy"))
-    x = number_rows(rows, ["symbol"], ["ts"], total=None).join(means, "symbol")
+    x = number_rows(rows.select("symbol", "ts", "volume", "ma", "target"), ["symbol"], ["ts"], total=None)
+    x = with_blocks(x, ["symbol"], back=window, block_rows=max(block_rows, window + 1))
+    ordered = block_window(["symbol"])
+    upto, block = ordered.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("symbol", "_blk")
+    for name, c in (("_cv", "volume"), ("_cm", "ma"), ("_cy", "target")):
+        x = x.withColumn(name, F.avg(c).over(block))
     v = F.col("volume") - F.col("_cv")
     m = F.col("ma") - F.col("_cm")
     y = F.col("target") - F.col("_cy")
     sums = {"s_v": v, "s_m": m, "s_y": y, "s_vv": v * v, "s_mm": m * m, "s_vm": v * m, "s_vy": v * y, "s_my": m * y}
-    x = running_sums(x, ["symbol"], sums, block_rows=block_rows)
-    back = x.select("symbol", (F.col("pos") + window).alias("pos"),
-                    *[F.col(k).alias(f"b_{k}") for k in sums])
-    x = x.filter(F.col("pos") >= window).join(back, ["symbol", "pos"], "left")
-    w = {k: F.col(k) - F.coalesce(F.col(f"b_{k}"), F.lit(0.0)) for k in sums}
+    x = x.withColumns({k: F.sum(e).over(upto) for k, e in sums.items()})
+    x = x.withColumns({f"w{k}": F.col(k) - F.coalesce(F.lag(k, window).over(ordered), F.lit(0.0)) for k in sums})
+    x = drop_copies(x.filter(F.col("pos") >= window))
+    w = {k: F.col(f"w{k}") for k in sums}
     n = F.lit(float(window))
     mv, mm, my = w["s_v"] / n, w["s_m"] / n, w["s_y"] / n
     svv = w["s_vv"] / n - mv * mv
@@ -178,7 +179,7 @@ def rolling_forecasts(rows: DataFrame, window: int = ROLLING_ROWS, block_rows: i
     smy = w["s_my"] / n - mm * my
     a, bv, bm = _solve(n, mv, mm, my, svv, smm, svm, svy, smy)
     fc = a + bv * v + bm * m + F.col("_cy")
-    return x.withColumn("forecast", fc).drop(*sums, *[f"b_{k}" for k in sums], "_cv", "_cm", "_cy")
+    return x.withColumn("forecast", fc).drop(*sums, *[f"w{k}" for k in sums], "_cv", "_cm", "_cy")
 
 
 # ---------------------------------------------------------------- recursive forecast

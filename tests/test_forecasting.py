@@ -99,6 +99,20 @@ def test_rolling_full_window_at_larger_scale(spark):
     frames_equal(got, want, ["symbol", "ts"], rel=1e-7, abs_tol=1e-6)
 
 
+def test_rolling_stays_exact_on_long_histories(spark):
+    n = 60_000
+    noise = np.random.default_rng(3).normal(size=(2, n))
+    ma = 30_000 + np.cumsum(noise[0])
+    long = pd.DataFrame({"symbol": "X", "ts": pd.date_range("2020-01-01", periods=n, freq="5min"), "volume": np.exp(noise[1]) * 1e5, "ma": ma, "target": ma + noise[1]})
+    got = R.rolling_forecasts(spark.createDataFrame(long)).toPandas().sort_values("ts").reset_index(drop=True)
+    assert len(got) == n - R.ROLLING_ROWS + 1
+    for at in (R.ROLLING_ROWS, 8_001, n // 2, n):
+        g = long.iloc[at - R.ROLLING_ROWS:at]
+        x = np.column_stack([np.ones(len(g)), g.volume - g.volume.mean(), g.ma - g.ma.mean()])
+        want = x[-1] @ np.linalg.lstsq(x, g.target.to_numpy(), rcond=None)[0]
+        assert got.forecast[at - R.ROLLING_ROWS] == pytest.approx(want, rel=1e-9)
+
+
 def recursive_by_lstsq(g: pd.DataFrame) -> list:
     g = g.sort_values("ts")
     ts, close, vol = list(g.ts), list(g.close.astype(float)), list(g.volume.astype(float))
