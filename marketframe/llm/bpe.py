@@ -114,7 +114,8 @@ class Encoder(dict):
         self.merges = Merges(model["vocab"], model["merges"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        within = lambda p: _ranges([i for i in range(0x10000) if not 0xD800 <= i < 0xE000 and regex.match(p, chr(i))])
+        short = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+        within = lambda p: _ranges([ord(c) for c in regex.findall(p, short)])
         letters, numbers, spaces = within(r"\p{L}"), within(r"\p{N}"), within(r"\s")
         #: the standard module is twice as fast, but only when its classes stay within 16 bits
         self.plain = re.compile(PIECES.format(L=f"[{letters}]", N=f"[{numbers}]", l=letters, n=numbers, s=spaces))
