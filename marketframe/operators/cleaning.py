@@ -117,11 +117,6 @@ def valid_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.filter(finite("price") > 0)
 
 
-def distinct_quotes(quotes: DataFrame) -> DataFrame:
-    """Valid quotes with repeated deliveries (same ``seq``) counted once."""
-    return valid_quotes(quotes).dropDuplicates(["seq"])
-
-
 def minute_snapshots(quotes: DataFrame) -> DataFrame:
     """The newest valid snapshot of each (symbol, 1-minute ts): price, volume and seq.
 

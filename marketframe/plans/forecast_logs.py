@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import evaluation as E
 from marketframe.operators.cleaning import valid_quotes
-from marketframe.session import job_dir
+from marketframe.session import job_dir, materialize
 from marketframe.sources import forecast_log as L
 from marketframe.sources.tables import Tables
 
@@ -171,7 +171,7 @@ def forecast_evaluation_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out = out_dir or job_dir(spark, "forecast_evaluation")
     log = Tables(spark, tables_dir).forecast_log
-    fields = L.with_fields(log)
+    fields = materialize(L.with_fields(log))  # parsed once, then split
     fields.filter("ok").select(*L.PARSED_COLUMNS).write.mode("errorifexists").parquet(os.path.join(out, "parsed"))
     fields.filter(~F.col("ok")).select("symbol", "layout", "line_no", "line").write.mode("errorifexists").parquet(
         os.path.join(out, "bad_lines"))
