@@ -118,7 +118,7 @@ def asof_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = with_indicators(clean_bars(t.candles, BUCKET_SECONDS), ma=20, rsi=14, bands=20).select(
         "symbol", F.col("ts").alias("bar_ts"), (F.col("ts") + F.expr("INTERVAL 5 MINUTES")).alias("_end"),
         "ma", "rsi", "upper", "lower")
-    times = valid.select("symbol", "ts").distinct()
+    times = materialize(valid.select("symbol", "ts").distinct())  # the lookup reads them twice
     lookup = asof_backward(times, bars, ["symbol"], "ts", "_end", ["bar_ts", "ma", "rsi", "upper", "lower"]).drop("_end")
     return q.join(lookup, ["symbol", "ts"], "left").select(
         "symbol", "seq", "ts", "price", "bar_ts", "ma", "rsi", "upper", "lower")

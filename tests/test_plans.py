@@ -83,3 +83,21 @@ def test_oldest_rows_match_a_full_numbering(spark, n, bucket_seconds):
     assert len(got) == len(want) > 0
     for c in ("close", "pos", "n_rows"):
         assert got[c].tolist() == want[c].tolist(), c
+
+
+def scans(df, table):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum("Relation [" in line and all(c in line for c in table) for line in plan.splitlines())
+
+
+def test_large_tables_are_read_once(spark):
+    from marketframe.plans import forecast_logs as FL
+    from marketframe.plans import ingest as IN
+    from marketframe.plans import series_jobs as SJ
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert scans(IN.payload_rejects(spark, data), ["body"]) == 1
+    assert scans(SJ.asof_indicators(spark, data), ["received_ts"]) == 1  # besides the times, which are stored first
+    outcomes = FL.forecast_outcomes(spark, data)
+    assert scans(outcomes, ["received_ts"]) == 1
+    assert "hashpartitioning(seq" not in outcomes._jdf.queryExecution().executedPlan().toString()
