@@ -125,11 +125,12 @@ def pattern_scores(found: DataFrame, rounds: int = 3) -> DataFrame:
 
 
 def personal_data(docs: DataFrame, confidence: float = 0.7, seeds: int = 5, rounds: int = 3) -> DataFrame:
-    """Per document: ``doc_id, finds``, an array of ``kind, start, end`` in characters, end exclusive.
+    """Per document: ``doc_id, finds``, an array of ``kind, start, end, by_context`` in characters, end exclusive.
 
     Every text is read whole, once. Plain finds always stay. Identifier-like tokens are
-    added where the pattern before them has at least ``confidence`` for a kind and
-    at least ``seeds`` different seeds; of several such kinds the most confident counts.
+    added, marked ``by_context``, where the pattern before them has at least ``confidence``
+    for a kind and at least ``seeds`` different seeds; of several such kinds the most
+    confident counts.
     Null and empty texts have no finds. Document ids should be unique: rows that share one
     are answered each, with the added finds of all.
     """
@@ -141,16 +142,17 @@ def personal_data(docs: DataFrame, confidence: float = 0.7, seeds: int = 5, roun
     every = read.select("doc_id", F.inline("mentions"))
     sure = pattern_scores(every.select("kind", "pattern", "instance"), rounds).where((F.col("confidence") >= confidence) & (F.col("seeds") >= seeds))
     best = sure.groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
-    span = lambda k: F.struct(F.col(k).alias("kind"), "start", "end")
-    added = every.where("kind is null").drop("kind").join(best, "pattern").groupBy("doc_id").agg(F.collect_set(span("kind")).alias("added"))
-    plain = F.transform(F.filter("mentions", lambda m: m.kind.isNotNull()), lambda m: F.struct(m.kind.alias("kind"), m.start.alias("start"), m.end.alias("end")))
     order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
-    keyed = F.transform(F.concat(plain, F.coalesce("added", F.filter(plain, lambda _: F.lit(False)))), lambda s: F.struct(s.start.alias("start"), order[s.kind].alias("n"), s.end.alias("end"), s.kind.alias("kind")))
-    finds = F.transform(F.array_sort(keyed), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    keyed = lambda start, end, kind, context: F.struct(start.alias("start"), order[kind].alias("n"), end.alias("end"), kind.alias("kind"), F.lit(context).alias("by_context"))
+    added = (every.where("kind is null").drop("kind").join(best, "pattern").groupBy("doc_id")
+             .agg(F.collect_set(keyed(F.col("start"), F.col("end"), F.col("kind"), True)).alias("added")))
+    plain = F.transform(F.filter("mentions", lambda m: m.kind.isNotNull()), lambda m: keyed(m.start, m.end, m.kind, False))
+    spans = F.array_sort(F.concat(plain, F.coalesce("added", F.filter(plain, lambda _: F.lit(False)))))
+    finds = F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "by_context")]))
     return read.join(added, "doc_id", "left").select("doc_id", finds.alias("finds"))
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
-    """Personal data of every document: counts by kind, and where it stands."""
+    """Personal data of every document: where it stands, with counts and a digest of what the plain patterns found."""
     found = personal_data(spark.read.parquet(f"{tables}/documents.parquet"))
-    return found.select("doc_id", *[c.alias(n) for n, c in span_digest("finds", KINDS).items()])
+    return found.select("doc_id", *[c.alias(n) for n, c in span_digest("finds", KINDS, lambda s: ~s.by_context).items()])

@@ -13,10 +13,10 @@ from __future__ import annotations
 import base64
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.texts import map_rows
@@ -166,13 +166,16 @@ def without_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
-def span_digest(spans: str, base: tuple[str, ...]) -> dict:
-    """Columns that summarise an array of ``kind, start, end``: counts and a digest of the base kinds, and all spans as text."""
+def span_digest(spans: str, base: tuple[str, ...], plain: Callable[[Column], Column] | None = None) -> dict:
+    """Columns that summarise an array of ``kind, start, end``: counts and a digest of the base kinds, and all spans as text.
+
+    ``plain`` tells which spans count for the base kinds, if not all of these kinds do.
+    """
     text = lambda array: F.array_join(F.transform(array, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
-    plain = F.filter(spans, lambda s: s.kind.isin(*base))
-    count = lambda kind: F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+    own = F.filter(spans, plain or (lambda s: s.kind.isin(*base)))
+    count = lambda kind: F.size(F.filter(own, lambda s: s.kind == kind)).cast("long")
     counts = {f"n_{k}": count(k) for k in base}
-    return counts | {"base_sha256": F.sha2(text(plain), 256), "spans": text(F.col(spans))}
+    return counts | {"base_sha256": F.sha2(text(own), 256), "spans": text(F.col(spans))}
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

@@ -59,3 +59,12 @@ def test_query_over_stored_documents(spark, sf001):
         assert r.base_sha256 == hashlib.sha256(text.encode()).hexdigest()
         assert {*filter(None, text.split(","))} <= {*r.spans.split(",")}
         assert r.n_email == sum(k == "email" for k, _, _ in want)
+
+
+def test_counts_and_digest_leave_out_finds_by_context(spark, tmp_path):
+    rows = [(i, f"please call me at +49 30 1234{i:04d} today") for i in range(20)] + [(100, "Please call me at 0301-55512 today")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in P.document_personal_data(spark, str(tmp_path)).collect()}
+    assert got[100].spans == "phone:18:28" and got[100].n_phone == 0
+    assert got[100].base_sha256 == hashlib.sha256(b"").hexdigest()
+    assert got[3].n_phone == 1 and got[3].base_sha256 == hashlib.sha256(got[3].spans.encode()).hexdigest()
