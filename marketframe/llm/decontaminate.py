@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketframe.llm.texts import WordReader, slices, utf8, window_hashes
+from marketframe.session import materialize
 
 #: Bytes of benchmark texts whose windows are sent to the tasks at once; more go in further passes.
 BLOCK_BYTES = 16_000_000
@@ -28,44 +29,46 @@ _FOLD = bytes(int(f) if k else 32 for f, k in zip(_FOLDED, _KINDS))
 
 
 class Windows:
-    """The windows of benchmark texts, by length, with the items that hold them."""
+    """The windows of benchmark texts, by length, with the items that hold them.
+
+    Kept as arrays sorted by hash, some 25 bytes a window, so that a block fits every task.
+    """
 
     def __init__(self, items: list[tuple[object, str]], size: int):
-        self.items: dict[bytes, set[int]] = defaultdict(set)
         self.ids = sorted({str(i) for i, _ in items})
         number = {i: n for n, i in enumerate(self.ids)}
-        lengths: dict[int, list[bytes]] = defaultdict(list)
-        for item, text in items:
-            words = text.encode().translate(_FOLD).split()
-            n = min(size, len(words))
-            for at in range(len(words) - n + 1 if n else 0):
-                window = b" ".join(words[at:at + n])
-                if window not in self.items:
-                    lengths[n].append(window)
-                self.items[window].add(number[str(item)])
-        self.hashes, self.maybe = {}, {}
-        reader = WordReader(_KINDS, _FOLDED)
-        for n, windows in lengths.items():
-            at = np.concatenate([[0], np.cumsum([len(w) for w in windows])])
-            hashed = reader.words(at, np.frombuffer(b"".join(windows), np.uint8))[2]
-            self.hashes[n] = np.unique(window_hashes(hashed, n)[::n])
+        own = np.array([number[str(i)] for i, _ in items], np.int32)
+        texts = [b" ".join(t.encode().translate(_FOLD).split()) for _, t in items]
+        self.text = b"".join(texts)
+        at = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
+        starts, ends, hashes, first = WordReader(_KINDS, _FOLDED).words(at, np.frombuffer(self.text, np.uint8))
+        lengths = np.minimum(np.diff(first), size)
+        self.known, self.maybe = {}, {}
+        for n in np.unique(lengths[lengths > 0]).tolist():
+            hashed = window_hashes(hashes, n)
+            places = np.arange(len(hashed))
+            item = np.searchsorted(first, places, "right") - 1
+            order = np.flatnonzero((lengths[item] == n) & (places + n <= first[item + 1]))
+            order = order[np.argsort(hashed[order], kind="stable")]
+            self.known[n] = hashed[order], starts[order], (ends[order + n - 1] - starts[order]).astype(np.int32), own[item[order]]
             self.maybe[n] = np.zeros(1 << 20, bool)
-            self.maybe[n][(self.hashes[n] >> np.uint64(44)).astype(np.int64)] = True
+            self.maybe[n][(hashed[order] >> np.uint64(44)).astype(np.int64)] = True
 
     def scan(self, reader: WordReader, at: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, set[int], np.ndarray, np.ndarray]]:
         """Of each text: its words, which of them are hit, the items found, and where its words start and end."""
         starts, ends, hashes, first = reader.words(at, data)
         hit, found = np.zeros(len(starts) + 1, np.int64), defaultdict(set)
-        for n, known in self.hashes.items():
+        for n, (known, begins, sizes, items) in self.known.items():
             windows = window_hashes(hashes, n)
             near = np.flatnonzero(self.maybe[n][(windows >> np.uint64(44)).astype(np.int64)])
-            near = near[np.isin(windows[near], known)]
             text = np.searchsorted(first, near, "right") - 1
-            inside = near + n <= first[text + 1]
-            for i, t in zip(near[inside].tolist(), text[inside].tolist()):
+            low, high = (np.searchsorted(known, windows[near], side) for side in ("left", "right"))
+            real = (low < high) & (near + n <= first[text + 1])
+            for i, t, a, b in zip(*(x[real].tolist() for x in (near, text, low, high))):
                 words = b" ".join(data[starts[i]:ends[i + n - 1]].tobytes().translate(_FOLD).split())
-                if words in self.items:
-                    found[t] |= self.items[words]
+                same = {item for at, size, item in zip(*(x[a:b].tolist() for x in (begins, sizes, items))) if self.text[at:at + size] == words}
+                if same:
+                    found[t] |= same
                     hit[i] += 1
                     hit[i + n] -= 1
         hit = np.cumsum(hit)[:-1] > 0
@@ -102,13 +105,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_b
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    words = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.end - 1))))
-    # one row per run of covered words, found from the sorted positions of its ends
-    covered = F.array_sort("at")
-    starts = F.filter("at", lambda x: ~F.array_contains("at", x - 1))
-    stops = F.filter("at", lambda x: ~F.array_contains("at", x + 1))
+    words = F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.end - 1)))))
+    # a run of covered words starts and stops where its neighbour in the sorted positions is not the next word
+    starts = F.filter("at", lambda x, i: (i == 0) | (F.get("at", i - 1) != x - 1))
+    stops = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) != x + 1))
     return (merged.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("items")).alias("items"), F.flatten(F.collect_list("spans")).alias("spans"))
-            .withColumn("at", words).withColumn("at", covered)
+            .withColumn("at", words)
             .select("doc_id", "n_words", F.size("at").cast("long").alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"),
                     F.arrays_zip(starts.alias("start"), F.transform(stops, lambda x: x + 1).alias("end")).cast("array<struct<start:bigint,end:bigint>>").alias("spans")))
 
@@ -144,7 +146,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
     place = docs.columns.index("text")
-    for windows in _blocks(benchmark, size, block_bytes):
+    for block, windows in enumerate(_blocks(benchmark, size, block_bytes)):
+        docs = materialize(docs) if block else docs  # so that a task holds one block at a time
         docs = docs.mapInArrow(_removal(windows, place, remove), docs.schema)
     return docs
 

@@ -59,6 +59,8 @@ def test_removal_of_documents_and_spans(spark):
     cut = {r.doc_id: r for r in D.decontaminate(docs, bench, "spans").collect()}
     assert cut[1].text == "Before, ! after é." and cut[1].item_id == "a"
     assert [cut[k].text for k in (2, 3, 4)] == [r[1] for r in rows[1:]]
+    several = bench.unionByName(spark.createDataFrame([("r", "clean text")], "item_id string, text string"))
+    assert sorted(r.doc_id for r in D.decontaminate(docs, several, block_bytes=30).collect()) == [3, 4]
     assert D.decontaminate(docs, bench.limit(0)).count() == 4 and D.decontaminate(docs.limit(0), bench).count() == 0
     assert [r.n_hit for r in D.contamination(docs, bench.limit(0)).collect()] == [0] * 4
 
