@@ -31,7 +31,8 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    return secret_scan.without_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return secret_scan.without_secrets(docs).withColumn("n_chars", length)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

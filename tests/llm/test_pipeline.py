@@ -28,3 +28,10 @@ def test_odd_and_empty_tables(spark, odd):
         for name, stage in C.STAGES:
             found = stage(spark, docs.limit(0) if empty else docs, odd)
             assert (found.count() == 0) == empty, name
+
+
+def test_lengths_follow_masked_texts(spark):
+    # made-up rows, the password too
+    docs = spark.createDataFrame([(1, "password=abcdefgh1 ends", 23), (2, "clean", 5), (3, None, 40)], "doc_id long, text string, n_chars long")
+    rows = {r.doc_id: (r.text, r.n_chars) for r in C.no_secrets(spark, docs, "").collect()}
+    assert rows == {1: ("[SECRET] ends", 13), 2: ("clean", 5), 3: (None, 40)}
