@@ -27,8 +27,15 @@ KINDS = ("assign", "access", "hex", "der", "openssh", "jwt")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-# Base64 of a DER sequence begins with M, of an OpenSSH key with its magic; both may be wrapped in lines.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{22,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Base64 of a DER sequence begins with M, of an OpenSSH key with its magic. An escaped line break may stand right before either.
+_HEAD = re.compile(r"(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{22}")
+_BASE64 = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))(?:(?<=M)[A-P]|(?<=b)3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{22}")
+# Hex of a DER sequence begins with 30; its digits are in one case or both.
+_HEX_HEAD = re.compile(r"30[0-9A-Fa-f]{30}")
+_HEX_DER = re.compile(r"30(?:(?<![0-9a-f]..)[0-9a-f]{30}|(?<![0-9A-F]..)[0-9A-F]{30}|(?<![0-9A-Fa-f]..)[0-9A-Fa-f]{30})")
+_LETTERS, _DIGITS = re.compile(r"[A-Za-z0-9+/]+"), re.compile(r"[0-9A-Fa-f]+")
+# What parts the lines of a wrapped key: white space, escaped line breaks, and the quotes and joints of strings in code.
+_GAP = re.compile(r"""(?:[\s"',]|\\+[nrt]?|\+(?=\s))+""")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _OPENSSH = b"openssh-key-v1\0"
 
@@ -54,13 +61,18 @@ def der_elements(data: bytes, at: int = 0, end: int | None = None) -> list[tuple
     return found
 
 
+def der_size(data: bytes) -> int:
+    """Bytes of the element that the data begin with, by its own account; the data may end earlier."""
+    long = data[1] & 127 if len(data) > 1 and data[1] > 127 else 0
+    return 2 + long + (int.from_bytes(data[2:2 + long], "big") if long else data[1] if len(data) > 1 else 0)
+
+
 def der_key_size(data: bytes) -> int:
     """Bytes of the private key that the data begin with, or 0: PKCS#1, PKCS#8, its encrypted form, or SEC 1.
 
     The outer sequence must lie within the data, and its elements must fill it exactly.
     """
-    long = data[1] & 127 if len(data) > 1 and data[1] > 127 else 0
-    size = 2 + long + (int.from_bytes(data[2:2 + long], "big") if long else data[1] if len(data) > 1 else 0)
+    size = der_size(data)
     outer = der_elements(data, 0, size) if size <= len(data) else None
     parts = der_elements(data, *outer[0][1:]) if outer and outer[0][0] == 0x30 else None
     if not parts:
@@ -103,18 +115,63 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(payload, dict)
 
 
-def _confirmed(text: str, hexes: list[Span]) -> Iterator[Span]:
-    for m in _BASE64.finditer(text):
-        letters = "".join(m[0].split()).rstrip("=")
-        letters = letters[:-1] if len(letters) % 4 == 1 else letters
-        data = base64.b64decode(letters + "=" * (-len(letters) % 4))
-        for kind, size in (("der", der_key_size(data)), ("openssh", openssh_key_size(data))):
-            if size:  # wrapped lines may run on into other text
-                places = [i for i, c in enumerate(m[0]) if not c.isspace()]
-                yield kind, m.start(), m.start() + places[min(len(places), -(-size // 3) * 4) - 1] + 1
-    for _, start, end in hexes:
-        if text.startswith("30", start) and (size := der_key_size(bytes.fromhex(text[start:end - (end - start) % 2]))):
-            yield "der", start, start + 2 * size
+def _unwrapped(text: str, at: int, count: int, line: re.Pattern) -> tuple[str, int]:
+    """The next ``count`` characters of an encoding without what parts its lines, or all there are, and where they end."""
+    parts, end = [], at
+    while count and (m := line.match(text, at, at + count)):
+        parts.append(m[0])
+        count, end = count - len(m[0]), m.end()
+        at = gap.end() if (gap := _GAP.match(text, end)) else end
+    return "".join(parts), end
+
+
+def _decoded(letters: str) -> bytes:
+    letters = letters[:-1] if len(letters) % 4 == 1 else letters
+    return base64.b64decode(letters + "=" * (-len(letters) % 4))
+
+
+def _base64_key(text: str, start: int) -> Span | None:
+    """The private key whose base64 begins at ``start``, with its padding."""
+    if text[start] == "M":
+        kind, size_of = "der", der_key_size
+        counts = [-(-4 * der_size(_decoded(text[start:start + 24])) // 3)]
+    else:  # only the fields tell how long it is
+        kind, size_of = "openssh", openssh_key_size
+        counts = [1 << 12, 1 << 16, len(text)]
+    for count in counts:
+        if count <= len(text) - start or kind == "openssh":
+            if size := size_of(_decoded(_unwrapped(text, start, count, _LETTERS)[0])):
+                letters = -(-4 * size // 3)
+                end = _unwrapped(text, start, letters, _LETTERS)[1]
+                padding = -letters % 4
+                return kind, start, end + len(text[end:end + padding]) - len(text[end:end + padding].lstrip("="))
+    return None
+
+
+def _hex_key(text: str, start: int) -> Span | None:
+    """The private key whose hex digits begin at ``start``."""
+    count = 2 * der_size(bytes.fromhex(text[start:start + 32]))
+    if count <= len(text) - start:
+        digits, end = _unwrapped(text, start, count, _DIGITS)
+        if len(digits) == count and der_key_size(bytes.fromhex(digits)):
+            return "der", start, end
+    return None
+
+
+def _keys(text: str, first: re.Pattern, head: re.Pattern, key: Callable[[str, int], Span | None]) -> Iterator[Span]:
+    """Keys one after another: the search goes on right behind each, where the next may begin at once."""
+    m = first.search(text)
+    while m:
+        if found := key(text, m.start()):
+            yield found
+            m = head.match(text, found[2]) or first.search(text, found[2])
+        else:
+            m = first.search(text, m.end())
+
+
+def _confirmed(text: str) -> Iterator[Span]:
+    yield from _keys(text, _BASE64, _HEAD, _base64_key)
+    yield from _keys(text, _HEX_DER, _HEX_HEAD, _hex_key)
     for m in _JWT.finditer(text):
         if is_signed_token(m[0]):
             yield "jwt", m.start(), m.end()
@@ -124,8 +181,8 @@ def scan(text: str) -> list[Span]:
     """All secrets of a text as (kind, start, end) in characters, by start and then kind."""
     found = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
-    hexes = [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
-    return sorted([*found, *hexes, *_confirmed(text, hexes)], key=lambda s: (s[1], KINDS.index(s[0])))
+    found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
+    return sorted([*found, *_confirmed(text)], key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def secrets(docs: DataFrame) -> DataFrame:

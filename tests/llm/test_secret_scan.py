@@ -57,6 +57,31 @@ def test_encoded_keys_are_confirmed_by_structure():
     assert S.scan("M" + "A" * 5000) == [] and S.scan("MIIB" + "x1" * 90) == []
 
 
+def test_keys_are_found_however_they_are_wrapped():
+    keys = (("der", RSA), ("der", PKCS8), ("der", EC), ("openssh", SSH))
+    for kind, data in keys:
+        lines = wrapped(data).split("\n")
+        for gap in ("\\n", "\\r\\n", "\\\\n", "\r\n", "\n    ", "\n\t", '\\n"\n    "', '\\n" +\n  "', " "):
+            text = f"-----BEGIN KEY-----{gap}{gap.join(lines)}{gap}-----END KEY-----"
+            start = text.index(lines[0])
+            assert [s for s in S.scan(text) if s[0] == kind] == [(kind, start, text.rindex(lines[-1]) + len(lines[-1]))], (kind, gap)
+    bare = [base64.b64encode(data).decode().rstrip("=") for _, data in keys * 2]
+    for gap in ("\n", ""):
+        text, at, want = gap.join(bare), 0, []
+        for (kind, _), body in zip(keys * 2, bare):
+            want.append((kind, at, at + len(body)))
+            at += len(body) + len(gap)
+        assert [s for s in S.scan(text) if s[0] in ("der", "openssh")] == want
+
+
+def test_hex_keys_of_either_case():
+    for _, data in (("der", RSA), ("der", EC)):
+        for digits in (data.hex(), data.hex().upper()):
+            found = S.scan(f"DATA {digits} {digits}.")
+            assert [s for s in found if s[0] == "der"] == [("der", 5, 5 + len(digits)), ("der", 6 + len(digits), 6 + 2 * len(digits))]
+    assert "hex" not in {k for k, _, _ in S.scan("F" * 64)}
+
+
 def test_signed_tokens_need_a_header():
     assert S.scan(f"see {JWT} now") == [("jwt", 4, 4 + len(JWT))]
     assert S.scan("eyes.wide.open eyJhbGciOi.eyJ.x " + url64({"typ": "x"}) + ".e30.a") == []
