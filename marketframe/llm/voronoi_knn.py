@@ -6,7 +6,8 @@ reach it are sent to the group (after Lu et al., "Efficient Processing of k Near
 Neighbor Joins using MapReduce", 2012, with inner products in place of distances). For a
 query q of a group with pivot p, at most R away, and any row x, the product q.x lies within
 R|x| of p.x. So the k-th largest p.x - R|x| is a score that every query of the group
-reaches, and a row with p.x + R|x| below it cannot matter.
+reaches, and a row with p.x + R|x| below it cannot matter. Each id counts once for this
+bound, as a query's own id is no candidate however many rows have it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from marketframe.session import materialize
 
@@ -50,6 +52,19 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(float) @ b.astype(float).T).astype(np.int64) if most < 2 ** 53 else a @ b.T
 
 
+def best_by_id(ids: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` largest scores of each column that belong to different ids, and these ids.
+
+    ``ids`` has the shape of ``scores``. Columns with fewer ids end in minus infinity.
+    """
+    code = np.unique(ids, return_inverse=True)[1].reshape(ids.shape)
+    order = np.lexsort((-scores, code), axis=0)
+    code, ids, scores = (np.take_along_axis(x, order, 0) for x in (code, ids, scores))
+    scores[1:][code[1:] == code[:-1]] = -np.inf
+    order = np.argsort(-scores, axis=0, kind="stable")[:n]
+    return np.take_along_axis(ids, order, 0), np.take_along_axis(scores, order, 0)
+
+
 def top_products(queries: DataFrame, rows: DataFrame, k: int = 10, per_task: tuple[int, int] = (QUERIES, ROWS)) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` rows of the largest inner product, ties to the smaller id.
 
@@ -88,14 +103,24 @@ def top_products(queries: DataFrame, rows: DataFrame, k: int = 10, per_task: tup
         return middle - spread - slack, middle + spread + slack
 
     def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((0, len(used)), -np.inf)
+        ids, best = None, np.full((0, len(used)), -np.inf)
         for batch in batches:
-            best = np.concatenate([best, bounds(_matrix(batch.column(0), width).astype(float))[0]])
-            best = -np.sort(-best, axis=0)[:k + 1]  # one more, as a query is not its own candidate
-        yield pa.record_batch([pa.array(np.tile(np.arange(len(used), dtype=np.int32), len(best))), pa.array(best.ravel())], names=["g", "least"])
-
+            mine = batch.column(0).to_numpy(zero_copy_only=False)
+            least = bounds(_matrix(batch.column(1), width).astype(float))[0]
+            if len(best) > k:
+                higher = (least > best[-1]).any(1)
+                mine, least = mine[higher], least[higher]
+            mine = np.broadcast_to(mine[:, None], least.shape)
+            ids = mine if ids is None else np.concatenate([ids, mine])
+            ids, best = best_by_id(ids, np.concatenate([best, least]), k + 1)  # one more, as a query is not its own candidate
+        if ids is not None:
+            group = np.tile(np.arange(len(used), dtype=np.int32), len(best))
+            yield pa.record_batch([pa.array(group), pa.array(ids.ravel(), id_type), pa.array(best.ravel())], names=["g", "vec_id", "least"])
+
+    id_type = to_arrow_type(rows.schema["vec_id"].dataType)
     place = F.row_number().over(Window.partitionBy("g").orderBy(F.desc("least")))
-    summary = rows.select("v").mapInArrow(sure, "g int, least double").withColumn("place", place).where(F.col("place") <= k + 1)
+    summary = (rows.select("vec_id", "v").mapInArrow(sure, f"g int, vec_id {kind}, least double").groupBy("g", "vec_id").agg(F.max("least").alias("least"))
+               .withColumn("place", place).where(F.col("place") <= k + 1))
     floors = np.full(len(used), -np.inf)
     for r in summary.where(F.col("place") == k + 1).collect():  # one row a group
         floors[r.g] = r.least

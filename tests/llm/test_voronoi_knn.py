@@ -42,6 +42,20 @@ def test_groups_far_apart_get_few_rows(spark):
     assert got == plain(dict(rows[:40]), rows, 3)
 
 
+def test_copies_of_a_query_leave_its_neighbours_in(spark):
+    rows = [(i, [1000 - i, 10]) for i in range(30)] + [(0, [1000, 10])] * 11 + [(50 + i, [-1000, i]) for i in range(30)]
+    frame = spark.createDataFrame([(*r, 1) for r in rows], SCHEMA)
+    for copies in (frame, frame.repartition(7)):
+        got = answers(V.top_products(copies.where("vec_id = 0"), copies, 5))
+        assert got == plain({0: [1000, 10]}, rows, 5)
+
+
+def test_best_scores_of_different_ids():
+    ids = np.array([[4, 4], [4, 4], [7, 7], [9, 9]])
+    best = V.best_by_id(ids, np.array([[5.0, 1], [6, 2], [3, 8], [1, 0]]), 3)
+    assert best[0].tolist() == [[4, 7], [7, 4], [9, 9]] and best[1].tolist() == [[6, 8], [3, 2], [1, 0]]
+
+
 def test_large_numbers_stay_exact():
     a = np.array([[2 ** 30 + 1, 3], [5, -(2 ** 30)]])
     assert V.products(a, a).tolist() == [[(2 ** 30 + 1) ** 2 + 9, 5 * (2 ** 30 + 1) - 3 * 2 ** 30]] + [[5 * (2 ** 30 + 1) - 3 * 2 ** 30, 25 + 2 ** 60]]
