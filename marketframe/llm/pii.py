@@ -5,7 +5,8 @@ without one are found by the company they keep. The plain finds are seeds; the w
 before a seed are a lexical pattern ("reach me at"). Spark scores patterns and instances
 against each other on their graph: a pattern is as reliable as the instances it brings, an
 instance as reliable as its patterns (Pantel and Pennacchiotti, "Espresso", 2006). What
-looks like an identifier behind a pattern of high confidence is reported with its kind.
+looks like an identifier behind a pattern of high confidence is reported with its kind, and
+reliable finds are seeds for further patterns, until there are no new ones.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# What may be an identifier: a run of letters, digits and joints with a digit in it.
-_TOKEN = re.compile(r"(?<![^\s(\[<\"':=,;])[A-Za-z_@#/+.:-]{0,40}[0-9][A-Za-z0-9_@#/+.:-]*")
+# What may be an identifier: a run of letters, digits and joints with a digit in it, or a handle such as @name or first.last.
+_TOKEN = re.compile(r"(?<![^\s(\[<\"':=,;])(?:[A-Za-z_@#/+.:-]{0,40}+[0-9][A-Za-z0-9_@#/+.:-]*|(?:@[A-Za-z]+|[A-Za-z]++[._#][A-Za-z]+)(?:[._#-][A-Za-z]+)*)")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Characters before a find in which its pattern is looked for, and words of a pattern.
 REACH, CONTEXT = 60, 3
@@ -100,20 +101,18 @@ def mentions(text: str) -> list[tuple[str | None, int, int, str, str]]:
     return out
 
 
-def pattern_scores(found: DataFrame, rounds: int = 3) -> DataFrame:
-    """``kind, pattern, confidence, seeds`` from rows ``kind, pattern, instance``; a null kind is no seed.
+def pattern_scores(edges: DataFrame, rounds: int = 3) -> DataFrame:
+    """``kind, pattern, confidence, seeds`` from edges ``pattern, instance, w, seed, trust``; a null ``seed`` is no seed.
 
-    Repeated rows are first counted into one edge of the graph. A seed starts with
-    reliability 1 for its kind, anything else with 0. Each round, a pattern's confidence is
-    the mean reliability of its instances, and the reliability of an instance that is no
-    seed the mean confidence of its patterns, both weighted by the logarithm of the edge's
-    count, so that one much-copied line doesn't decide. Every round is one pair of
-    aggregations over edges, never over texts.
+    A seed has the reliability ``trust`` for its kind, anything else begins with 0. Each
+    round, a pattern's confidence is the mean reliability of its instances, and the
+    reliability of an instance that is no seed the mean confidence of its patterns, both
+    weighted by ``w``. Every round is one pair of aggregations over edges, never over texts.
     """
-    edges = found.where("pattern != ''").groupBy("pattern", "instance").agg(F.log1p(F.count("*")).alias("w"), F.max("kind").alias("seed"))
     # only patterns with a seed of a kind can grow confident of it
     seeded = edges.where("seed is not null").groupBy("pattern", F.col("seed").alias("kind")).agg(F.count("*").alias("seeds"))
-    graph = materialize(edges.join(seeded, "pattern").withColumn("own", (F.col("seed") == F.col("kind")).cast("double")).withColumn("r", F.coalesce("own", F.lit(0.0))))
+    own = (F.col("seed") == F.col("kind")).cast("double") * F.col("trust")
+    graph = materialize(edges.join(seeded, "pattern").withColumn("own", own).withColumn("r", F.coalesce("own", F.lit(0.0))))
     mean = lambda c: F.sum(F.col(c) * F.col("w")) / F.sum("w")
     for left in range(rounds, 0, -1):
         patterns = graph.groupBy("kind", "pattern").agg(mean("r").alias("confidence"), F.max("seeds").alias("seeds"))
@@ -124,13 +123,39 @@ def pattern_scores(found: DataFrame, rounds: int = 3) -> DataFrame:
     return patterns
 
 
+def sure_patterns(found: DataFrame, confidence: float, seeds: int, rounds: int) -> DataFrame:
+    """``kind, pattern, confidence`` of sure patterns from rows ``kind, pattern, instance``; a null kind is no plain find.
+
+    Repeated rows are first counted into one edge of the graph, weighted by the logarithm of
+    their number, so that one much-copied line doesn't decide. Plain finds are the first
+    seeds. An instance behind a sure pattern becomes a seed too, wherever it stands, if the
+    mean confidence of its patterns is at least ``confidence``. That may make other patterns
+    sure, so scoring is repeated until it brings no new seed.
+    """
+    edges = materialize(found.where("pattern != ''").groupBy("pattern", "instance").agg(F.log1p(F.count("*")).alias("w"), F.max("kind").alias("seed"))
+                        .withColumn("trust", F.when(F.col("seed").isNotNull(), 1.0)))
+    sure, known = (F.col("confidence") >= confidence) & (F.col("seeds") >= seeds), None
+    while True:
+        scores = materialize(pattern_scores(edges, rounds))
+        now = scores.where(sure).drop("seeds")
+        known = now if known is None else materialize(known.unionByName(now).groupBy("kind", "pattern").agg(F.max("confidence").alias("confidence")))
+        if now.isEmpty():
+            return known
+        trust = F.sum(F.col("confidence") * F.col("w")) / F.sum("w")
+        new = materialize(edges.where("seed is null").drop("trust").join(scores, "pattern").groupBy("instance", "kind").agg(trust.alias("mean"), F.bool_or(sure).alias("held"))
+                          .where(F.col("held") & (F.col("mean") >= confidence)).groupBy("instance").agg(F.max(F.struct("mean", "kind")).alias("new")))
+        if new.isEmpty():
+            return known
+        edges = materialize(edges.join(new, "instance", "left").select("pattern", "instance", "w", F.coalesce("seed", "new.kind").alias("seed"), F.coalesce("trust", "new.mean").alias("trust")))
+
+
 def personal_data(docs: DataFrame, confidence: float = 0.7, seeds: int = 5, rounds: int = 3) -> DataFrame:
     """Per document: ``doc_id, finds``, an array of ``kind, start, end, by_context`` in characters, end exclusive.
 
     Every text is read whole, once. Plain finds always stay. Identifier-like tokens are
     added, marked ``by_context``, where the pattern before them has at least ``confidence``
-    for a kind and at least ``seeds`` different seeds; of several such kinds the most
-    confident counts.
+    for a kind and at least ``seeds`` different seeds, plain finds or reliable finds by
+    context; of several such kinds the most confident counts.
     Null and empty texts have no finds. Document ids should be unique: rows that share one
     are answered each, with the added finds of all.
     """
@@ -140,7 +165,7 @@ def personal_data(docs: DataFrame, confidence: float = 0.7, seeds: int = 5, roun
     as_rows = lambda text: [dict(zip(names, m)) for m in mentions(text or "")]
     read = materialize(map_rows(docs.select("doc_id", "text"), lambda _, key, text: (key, as_rows(text)), schema))
     every = read.select("doc_id", F.inline("mentions"))
-    sure = pattern_scores(every.select("kind", "pattern", "instance"), rounds).where((F.col("confidence") >= confidence) & (F.col("seeds") >= seeds))
+    sure = sure_patterns(every.select("kind", "pattern", "instance"), confidence, seeds, rounds)
     best = sure.groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
     order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
     keyed = lambda start, end, kind, context: F.struct(start.alias("start"), order[kind].alias("n"), end.alias("end"), kind.alias("kind"), F.lit(context).alias("by_context"))

@@ -49,6 +49,16 @@ def test_context_finds_unseen_identifiers(spark):
     assert P.personal_data(docs.limit(0)).count() == 0
 
 
+def test_finds_by_context_lead_to_further_patterns(spark):
+    texts = [f"please call me at +49 30 1234{i:04d} today" for i in range(40)]
+    texts += [f"please call me at 0301-5551{i} today" for i in range(8)] + [f"or ring us under 0301-5551{i} now" for i in range(8)]
+    texts += [f"or ring us under 0402-6662{i} now" for i in range(2)] * 2 + ["please call me at @some_name today", "please call me at some.name today", "we met some.name today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(f.kind, texts[r.doc_id][f.start:f.end]) for f in r.finds] for r in P.personal_data(docs).collect()}
+    for i, text in enumerate(texts[40:], 40):
+        assert got[i] == ([] if "we met" in text else [("phone", re.search(r"(?:at|under) (\S+)", text)[1])]), text
+
+
 def test_query_over_stored_documents(spark, sf001):
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = P.document_personal_data(spark, sf001).collect()
