@@ -63,6 +63,21 @@ def test_files_inherit_from_the_nearest_directory(spark):
     assert {r.licence for r in L.file_licences(files.where("path = 'a/x.py'")).collect()} == {None}
 
 
+def test_whole_notices_decide_over_single_lines(spark):
+    gnu = """# This {0} is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {1}General Public
+# License as published by the Free Software Foundation; either
+# version {2} of the License, or (at your option) any later version.
+import os
+x = os.getcwd()
+"""
+    bsd = "Copyright (c) 2020, Some Body\nAll rights reserved.\n\n" + L._BSD.partition("reserved. ")[2].replace(", ", ",\n")
+    texts = {"BSD-3-Clause": bsd + "\n" + L._BSD_3 + "\n\n" + L._BSD_END, "BSD-2-Clause": bsd + "\n\n" + L._BSD_END, "GPL-2.0": gnu.format("program", "", 2), "GPL-3.0": gnu.format("program", "", 3),
+             "LGPL-2.1": gnu.format("library", "Lesser ", 2.1), "AGPL-3.0": gnu.format("program", "Affero ", 3), "CC-BY-SA-4.0": "Text.\nLicensed under CC BY-SA 4.0."}
+    files = spark.createDataFrame([(f"{k}/x.py", t) for k, t in texts.items()], "path string, text string")
+    assert {r.path: r.licence for r in L.file_licences(files).collect()} == {f"{k}/x.py": k for k in texts}
+
+
 def test_query_over_stored_documents(spark, sf001):
     docs = {r.doc_id: r for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     df = L.document_licences(spark, sf001)
