@@ -2,8 +2,9 @@
 
 Each query takes ``(spark, tables_dir)``, streams the landed tables of that folder
 into a new run folder of the shared folder (or ``out_dir``; pass the same folder again
-to resume from its checkpoint) and returns the job's output table as read back. A run
-ends its feed unless ``close`` is false; pass that while more is going to land.
+to resume from its checkpoint) and returns the job's output table as read back. Results
+that later rows could still change are worked out aside, unless ``close`` is false, so each
+run returns everything, and the next one goes on where it stopped.
 """
 
 from __future__ import annotations

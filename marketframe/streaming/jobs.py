@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketframe.functions.columns import DAY_SECONDS, finite, utc_date
 from marketframe.operators.cleaning import BAR_VALUES, _row_hashes
@@ -20,7 +19,7 @@ from marketframe.operators.ledger import DEFAULT_BUY_STEP, DEFAULT_SELL_STEP, le
 from marketframe.session import by_partition, path_kind
 from marketframe.sources import payloads as P
 from marketframe.streaming import state as ST
-from marketframe.streaming.sources import closable_stream, drain, run_until_drained, table_stream
+from marketframe.streaming.sources import drain, map_state, run_until_drained, table_stream
 
 QUOTE_DELAY = "10 minutes"
 BAR_DELAY = "1 hour"
@@ -72,11 +71,8 @@ def bar_stream(quotes: DataFrame) -> DataFrame:
 
 def stream_quote_bars(spark: SparkSession, landing: str, out: str, max_files: int | None = None,
                       close: bool = True) -> DataFrame:
-    """Run the bar stream over what has landed; ``close`` ends the feed, so that its last windows are emitted too."""
-    ckpt, table = _paths(out)
-    drain(lambda: bar_stream(closable_stream(spark, landing, "quotes", out, max_files)).writeStream.format("parquet")
-          .option("path", table).option("checkpointLocation", ckpt).outputMode("append"), spark, "quotes", out, close, price=1.0, seq=-1)
-    return spark.read.parquet(table).select(*BAR_COLUMNS)
+    """Run the bar stream over what has landed; with ``close``, windows that are still open are returned too."""
+    return drain(bar_stream, spark, landing, "quotes", out, max_files, close, price=1.0, seq=-1).select(*BAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- payloads
@@ -130,13 +126,12 @@ def clean_bar_stream(candles: DataFrame) -> DataFrame:
     state machines drop it when they release its bar.
     """
     h1, _ = _row_hashes(BAR_VALUES)
-    return candles.withColumn("ts_us", F.unix_micros("ts")).withColumn("h", h1).withColumn("close", finite("close"))
+    return candles.filter("ts is not null").withColumn("ts_us", F.unix_micros("ts")).withColumn("h", h1).withColumn("close", finite("close"))
 
 
 def signal_stream(candles: DataFrame) -> DataFrame:
     bars = clean_bar_stream(candles).withWatermark("ts", BAR_DELAY).select("symbol", "ts", "ts_us", "close", "h")
-    out = bars.groupBy("symbol").applyInPandasWithState(
-        ST.signal_updates, ST.SIGNAL_OUTPUT, ST.SIGNAL_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    out = bars.groupBy("symbol").transformWithStateInPandas(ST.BarSignals(), ST.SIGNAL_OUTPUT, "Append", "EventTime")
     return out.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")
 
 
@@ -145,11 +140,9 @@ SIGNAL_COLUMNS = ["symbol", "ts", "ma", "rsi", "upper", "lower", "signal", "reas
 
 def stream_bar_signals(spark: SparkSession, landing: str, out: str, max_files: int | None = None,
                        close: bool = True) -> DataFrame:
-    """Run the signal stream over what has landed; ``close`` ends the feed, so that its last bars are released too."""
-    ckpt, table = _paths(out)
-    drain(lambda: signal_stream(closable_stream(spark, landing, "candles", out, max_files)).writeStream.format("parquet")
-          .option("path", table).option("checkpointLocation", ckpt).outputMode("append"), spark, "candles", out, close)
-    return spark.read.parquet(table).select(*SIGNAL_COLUMNS)
+    """Run the signal stream over what has landed; with ``close``, bars that still wait are returned too."""
+    with map_state(spark):
+        return drain(signal_stream, spark, landing, "candles", out, max_files, close).select(*SIGNAL_COLUMNS)
 
 
 # ---------------------------------------------------------------- exit alerts
@@ -182,21 +175,20 @@ def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, in
                                        & F.col("entry_price").isNotNull())
             .join(steps, "symbol", "left")
             .select(F.lit("lot").alias("kind"), "symbol", given.alias("ts"),
-                    F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), _null("h", "long"),
+                    F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), F.lit(0).cast("long").alias("h"),
                     F.col("lot_id").alias("id"), "side", "entry_price",
                     F.coalesce("sell_step", F.lit(DEFAULT_SELL_STEP)).alias("sell_step"),
                     F.coalesce("buy_step", F.lit(DEFAULT_BUY_STEP)).alias("buy_step"), _null("leverage", "double")))
-    pos = (positions.filter(F.col("is_open") & F.col("entry_price").isNotNull() & F.col("leverage").isNotNull())
+    pos = (positions.filter(F.col("is_open") & F.col("entry_ts").isNotNull() & F.col("entry_price").isNotNull() & F.col("leverage").isNotNull())
            .select(F.lit("position").alias("kind"), "symbol", given.alias("ts"),
-                   F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), _null("h", "long"),
+                   F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), F.lit(0).cast("long").alias("h"),
                    F.col("position_id").cast("string").alias("id"), "side", "entry_price",
                    _null("sell_step", "double"), _null("buy_step", "double"), "leverage"))
     shard_of = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     bars = bars.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     entries = lots.unionByName(pos).withColumn("shard", shard_of)
     events = bars.unionByName(entries).withWatermark("ts", BAR_DELAY)
-    out = events.groupBy("symbol", "shard").applyInPandasWithState(
-        ST.alert_updates, ST.ALERT_OUTPUT, ST.ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    out = events.groupBy("symbol", "shard").transformWithStateInPandas(ST.ExitAlerts(), ST.ALERT_OUTPUT, "Append", "EventTime")
     return out.withColumn("exit_ts", F.timestamp_micros("exit_ts_us")).drop("exit_ts_us")
 
 
@@ -205,14 +197,14 @@ ALERT_COLUMNS = ["kind", "id", "symbol", "exit_ts", "exit_price", "reason"]
 
 def stream_alerts(spark: SparkSession, landing: str, instruments: DataFrame, out: str,
                   max_files: int | None = None, close: bool = True) -> DataFrame:
-    """Run the alert stream over what has landed.
+    """Run the alert stream over what has landed; with ``close``, exits at bars that still wait are returned too.
 
     Open lots and positions are known at the start: all their files are read with the first
     micro-batch, before event time has moved, so none can be late. ``max_files`` holds for
-    bars. ``close`` ends the bar feed, so that its last bars are released too.
+    bars.
     """
-    ckpt, table = _paths(out)
-    drain(lambda: alert_stream(closable_stream(spark, landing, "candles", out, max_files), table_stream(spark, landing, "lot_ledger"),
-                               table_stream(spark, landing, "positions"), instruments).writeStream.format("parquet")
-          .option("path", table).option("checkpointLocation", ckpt).outputMode("append"), spark, "candles", out, close)
-    return spark.read.parquet(table).select(*ALERT_COLUMNS)
+    def transform(candles: DataFrame) -> DataFrame:
+        return alert_stream(candles, table_stream(spark, landing, "lot_ledger"), table_stream(spark, landing, "positions"), instruments)
+
+    with map_state(spark):
+        return drain(transform, spark, landing, "candles", out, max_files, close).select(*ALERT_COLUMNS)

@@ -8,7 +8,9 @@ as a file stream with the table's declared schema; files are taken in arrival or
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,27 +44,61 @@ def run_until_drained(writer: DataStreamWriter) -> None:
             query.stop()
 
 
-#: Time of the row that ends a feed, later than any real one.
-END_OF_FEED = datetime(2200, 1, 1, tzinfo=timezone.utc)
+@contextmanager
+def map_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, the store that holds maps and timers."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
-def closable_stream(spark: SparkSession, folder: str, name: str, out: str, max_files: int | None = None) -> DataFrame:
-    """``table_stream`` together with the rows that ``drain`` adds under ``out`` to end the feed."""
-    path = os.path.join(out, "end", name)
-    if path_kind(spark, path) is None:
-        spark.createDataFrame([], SCHEMAS[name]).write.parquet(path)
-    return table_stream(spark, folder, name, max_files).unionByName(spark.readStream.schema(SCHEMAS[name]).parquet(path))
+#: Time of the row that ends a feed, later than any real one.
+END_OF_FEED = datetime(2200, 1, 1, tzinfo=timezone.utc)
 
 
-def drain(writer: Callable[[], DataStreamWriter], spark: SparkSession, name: str, out: str, close: bool, **values: object) -> None:
-    """Run a query over what has landed and, with ``close``, end its feed.
+def drain(transform: Callable[[DataFrame], DataFrame], spark: SparkSession, folder: str, name: str, out: str,
+          max_files: int | None = None, close: bool = True, **values: object) -> DataFrame:
+    """Run ``transform`` over what has landed of table ``name``; returns all of its results.
 
-    Event time only moves on with newer rows, so the last windows of a drained feed would
-    wait for ever. Closing sends one row of no symbol, dated after everything else, which
-    lets them finish. Rows that land afterwards are late, so a feed is closed once.
+    Results that no later row can change are kept in ``out/table``. Event time only moves
+    on with newer rows, so the last windows of a drained feed still wait. With ``close``
+    they are finished on a copy of the checkpoint, by one row of no symbol dated after
+    everything else (``values`` fill its other columns), and returned beside the kept
+    results. The feed itself stays open: a later run over more files goes on where this one
+    stopped, and gives the same result as if all had landed at once.
     """
-    run_until_drained(writer())
-    if close:
-        row = {f.name: None for f in SCHEMAS[name].fields} | {"symbol": "", "ts": END_OF_FEED} | values
-        spark.createDataFrame([tuple(row.values())], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(os.path.join(out, "end", name))
-        run_until_drained(writer())
+    checkpoint, table = os.path.join(out, "checkpoint"), os.path.join(out, "table")
+    schema = SCHEMAS[name]
+
+    def stream(marks: str) -> DataFrame:
+        return transform(table_stream(spark, folder, name, max_files).unionByName(spark.readStream.schema(schema).parquet(marks)))
+
+    unmarked = os.path.join(out, "open", name)
+    if path_kind(spark, unmarked) is None:
+        spark.createDataFrame([], schema).write.parquet(unmarked)
+    run_until_drained(stream(unmarked).writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).outputMode("append"))
+    kept = spark.read.parquet(table)
+    if not close:
+        return kept
+    last = os.path.join(out, "last", uuid.uuid4().hex)
+    marked, copied, rows = (os.path.join(last, x) for x in ("end", "checkpoint", "rows"))
+    row = {f.name: None for f in schema.fields} | {"symbol": "", "ts": END_OF_FEED} | values
+    spark.createDataFrame([tuple(row.values())], schema).coalesce(1).write.parquet(marked)
+    copy_folder(spark, checkpoint, copied)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(rows, f"batch={batch_id}"))
+
+    run_until_drained(stream(marked).writeStream.foreachBatch(save).option("checkpointLocation", copied).outputMode("append"))
+    return kept.unionByName(spark.read.parquet(rows).select(*kept.columns))
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder within any Hadoop-supported file system."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    a, b = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    jvm.org.apache.hadoop.fs.FileUtil.copy(a.getFileSystem(conf), a, b.getFileSystem(conf), b, False, conf)

@@ -1,13 +1,12 @@
-"""Per-symbol state machines for ``applyInPandasWithState``: bar signals and exit alerts.
+"""Keyed state of the bar streams, for ``transformWithStateInPandas``: bar signals and exit alerts.
 
-Bars reach a state function in no particular order, so each function buffers them and
-releases them in time order once the event-time watermark has passed them. Released
-bars update a bounded history (the last 20 closes, the last 6 gains and losses) and,
-for signals, the band-reversal state; for alerts, the open lots and positions of the
-symbol and their running peaks. Everything a symbol needs across micro-batches and
-restarts lives in its state row, which Spark checkpoints.
+Bars reach a symbol in no particular order. Each waits as its own entry of a map until a
+timer tells that the event-time watermark has passed it; bars are then taken in time
+order. The newest 20 stay as entries, as averages and bands need them. Open lots and
+positions are entries of a second map. No stored value holds more than one bar or one
+open entry, however long the history or large the first micro-batch is.
 
-A (symbol, ts) that arrives in two differing versions before release is a conflict and
+A (symbol, ts) that arrives in two differing versions before it is taken is a conflict and
 is dropped, like in batch cleaning; exact repeats count once.
 """
 
@@ -17,10 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
-from marketframe.operators.sequential import ReversalState
+from marketframe.operators.sequential import ReversalState, reversal_signals
 
 MA_ROWS = 20
 RSI_ROWS = 6
@@ -29,207 +27,153 @@ MA_BAND = 0.01
 TRAIL_POINTS = 200.0
 STOP_POINTS = 200.0
 
-BAR_BUFFER_FIELDS = [("buf_ts", T.ArrayType(T.LongType())), ("buf_close", T.ArrayType(T.DoubleType())),
-                     ("buf_hash", T.ArrayType(T.LongType()))]
-HISTORY_FIELDS = [("hist_close", T.ArrayType(T.DoubleType())), ("hist_gain", T.ArrayType(T.DoubleType())),
-                  ("hist_loss", T.ArrayType(T.DoubleType())), ("n_bars", T.LongType()), ("last_ts", T.LongType())]
-
-
-def _struct(fields) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
-class BarHistory:
-    """Bounded history of released bars: closes for the MA and bands, gains and losses for RSI."""
-
-    def __init__(self, closes=(), gains=(), losses=(), n=0, last_ts=None):
-        self.closes, self.gains, self.losses = list(closes), list(gains), list(losses)
-        self.n, self.last_ts = n, last_ts
-
-    def push(self, ts: int, close: float) -> dict:
-        prev = self.closes[-1] if self.closes else None
-        d = 0.0 if prev is None else close - prev
-        self.closes = (self.closes + [close])[-MA_ROWS:]
-        self.gains = (self.gains + [max(d, 0.0)])[-RSI_ROWS:]
-        self.losses = (self.losses + [max(-d, 0.0)])[-RSI_ROWS:]
-        self.n += 1
-        self.last_ts = ts
-        out = {"ma": None, "upper": None, "lower": None, "rsi": None}
-        if self.n >= MA_ROWS:
-            c = np.array(self.closes)
-            ma, sd = float(c.mean()), float(c.std(ddof=1))
-            out.update(ma=ma, upper=ma + 2 * sd, lower=ma - 2 * sd)
-        if self.n >= RSI_ROWS:
-            g, lo = float(np.mean(self.gains)), float(np.mean(self.losses))
-            out["rsi"] = 100 - 100 / (1 + g / lo) if lo > 0 else (100.0 if g > 0 else None)
-        return out
-
-
-def band_rsi(p: float, v: dict) -> tuple[str, str | None]:
-    ma, rsi, up, lo = v["ma"], v["rsi"], v["upper"], v["lower"]
-    if None in (ma, rsi, up, lo):
-        return "HOLD", None
-    if p < lo and rsi < RSI_LO:
-        return "BUY", "band"
-    if p > up and rsi > RSI_HI:
-        return "SELL", "band"
-    if p > ma and rsi > RSI_HI:
-        return "SELL", "ma"
-    if p < ma and rsi < RSI_LO:
-        return "BUY", "ma"
-    return "HOLD", None
-
-
-def _buffer_add(buf: list[tuple[int, float, int]], rows: pd.DataFrame, last_ts) -> list:
-    for ts, close, h in zip(rows["ts_us"], rows["close"], rows["h"]):
-        if last_ts is None or ts > last_ts:
-            buf.append((int(ts), float(close), int(h)))
-    return buf
-
-
-def _release(buf: list, watermark_us: int) -> tuple[list, list]:
-    """Split the buffer into bars the watermark has passed (clean, in order) and the rest."""
-    ready = [b for b in buf if b[0] < watermark_us]
-    keep = [b for b in buf if b[0] >= watermark_us]
-    by_ts: dict[int, set] = {}
-    close_of: dict[int, float] = {}
-    for ts, close, h in ready:
-        by_ts.setdefault(ts, set()).add(h)
-        close_of[ts] = close
-    clean = [(ts, close_of[ts]) for ts in sorted(by_ts) if len(by_ts[ts]) == 1 and not np.isnan(close_of[ts])]
-    return clean, keep
-
-
-def _set_timeout(state: GroupState, keep: list) -> None:
-    if keep:
-        state.setTimeoutTimestamp(min(b[0] for b in keep) // 1000 + 1)
+
+class OrderedBars(StatefulProcessor):
+    """Hands the bars of each key to ``taken`` in time order, once the watermark has passed them.
+
+    No row may lack ``ts_us`` or ``h``: one null would turn a whole batch of keys to floats.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.bars = handle.getMapState("bars", "ts bigint, h bigint", "close double, taken boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        for batch in rows:
+            new = self.other_rows(batch)[["ts_us", "h", "close"]].drop_duplicates(["ts_us", "h"])
+            for ts, h, close in zip(new["ts_us"].tolist(), new["h"].tolist(), new["close"].tolist()):
+                self.bars.updateValue((ts, h), (close, False))
+            if len(new):
+                first = min(new["ts_us"].min(), first or new["ts_us"].min())
+        self._wait(first)
+        yield from ()
+
+    def other_rows(self, batch: pd.DataFrame) -> pd.DataFrame:
+        """Keeps what is no bar, and returns the bars."""
+        return batch
+
+    def _wait(self, ts: int | None) -> None:
+        if ts is not None:
+            self.handle.registerTimer(int(ts) // 1000 + 1)
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        stored = pd.DataFrame([(*k, *v) for k, v in self.bars.iterator()], columns=["ts", "h", "close", "taken"])
+        kept = stored[stored["taken"].astype(bool)].sort_values("ts")
+        waiting = stored[~stored["taken"].astype(bool)]
+        due = waiting[waiting["ts"] < passed]
+        later = waiting[waiting["ts"] >= passed]
+        self._wait(later["ts"].min() if len(later) else None)
+        clean = due[~due["ts"].duplicated(keep=False)].dropna(subset=["close"]).sort_values("ts")
+        if len(kept):
+            clean = clean[clean["ts"] > kept["ts"].iloc[-1]]
+        series = pd.concat([kept, clean]) if len(kept) else clean
+        newest = series.iloc[-MA_ROWS:]
+        for ts, h, close in zip(newest["ts"].tolist(), newest["h"].tolist(), newest["close"].tolist()):
+            self.bars.updateValue((ts, h), (close, True))
+        gone = pd.concat([kept, due]) if len(kept) else due
+        for k in set(zip(gone["ts"].tolist(), gone["h"].tolist())) - set(zip(newest["ts"].tolist(), newest["h"].tolist())):
+            self.bars.removeKey(k)
+        if len(clean):
+            yield self.taken(key, series["ts"].to_numpy(np.int64), series["close"].to_numpy(float), len(kept))
+
+    def taken(self, key: tuple, ts: np.ndarray, close: np.ndarray, known: int) -> pd.DataFrame:
+        """Results of the bars from ``known`` on; those before it were taken earlier."""
+        raise NotImplementedError
+
+    def close(self) -> None:
+        pass
+
+
+def _rolling(values: np.ndarray, rows: int, how) -> np.ndarray:
+    """``how`` over the last ``rows`` values at each position; NaN where there are fewer."""
+    out = np.full(len(values), np.nan)
+    if len(values) >= rows:
+        out[rows - 1:] = how(np.lib.stride_tricks.sliding_window_view(values, rows))
+    return out
 
 
 # ---------------------------------------------------------------- signals
 
-SIGNAL_STATE = _struct([*BAR_BUFFER_FIELDS, *HISTORY_FIELDS, ("rev_hi", T.DoubleType()), ("rev_lo", T.DoubleType()),
-                        ("rev_sig", T.StringType())])
-SIGNAL_OUTPUT = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("ts_us", T.LongType()), T.StructField("ma", T.DoubleType()),
-    T.StructField("rsi", T.DoubleType()), T.StructField("upper", T.DoubleType()), T.StructField("lower", T.DoubleType()),
-    T.StructField("signal", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("reversal", T.StringType())])
-
-
-def _nan(x):
-    return np.nan if x is None else x
-
-
-def _none(x):
-    return None if x is None or (isinstance(x, float) and np.isnan(x)) else x
-
-
-def signal_updates(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Buffer a symbol's bars, release them in order behind the watermark, emit their signals."""
-    (symbol,) = key
-    if state.exists:
-        s = state.get
-        buf = list(zip(s[0], s[1], s[2]))
-        hist = BarHistory(s[3], s[4], s[5], s[6], s[7])
-        rev = ReversalState()
-        rev.hi, rev.lo, rev.sig = _nan(s[8]), _nan(s[9]), s[10]
-    else:
-        buf, hist, rev = [], BarHistory(), ReversalState()
-    for pdf in pdfs:
-        buf = _buffer_add(buf, pdf, hist.last_ts)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready, keep = _release(buf, watermark_us)
-    out = []
-    for ts, close in ready:
-        if hist.last_ts is not None and ts <= hist.last_ts:
-            continue
-        v = hist.push(ts, close)
-        sig, reason = band_rsi(close, v)
-        reversal = rev.step(close, np.nan if v["ma"] is None else v["ma"], 0.05, 10.0)
-        out.append((symbol, ts, v["ma"], v["rsi"], v["upper"], v["lower"], sig, reason, reversal))
-    state.update((
-        [b[0] for b in keep], [b[1] for b in keep], [b[2] for b in keep],
-        hist.closes, hist.gains, hist.losses, hist.n, hist.last_ts, _none(rev.hi), _none(rev.lo), rev.sig))
-    _set_timeout(state, keep)
-    yield pd.DataFrame(out, columns=[f.name for f in SIGNAL_OUTPUT.fields])
+SIGNAL_OUTPUT = ("symbol string, ts_us bigint, ma double, rsi double, upper double, lower double, "
+                 "signal string, reason string, reversal string")
+
+
+class BarSignals(OrderedBars):
+    """Moving average, RSI(6), bands, band-RSI signal and band-reversal signal of each bar."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.marks = handle.getValueState("reversal", "hi double, lo double, signal string")
+
+    def taken(self, key: tuple, ts: np.ndarray, close: np.ndarray, known: int) -> pd.DataFrame:
+        ma = _rolling(close, MA_ROWS, lambda w: w.mean(1))
+        sd = _rolling(close, MA_ROWS, lambda w: w.std(1, ddof=1))
+        change = np.diff(close, prepend=close[0])
+        gain, loss = (_rolling(np.maximum(x, 0.0), RSI_ROWS, lambda w: w.mean(1)) for x in (change, -change))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            rsi = np.where(loss > 0, 100 - 100 / (1 + gain / loss), np.where(gain > 0, 100.0, np.nan))
+        upper, lower = ma + 2 * sd, ma - 2 * sd
+        rules = [(close < lower) & (rsi < RSI_LO), (close > upper) & (rsi > RSI_HI), (close > ma) & (rsi > RSI_HI), (close < ma) & (rsi < RSI_LO)]
+        state = ReversalState()
+        if self.marks.exists():
+            hi, lo, state.sig = self.marks.get()
+            state.hi, state.lo = (np.nan if x is None else x for x in (hi, lo))
+        reversal, state = reversal_signals(close[known:], ma[known:], state=state)
+        self.marks.update((state.hi, state.lo, state.sig))
+        return pd.DataFrame({"symbol": key[0], "ts_us": ts, "ma": ma, "rsi": rsi, "upper": upper, "lower": lower,
+                             "signal": np.select(rules, ["BUY", "SELL", "SELL", "BUY"], "HOLD"),
+                             "reason": np.select(rules, ["band", "band", "ma", "ma"], None)}).iloc[known:].assign(reversal=reversal)
 
 
 # ---------------------------------------------------------------- exit alerts
 
-ENTRY_FIELDS = [("lot_id", T.ArrayType(T.StringType())), ("lot_side", T.ArrayType(T.StringType())),
-                ("lot_ts", T.ArrayType(T.LongType())), ("lot_price", T.ArrayType(T.DoubleType())),
-                ("lot_sell_step", T.ArrayType(T.DoubleType())), ("lot_buy_step", T.ArrayType(T.DoubleType())),
-                ("pos_id", T.ArrayType(T.StringType())), ("pos_side", T.ArrayType(T.StringType())),
-                ("pos_ts", T.ArrayType(T.LongType())), ("pos_price", T.ArrayType(T.DoubleType())),
-                ("pos_leverage", T.ArrayType(T.DoubleType())), ("pos_peak", T.ArrayType(T.DoubleType()))]
-ALERT_STATE = _struct([*BAR_BUFFER_FIELDS, *HISTORY_FIELDS, *ENTRY_FIELDS])
-ALERT_OUTPUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()), T.StructField("symbol", T.StringType()),
-    T.StructField("exit_ts_us", T.LongType()), T.StructField("exit_price", T.DoubleType()),
-    T.StructField("reason", T.StringType())])
-
-
-def _take_profit(side: str, p: float, ma: float, entry: float, sell_step: float, buy_step: float) -> bool:
-    if side == "long":
-        return p >= entry * sell_step and p <= ma * (1 + MA_BAND)
-    return p <= entry * buy_step and p >= ma * (1 - MA_BAND)
-
-
-def alert_updates(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a shard of a symbol's open lots and positions; release bars in order, emit each exit once."""
-    symbol = key[0]
-    if state.exists:
-        s = state.get
-        buf = list(zip(s[0], s[1], s[2]))
-        hist = BarHistory(s[3], s[4], s[5], s[6], s[7])
-        lots = [list(x) for x in zip(*s[8:14])]
-        poss = [list(x) for x in zip(*s[14:20])]
-    else:
-        buf, hist, lots, poss = [], BarHistory(), [], []
-    for pdf in pdfs:
-        bars = pdf[pdf["kind"] == "bar"]
-        buf = _buffer_add(buf, bars, hist.last_ts)
-        for r in pdf[pdf["kind"] == "lot"].itertuples():
-            lots.append([r.id, r.side, int(r.ts_us), float(r.entry_price), float(r.sell_step), float(r.buy_step)])
-        for r in pdf[pdf["kind"] == "position"].itertuples():
-            poss.append([r.id, r.side, int(r.ts_us), float(r.entry_price), float(r.leverage), 0.0])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready, keep = _release(buf, watermark_us)
-    out = []
-    for ts, close in ready:
-        if hist.last_ts is not None and ts <= hist.last_ts:
-            continue
-        ma = hist.push(ts, close)["ma"]
-        if ma is not None:
-            still = []
-            for lot in lots:
-                if lot[2] <= ts and _take_profit(lot[1], close, ma, lot[3], lot[4], lot[5]):
-                    out.append(("lot", lot[0], symbol, ts, close, "take_profit"))
+ALERT_OUTPUT = "kind string, id string, symbol string, exit_ts_us bigint, exit_price double, reason string"
+
+
+class ExitAlerts(OrderedBars):
+    """The exit of each open lot and position, reported once; what has left is forgotten."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.open = handle.getMapState("open", "kind string, id string",
+                                       "side string, ts bigint, price double, sell_step double, buy_step double, leverage double, peak double")
+
+    def other_rows(self, batch: pd.DataFrame) -> pd.DataFrame:
+        entries = batch[batch["kind"] != "bar"]
+        for r in entries.itertuples():
+            self.open.updateValue((r.kind, r.id), (r.side, int(r.ts_us), *(float(x) for x in (r.entry_price, r.sell_step, r.buy_step, r.leverage)), 0.0))
+        return batch[batch["kind"] == "bar"]
+
+    def taken(self, key: tuple, ts: np.ndarray, close: np.ndarray, known: int) -> pd.DataFrame:
+        ma = _rolling(close, MA_ROWS, lambda w: w.mean(1))[known:]
+        ts, close = ts[known:], close[known:]
+        out, gone, raised = [], [], []
+        for (kind, name), (side, since, price, sell_step, buy_step, leverage, peak) in self.open.iterator():
+            if kind == "lot":
+                if side == "long":
+                    exits = (close >= price * sell_step) & (close <= ma * (1 + MA_BAND))
                 else:
-                    still.append(lot)
-            lots = still
-        still = []
-        for p in poss:
-            lid, side, ets, entry, lev, peak = p
-            if ts <= ets or lev == 0:
-                still.append(p)
-                continue
-            points = (close - entry) * lev * (-1 if side == "short" else 1)
-            peak = max(peak, points)
-            gap = STOP_POINTS / lev
-            fixed = close <= entry - gap if side == "long" else close >= entry + gap
-            if points > 0 and peak - points >= TRAIL_POINTS:
-                out.append(("position", lid, symbol, ts, close, "trailing"))
-            elif fixed:
-                out.append(("position", lid, symbol, ts, close, "stop"))
+                    exits = (close <= price * buy_step) & (close >= ma * (1 - MA_BAND))
+                exits &= ts >= since
+            elif leverage:
+                points = np.where(ts > since, (close - price) * leverage * (-1 if side == "short" else 1), -np.inf)
+                peaks = np.maximum.accumulate(np.maximum(points, peak))
+                trailing = (points > 0) & (peaks - points >= TRAIL_POINTS)
+                gap = STOP_POINTS / leverage
+                exits = (trailing | (close <= price - gap if side == "long" else close >= price + gap)) & (ts > since)
+                if not exits.any() and peaks[-1] > peak:
+                    raised.append(((kind, name), (side, since, price, sell_step, buy_step, leverage, float(peaks[-1]))))
             else:
-                still.append([lid, side, ets, entry, lev, peak])
-        poss = still
-    cols = list(zip(*lots)) if lots else [[]] * 6
-    pcols = list(zip(*poss)) if poss else [[]] * 6
-    state.update((
-        [b[0] for b in keep], [b[1] for b in keep], [b[2] for b in keep],
-        hist.closes, hist.gains, hist.losses, hist.n, hist.last_ts,
-        *[list(c) for c in cols], *[list(c) for c in pcols]))
-    _set_timeout(state, keep)
-    yield pd.DataFrame(out, columns=[f.name for f in ALERT_OUTPUT.fields])
+                continue
+            if exits.any():
+                at = int(np.argmax(exits))
+                reason = "take_profit" if kind == "lot" else "trailing" if trailing[at] else "stop"
+                out.append((kind, name, key[0], int(ts[at]), float(close[at]), reason))
+                gone.append((kind, name))
+        for entry in gone:
+            self.open.removeKey(entry)
+        for entry, value in raised:
+            self.open.updateValue(entry, value)
+        return pd.DataFrame(out, columns=["kind", "id", "symbol", "exit_ts_us", "exit_price", "reason"])

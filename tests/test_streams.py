@@ -54,17 +54,18 @@ def test_stream_ticks_exactly_once_across_restart(spark):
     assert (merged.price == merged.price_w).all()
 
 
-def test_stream_bars_equal_batch_bars(spark):
-    out = tempfile.mkdtemp(prefix="mf-out-")
-    got = ST.stream_bars(spark, tables(), out_dir=out).toPandas()
-    want = MK.resample_bars(spark, tables()).toPandas()
-    assert not got.duplicated(["symbol", "ts"]).any()
-    m = got.merge(want, on=["symbol", "ts"], suffixes=("", "_w"))
-    assert len(m) == len(got)
-    assert len(got) == len(want)
-    for c in ["open", "high", "low", "close"]:
-        assert (m[c] == m[f"{c}_w"]).all(), c
-    assert ((m.volume - m.volume_w).abs() <= 1e-6 * m.volume_w.abs()).all()
+def test_stream_bars_equal_batch_bars_after_each_run(spark):
+    landing, out = tempfile.mkdtemp(prefix="mf-land-"), tempfile.mkdtemp(prefix="mf-out-")
+    for upto in (2, 4):
+        land(tables(), landing, "quotes", 4, upto=upto, by="ts")
+        got = ST.stream_bars(spark, landing, out_dir=out).toPandas()
+        want = MK.resample_bars(spark, landing).toPandas()
+        assert not got.duplicated(["symbol", "ts"]).any()
+        m = got.merge(want, on=["symbol", "ts"], suffixes=("", "_w"))
+        assert len(m) == len(got) == len(want)
+        for c in ["open", "high", "low", "close"]:
+            assert (m[c] == m[f"{c}_w"]).all(), c
+        assert ((m.volume - m.volume_w).abs() <= 1e-6 * m.volume_w.abs()).all()
 
 
 def test_stream_payload_ingest_equals_batch_after_restart(spark):
@@ -82,27 +83,32 @@ def test_stream_payload_ingest_equals_batch_after_restart(spark):
     assert rejects == IN.payload_rejects(spark, tables("odd")).count()
 
 
-def test_stream_signals_equal_batch(spark):
-    landing, out = tempfile.mkdtemp(prefix="mf-land-"), tempfile.mkdtemp(prefix="mf-out-")
-    land(tables(), landing, "candles", 4, upto=2, by="ts")
-    ST.stream_signals(spark, landing, out_dir=out, max_files=1, close=False)
-    land(tables(), landing, "candles", 4, by="ts")
-    got = ST.stream_signals(spark, landing, out_dir=out, max_files=1).toPandas()
-    assert not got.duplicated(["symbol", "ts"]).any()
-    from marketframe.operators.indicators import with_band_rsi_signal
+def test_stream_signals_equal_batch_after_each_run(spark):
     from marketframe.operators.cleaning import clean_bars
+    from marketframe.operators.indicators import with_band_rsi_signal
     from marketframe.sources.tables import Tables
 
-    batch = with_band_rsi_signal(clean_bars(Tables(spark, tables()).candles), rsi=6).toPandas()
-    rev = SJ.signal_band_reversal(spark, tables()).toPandas().rename(columns={"signal": "reversal"})
-    want = batch.merge(rev, on=["symbol", "ts"])
-    m = got.merge(want, on=["symbol", "ts"], suffixes=("", "_w"))
-    assert len(m) == len(got) == len(want)
-    for c in ["ma", "rsi", "upper", "lower"]:
-        a, b = m[c].astype(float), m[f"{c}_w"].astype(float)
-        assert (((a - b).abs() <= 1e-6 * (1 + b.abs())) | (a.isna() & b.isna())).all(), c
-    for c in ["signal", "reversal"]:
-        assert (m[c] == m[f"{c}_w"]).all(), c
+    landing, out = tempfile.mkdtemp(prefix="mf-land-"), tempfile.mkdtemp(prefix="mf-out-")
+    for upto in (2, 4):
+        land(tables(), landing, "candles", 4, upto=upto, by="ts")
+        got = ST.stream_signals(spark, landing, out_dir=out).toPandas()
+        assert not got.duplicated(["symbol", "ts"]).any()
+        batch = with_band_rsi_signal(clean_bars(Tables(spark, landing).candles), rsi=6).toPandas()
+        rev = SJ.signal_band_reversal(spark, landing).toPandas().rename(columns={"signal": "reversal"})
+        want = batch.merge(rev, on=["symbol", "ts"])
+        m = got.merge(want, on=["symbol", "ts"], suffixes=("", "_w"))
+        assert len(m) == len(got) == len(want)
+        for c in ["ma", "rsi", "upper", "lower"]:
+            a, b = m[c].astype(float), m[f"{c}_w"].astype(float)
+            assert (((a - b).abs() <= 1e-6 * (1 + b.abs())) | (a.isna() & b.isna())).all(), c
+        for c in ["signal", "reversal"]:
+            assert (m[c] == m[f"{c}_w"]).all(), c
+    # one large first batch: every stored entry is one bar
+    alone = tempfile.mkdtemp(prefix="mf-out-")
+    ST.stream_signals(spark, tables(), out_dir=alone, close=False)
+    state = spark.read.format("statestore").option("stateVarName", "bars").load(os.path.join(alone, "checkpoint"))
+    assert state.select("user_map_value.*").columns == ["close", "taken"] and state.count() > 0
+    assert state.groupBy("key", "user_map_key").count().where("count > 1").count() == 0
 
 
 @pytest.mark.parametrize("parts", [1, 3])
@@ -111,8 +117,9 @@ def test_stream_exit_alerts_match_batch_exits(spark, parts):
     copy_small_tables(tables(), landing, ["instruments"])
     for name in ("lot_ledger", "positions"):
         land(tables(), landing, name, parts)
-    land(tables(), landing, "candles", parts, by="ts")
-    got = ST.stream_exit_alerts(spark, landing, out_dir=out, max_files=1).toPandas()
+    for upto in {1, parts}:
+        land(tables(), landing, "candles", parts, upto=upto, by="ts")
+        got = ST.stream_exit_alerts(spark, landing, out_dir=out).toPandas()
     assert not got.duplicated(["kind", "id"]).any()
     lots = TR.take_profit_exits(spark, tables()).toPandas().dropna(subset=["exit_ts"])
     pos = TR.stop_exits(spark, tables()).toPandas().dropna(subset=["exit_ts"])
