@@ -7,6 +7,7 @@ once, looks them up, compares the words of each hit, and marks every word of a t
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketframe.llm.texts import WordReader, slices, utf8, window_hashes
+from marketframe.llm.texts import WordReader, map_rows, slices, utf8, window_hashes
 from marketframe.session import materialize
 
 #: Bytes of benchmark texts whose windows are sent to the tasks at once; more go in further passes.
@@ -94,24 +95,29 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_b
     (a shorter item is one window), ``items`` names the items found, in text order of their
     ids, and ``spans`` gives the hit stretches as word positions, end exclusive. Texts
     without words and null texts have no hits; benchmark rows without an id or a text are
-    no items, and repeated ones count once. Document ids must be unique if the benchmark
-    exceeds ``block_bytes``, as results of several passes are then merged by id.
+    no items, and repeated ones count once. Each row is answered on its own, also where rows
+    share an id or have none. A benchmark beyond ``block_bytes`` is looked for in several
+    passes over a stored copy of the texts, whose results are merged by row.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>"
-    parts = [docs.select("doc_id", "text").mapInArrow(_report(w, docs.select("doc_id").schema), schema) for w in _blocks(benchmark, size, block_bytes)]
-    if len(parts) == 1:
-        return parts[0]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+    blocks = _blocks(benchmark, size, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return docs.select("doc_id", "text").mapInArrow(_report(first, docs.select("doc_id").schema), schema)
+    rows = materialize(docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc_id"), "text"))
+    keyed = schema.replace(f"doc_id {key}", f"doc_id {rows.schema['doc_id'].dataType.simpleString()}")
+    merged = None
+    for windows in itertools.chain([first, second], blocks):  # stored, so that one block at a time is held
+        part = materialize(rows.mapInArrow(_report(windows, rows.select("doc_id").schema), keyed))
+        merged = part if merged is None else merged.unionByName(part)
     words = F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.end - 1)))))
     # a run of covered words starts and stops where its neighbour in the sorted positions is not the next word
     starts = F.filter("at", lambda x, i: (i == 0) | (F.get("at", i - 1) != x - 1))
     stops = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) != x + 1))
     return (merged.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("items")).alias("items"), F.flatten(F.collect_list("spans")).alias("spans"))
             .withColumn("at", words)
-            .select("doc_id", "n_words", F.size("at").cast("long").alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"),
+            .select("doc_id.doc_id", "n_words", F.size("at").cast("long").alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"),
                     F.arrays_zip(starts.alias("start"), F.transform(stops, lambda x: x + 1).alias("end")).cast("array<struct<start:bigint,end:bigint>>").alias("spans")))
 
 
@@ -146,12 +152,32 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
     place = docs.columns.index("text")
-    for block, windows in enumerate(_blocks(benchmark, size, block_bytes)):
-        docs = materialize(docs) if block else docs  # so that a task holds one block at a time
+    blocks = _blocks(benchmark, size, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second and remove == "spans":  # passages of different blocks may overlap, so all are found before any is cut
+        rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct(*docs.columns).alias("all")))
+        found = contamination(rows.select(F.col("row").alias("doc_id"), "text"), benchmark, size, block_bytes).where("n_hit > 0")
+        cut = rows.join(found, rows.row == found.doc_id).select("all", "text", "spans")
+        cut = map_rows(cut, lambda reader, row, text, spans: (row, _without(reader, text.encode(), spans)), f"all {rows.schema['all'].dataType.simpleString()}, text string",
+                       lambda: WordReader(_KINDS, _FOLDED))
+        return rows.join(found, rows.row == found.doc_id, "left_anti").select("all.*").union(cut.select(*[F.col("text" if c == "text" else f"all.{c}") for c in docs.columns]))
+    docs = docs.mapInArrow(_removal(first, place, remove), docs.schema)
+    for windows in itertools.chain([second] if second else [], blocks):
+        docs = materialize(docs)  # so that a task holds one block at a time
         docs = docs.mapInArrow(_removal(windows, place, remove), docs.schema)
     return docs
 
 
+def _without(reader: WordReader, text: bytes, spans: list[dict[str, int]]) -> str:
+    """A text without the given stretches of words."""
+    starts, ends, _, _ = reader.words(np.array([0, len(text)]), np.frombuffer(text, np.uint8))
+    done, rest = 0, []
+    for span in spans:
+        rest.append(text[done:starts[span["start"]]])
+        done = int(ends[span["end"] - 1])
+    return b"".join([*rest, text[done:]]).decode()
+
+
 def _removal(windows: Windows, place: int, remove: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(_KINDS, _FOLDED)

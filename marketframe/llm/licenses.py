@@ -2,9 +2,10 @@
 
 Header blocks and licence files are compared as a whole with known notices and licence texts
 by the cosine of their sparse TF-IDF vectors, so small changes of wording don't matter and a
-word counts for more the fewer notices hold it. Single sentences count where no block does. A file that is mainly a notice, or is named like one, is its
-directory's licence file; files without a notice of their own inherit from the nearest
-ancestor directory that has one. All of it is DataFrame operations.
+word counts for more the fewer notices hold it. Single sentences count where no block does,
+and an SPDX identifier line before both. Files named as licence files give their directory a
+licence; files without a notice of their own inherit from the nearest ancestor directory that
+has one. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ def _gnu(licence: str, name: str) -> list[tuple[str, str]]:
     return [(licence, f"Licensed under the {name}, version {version}"), (licence, grant), (licence, grant + rest)]
 
 
+# Names of licences as notices write them, by SPDX identifier.
+_NAMES = [
+    ("AGPL-3.0", "GNU Affero General Public License v3"), ("Apache-2.0", "Apache License, Version 2.0"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("GPL-2.0", "GNU General Public License v2"), ("GPL-3.0", "GNU General Public License v3"), ("ISC", "ISC License"),
+    ("LGPL-2.1", "GNU Lesser General Public License v2.1"), ("LGPL-3.0", "GNU Lesser General Public License v3"), ("MIT", "MIT License"), ("MPL-2.0", "Mozilla Public License 2.0"),
+]
 # Customary wording of licence notices and whole licence texts, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -62,12 +69,16 @@ NOTICES = [
     *_gnu("LGPL-2.1", "GNU Lesser General Public License"),
     *_gnu("LGPL-3.0", "GNU Lesser General Public License"),
     *_gnu("AGPL-3.0", "GNU Affero General Public License"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    *[(k, wording.format(name)) for k, name in _NAMES for wording in ("{}", "These files are licensed under the {}.", "This project is licensed under the {} - see the LICENSE file for details.")],
     *[(f.stem, f.read_text("utf-8")) for f in sorted((Path(__file__).parent / "notices").glob("*.txt"))],
 ]
 #: Reserves rights but grants none, so it yields to any other notice of a file.
 GENERIC = "LicenseRef-Proprietary"
 #: Each notice has one of these words; a sentence without any is none.
 SIGNS = r"(?i)licen[cs]e|rights reserved|redistribution|permission (?:is|to)|public domain"
+#: An identifier line, up to the end of the expression.
+IDENTIFIER = r"SPDX-License-Identifier:[ \t]*((?:[A-Za-z0-9.+()-]+[ \t]*)*[A-Za-z0-9.+)])"
 #: Names of files that hold the licence of their directory.
 FILE_NAMES = r"(?i)^(un)?licen[cs]e|^copying|^notice"
 
@@ -109,53 +120,54 @@ def header_blocks(text: Column, share: float = 0.8) -> Column:
     return F.split(F.transform(F.array(F.array_intersect(words(text), F.lit(vocabulary))), runs)[0], "\0")
 
 
-def file_licences(files: DataFrame, least: float = 0.6, share: float = 0.5) -> DataFrame:
+def file_licences(files: DataFrame, least: float = 0.6) -> DataFrame:
     """``path, licence, cosine, evidence, source`` for every row of ``path, text``.
 
     ``evidence`` is ``file`` for a licence file, ``header`` for a notice in another file,
     ``inherited`` for one that was found in the directory ``source`` or null if there is
-    none. A notice counts from a cosine of ``least``; a file of which notices make up
-    ``share`` of the words is a licence file whatever its name. Whole blocks count before
-    single sentences, and a mere reservation of rights only without any other notice. Of
-    several such notices the best counts, of several licence files in a directory the one with the best notice, and
-    in both the first in the alphabet on a tie. A null path is the empty one; rows that
-    share a path are one file. Null and empty texts have no notice.
+    none. An SPDX identifier counts first, as it is written but for ``-only``. Other notices
+    count from a cosine of ``least``, whole blocks before single sentences; of several such
+    notices the best counts, of several licence files in a directory the one with the best
+    notice, and in both the first in the alphabet on a tie. A mere reservation of rights
+    counts only without any other notice, and outside licence files only where no directory
+    has a licence. A null path is the empty one; rows that share a path are one file. Null
+    and empty texts have no notice.
     """
     path = F.coalesce("path", F.lit("")).alias("path")
+    tag = F.regexp_replace(F.regexp_extract("text", IDENTIFIER, 1), "-only", "")
     sentences = F.split("text", r"\n|(?<=[.!?;])\s+")
     units = F.concat(*[F.transform(parts, lambda x, n=n: F.struct(F.lit(n).alias("level"), F.trim(x).alias("sentence"))) for n, parts in enumerate((header_blocks(F.col("text")), sentences))])
-    spoken = (files.where(F.col("text").rlike(SIGNS)).select(path, F.size(F.split("text", r"\s+")).alias("length"), F.inline(units))
-              .where(F.col("sentence").rlike(SIGNS)))
-    spoken = materialize(spoken)
+    signed = files.where(F.col("text").rlike(SIGNS))
+    spoken = materialize(signed.where(tag == "").select(path, F.inline(units)).where(F.col("sentence").rlike(SIGNS)))
     scores = notice_scores(spoken.select("sentence").distinct()).where(F.col("cosine") >= least)
     order = F.struct((F.col("licence") == GENERIC).alias("generic"), "level", (-F.col("cosine")).alias("far"), "licence")
-    held = (spoken.join(scores, "sentence").groupBy("path", "level").agg(F.min(order).alias("best"), (F.sum(F.size(F.split("sentence", r"\s+"))) / F.max("length")).alias("part"))
-            .groupBy("path").agg(F.min("best").alias("best"), F.max("part").alias("part")))
-    order = F.struct((-F.col("cosine")).alias("far"), "licence")
+    held = spoken.join(scores, "sentence").groupBy("path").agg(F.min(order).alias("best")).select("path", "best.licence", (-F.col("best.far")).alias("cosine"))
+    tagged = signed.where(tag != "").groupBy(path).agg(F.min(tag).alias("licence")).withColumn("cosine", F.lit(1.0))
     named = F.regexp_extract("path", r"[^/]*$", 0).rlike(FILE_NAMES)
-    own = materialize(held.select("path", "best.licence", (-F.col("best.far")).alias("cosine"), F.when(named | (F.col("part") >= share), "file").otherwise("header").alias("evidence")))
+    best = F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("best")
+    own = materialize(held.unionByName(tagged).groupBy("path").agg(best).select("path", "best.licence", (-F.col("best.far")).alias("cosine"), F.when(named, "file").otherwise("header").alias("evidence")))
+    order = F.struct((-F.col("cosine")).alias("far"), "licence")
 
     above = lambda p: F.regexp_replace(p, r"/?[^/]*$", "")
     of_folder = own.where("evidence = 'file'").groupBy(above(F.col("path")).alias("source")).agg(F.min(order).alias("best"))
     folders = files.select(above(path).alias("folder")).distinct()
     parts = F.split("folder", "/")
     ancestors = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("source")))
-    nearest = (folders.select("folder", F.inline(ancestors)).join(of_folder, "source").groupBy("folder")
-               .agg(F.max(F.struct("depth", "source", "best")).alias("near")).select("folder", "near.source", F.col("near.best").alias("passed")))
+    # stored, so that its size is known: a small table is broadcast, and no large folder meets in one task
+    nearest = materialize(folders.select("folder", F.inline(ancestors)).join(of_folder, "source").groupBy("folder")
+                          .agg(F.max(F.struct("depth", "source", "best")).alias("near")).select("folder", "near.source", F.col("near.best").alias("passed")))
     found = files.select(path).join(own, "path", "left").withColumn("folder", above(F.col("path"))).join(nearest, "folder", "left")
-    without = F.col("licence").isNull()
+    passed = F.col("passed").isNotNull() & (F.col("licence").isNull() | (F.col("licence") == GENERIC) & (F.col("evidence") == "header"))
     return found.select(
         "path",
-        F.coalesce("licence", "passed.licence").alias("licence"),
-        F.coalesce("cosine", -F.col("passed.far")).alias("cosine"),
-        F.coalesce("evidence", F.when(F.col("passed").isNotNull(), "inherited")).alias("evidence"),
-        F.when(without, F.col("source")).alias("source"),
+        F.when(passed, F.col("passed.licence")).otherwise(F.col("licence")).alias("licence"),
+        F.when(passed, -F.col("passed.far")).otherwise(F.col("cosine")).alias("cosine"),
+        F.when(passed, "inherited").otherwise(F.col("evidence")).alias("evidence"),
+        F.when(passed, F.col("source")).alias("source"),
     )
 
 
-def document_licences(spark: SparkSession, tables: str) -> DataFrame:
-    """The licence that covers each document. A document's source and language are its directories."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    path = F.concat_ws("/", F.coalesce("source", F.lit("-")), F.coalesce("lang", F.lit("-")), F.coalesce(F.col("doc_id").cast("string"), F.lit("-")))
-    found = file_licences(docs.select(path.alias("path"), "text"))
-    return found.select(F.regexp_extract("path", r"[^/]*$", 0).try_cast("long").alias("doc_id"), *found.columns)
+def source_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence that applies to each source file, from its own notice or from its directories."""
+    files = spark.read.parquet(f"{tables}/source_files.parquet")
+    return files.select("file_id", "path").join(file_licences(files.select("path", F.col("content").alias("text"))), "path").select("file_id", "path", "licence", "cosine", "evidence", "source")

@@ -30,7 +30,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # What may be an identifier: a run of letters, digits and joints with a digit in it, or a handle such as @name or first.last.
-_TOKEN = re.compile(r"(?<![^\s(\[<\"':=,;])(?:[A-Za-z_@#/+.:-]{0,40}+[0-9][A-Za-z0-9_@#/+.:-]*|(?:@[A-Za-z]+|[A-Za-z]++[._#][A-Za-z]+)(?:[._#-][A-Za-z]+)*)")
+_TOKEN = re.compile(r"(?<![^\s(\[<\"':=,;])(?:[A-Za-z_@#/+.:-]{0,1000}+[0-9][A-Za-z0-9_@#/+.:-]*|(?:@[A-Za-z]+|[A-Za-z]++[._#][A-Za-z]+)(?:[._#-][A-Za-z]+)*)")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Characters before a find in which its pattern is looked for, and words of a pattern.
 REACH, CONTEXT = 60, 3
@@ -156,25 +156,26 @@ def personal_data(docs: DataFrame, confidence: float = 0.7, seeds: int = 5, roun
     added, marked ``by_context``, where the pattern before them has at least ``confidence``
     for a kind and at least ``seeds`` different seeds, plain finds or reliable finds by
     context; of several such kinds the most confident counts.
-    Null and empty texts have no finds. Document ids should be unique: rows that share one
-    are answered each, with the added finds of all.
+    Null and empty texts have no finds. Each row is answered on its own, also where rows
+    share an id or have none.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, mentions array<struct<kind:string,start:bigint,end:bigint,pattern:string,instance:string>>"
     names = ("kind", "start", "end", "pattern", "instance")
     as_rows = lambda text: [dict(zip(names, m)) for m in mentions(text or "")]
-    read = materialize(map_rows(docs.select("doc_id", "text"), lambda _, key, text: (key, as_rows(text)), schema))
-    every = read.select("doc_id", F.inline("mentions"))
+    found = map_rows(docs.select("doc_id", "text"), lambda _, key, text: (key, as_rows(text)), schema)
+    read = materialize(found.withColumn("row", F.monotonically_increasing_id()))
+    every = read.select("row", F.inline("mentions"))
     sure = sure_patterns(every.select("kind", "pattern", "instance"), confidence, seeds, rounds)
     best = sure.groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
     order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
     keyed = lambda start, end, kind, context: F.struct(start.alias("start"), order[kind].alias("n"), end.alias("end"), kind.alias("kind"), F.lit(context).alias("by_context"))
-    added = (every.where("kind is null").drop("kind").join(best, "pattern").groupBy("doc_id")
+    added = (every.where("kind is null").drop("kind").join(best, "pattern").groupBy("row")
              .agg(F.collect_set(keyed(F.col("start"), F.col("end"), F.col("kind"), True)).alias("added")))
     plain = F.transform(F.filter("mentions", lambda m: m.kind.isNotNull()), lambda m: keyed(m.start, m.end, m.kind, False))
     spans = F.array_sort(F.concat(plain, F.coalesce("added", F.filter(plain, lambda _: F.lit(False)))))
     finds = F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "by_context")]))
-    return read.join(added, "doc_id", "left").select("doc_id", finds.alias("finds"))
+    return read.join(added, "row", "left").select("doc_id", finds.alias("finds"))
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:

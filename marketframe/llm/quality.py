@@ -42,9 +42,12 @@ class Features:
         _, _, hashes, first = self.reader.words(at, data)
         for n in (1, 2):
             grams = window_hashes(hashes, n) * np.uint64(0x9FB21C651E98DF25 + 2 * n)
-            if n == 2:  # any word that comes again at once, or behind a comma, is the same feature
+            if n == 2:  # any word that comes again at once, or behind one other, is the same feature
                 grams[hashes[:-1] == hashes[1:]] = 0
-                grams[:-1][hashes[:-2] == hashes[2:]] = 0
+                again = hashes[:-2] == hashes[2:]
+                ends = first[1:]
+                again[ends[(ends >= 2) & (ends - 2 < len(again))] - 2] = False  # the word behind is in the next text
+                grams[:-1][again] = 0
             last = np.maximum(first[:-1], first[1:] - (n - 1))  # a pair must not reach into the next text
             inside = np.zeros(len(grams) + 1, np.int64)
             np.add.at(inside, np.minimum(first[:-1], len(grams)), 1)

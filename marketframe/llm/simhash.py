@@ -135,25 +135,44 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, crowd: i
     linked like others. Rows without an id name no component, and repeated rows are
     answered each.
     """
+    prints = materialize(fingerprints(docs, shingle))
+    return prints.join(_classes(prints, radius, crowd), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
+    """``doc_id, fingerprint`` of every row."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    prints = materialize(map_rows(docs.select("doc_id", "text"), lambda _, key, text: (key, fingerprint(text, shingle)), f"doc_id {kind}, fingerprint bigint"))
+    return map_rows(docs.select("doc_id", "text"), lambda _, key, text: (key, fingerprint(text, shingle)), f"doc_id {kind}, fingerprint bigint")
+
+
+def _classes(prints: DataFrame, radius: int, crowd: int) -> DataFrame:
+    """``fingerprint, component, component_id`` of every fingerprint; a component is also named by one of its fingerprints."""
     groups = components(links(prints, radius, crowd))
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     named = (classes.join(groups, classes.fingerprint == groups.node, "left")
              .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = materialize(named.join(smallest, "component").select("fingerprint", "component_id"))
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return materialize(named.join(smallest, "component").select("fingerprint", "component", "component_id"))
 
 
-def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3, crowd: int = CROWD) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    All columns stay. Rows that repeat a document id count as one document, and one of them
-    stays; rows without an id belong to no group and all stay.
+    All columns stay. Rows that share an id are told apart by their fingerprints, so a text
+    of its own is never lost; rows without an id belong to no group and all stay.
     """
-    kept = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    prints = materialize(fingerprints(docs, shingle).where("doc_id is not null"))
+    first = F.min(F.struct("doc_id", "fingerprint")).alias("first")
+    kept = prints.join(_classes(prints, radius, crowd), "fingerprint").groupBy("component").agg(first).select("first.*")
+    shared = materialize(prints.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    one = docs.join(kept.join(shared, "doc_id", "left_anti"), "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+    if shared.isEmpty():
+        return one
+    # the few rows that share an id are read once more
+    key = F.struct("doc_id", F.struct(*docs.columns).alias("all")).alias("doc_id")
+    again = fingerprints(docs.join(shared, "doc_id", "left_semi").select(key, "text"), shingle)
+    again = again.select("doc_id.doc_id", "doc_id.all", "fingerprint").join(kept, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id", "fingerprint"])
+    return one.union(again.select("all.*"))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ that no token spans, so the encoder never holds the tokens of more than a few me
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 from collections.abc import Callable, Iterator
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketframe.llm.bpe import byte_letters, segments, vocabulary
+from marketframe.llm.bpe import Encoder, byte_letters, segments, vocabulary
 from marketframe.llm.texts import slices
 
 #: Characters of a text that are encoded at once, and bytes of texts that make a group.
 PART, GROUP = 250_000, 2_000_000
+#: The rank encoder runs out of stack on much longer white space than this.
+_SPACE = re.compile(r"(?<!\s)\s{200000}")
 
 
 def counter(path: str) -> Callable[[list[str]], list[int]]:
@@ -55,11 +58,18 @@ def counter(path: str) -> Callable[[list[str]], list[int]]:
     encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     cut = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
+    @functools.cache
+    def patient() -> Encoder:
+        return Encoder(path)
+
+    def size(segment: str) -> int:
+        return len(patient().encode(segment)) // 4 if _SPACE.search(segment) else len(encoding.encode_ordinary(segment))
+
     def count(texts: list[str]) -> list[int]:
         out = []
         for text in texts:
             parts = cut.split(text)
-            out.append(len(parts) - 1 + sum(len(encoding.encode_ordinary(s)) for p in parts for s in segments(p, PART)))
+            out.append(len(parts) - 1 + sum(size(s) for p in parts for s in segments(p, PART)))
         return out
 
     return count

@@ -31,8 +31,8 @@ from marketframe.session import job_dir
 
 #: Magic numbers of the frame that holds a dictionary and of the empty frame between records.
 DICTIONARY_FRAME, EMPTY_FRAME = b"\x5d\x2a\x4d\x18", "\x50\x2a\x4d\x18\0\0\0\0"
-#: Bytes of a dictionary, of the records it is built from, and of the shortest payload that is stored once only.
-DICTIONARY_BYTES, SAMPLE_BYTES, SHORTEST = 16_384, 1_000_000, 1_000
+#: Bytes of a dictionary, of all that it is built from, of one record's part in that, and of the shortest payload that is stored once only.
+DICTIONARY_BYTES, SAMPLE_BYTES, TAKEN_BYTES, SHORTEST = 16_384, 1_000_000, 8_192, 1_000
 
 _RECORDS = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, url string, payload binary"
 
@@ -56,13 +56,13 @@ def _frames(records: Iterator[bytes], level: int) -> Iterator[bytes]:
     first, held = [], 0
     for r in records:
         first.append(r)
-        held += len(r)
+        held += min(len(r), TAKEN_BYTES)
         if held >= SAMPLE_BYTES:
             break
     if not first:
         return
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:8_192] for r in first])
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:TAKEN_BYTES] for r in first])
     except zstandard.ZstdError:  # too few or too even records for one
         trained = None
     if trained:

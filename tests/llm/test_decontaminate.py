@@ -86,3 +86,16 @@ def test_query_over_stored_documents(spark, sf001):
         r = got[d.doc_id]
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
         assert (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) == (len(own), len(hit), len(found), digest, bool(hit))
+
+
+@pytest.mark.parametrize("block", [D.BLOCK_BYTES, 30])
+def test_rows_that_share_an_id_or_have_none(spark, block):
+    one, two = "one two three four five six", "five six seven eight nine"
+    bench = spark.createDataFrame([("a", one), ("b", two)], "item_id string, text string")
+    rows = [(1, f"x {one} y"), (1, "clean"), (None, two), (None, "clean"), (1, f"x {one} y"), (2, f"{one} seven eight nine end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in D.contamination(docs, bench, size=5, block_bytes=block).collect())
+    assert got == [(0, 1, 0), (0, 5, 5), (1, 1, 0), (1, 8, 6), (1, 8, 6), (2, 10, 9)]
+    cut = D.decontaminate(docs, bench, "spans", size=5, block_bytes=block)
+    assert cut.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in cut.collect()) == [(0, ""), (0, "clean"), (1, "clean"), (1, "x  y"), (1, "x  y"), (2, " end")]

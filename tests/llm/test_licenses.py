@@ -57,7 +57,7 @@ def test_files_inherit_from_the_nearest_directory(spark):
     assert got == {
         "LICENSE": ("MIT", "file", None), "a/b/COPYING.txt": ("GPL-3.0", "file", None), "a/b/e.py": ("Apache-2.0", "header", None),
         "a/x.py": ("MIT", "inherited", ""), "top.py": ("MIT", "inherited", ""), "": ("MIT", "inherited", ""), "a/b/c/d.py": ("GPL-3.0", "inherited", "a/b"),
-        "f/note.txt": ("Apache-2.0", "file", None), "f/z.txt": ("MIT", "file", None), "f/g.py": (min((-r.cosine, r.licence) for r in found if r.path in ("f/note.txt", "f/z.txt"))[1], "inherited", "f"),
+        "f/note.txt": ("Apache-2.0", "header", None), "f/z.txt": ("MIT", "header", None), "f/g.py": ("MIT", "inherited", ""),
     }
     assert L.file_licences(files.limit(0)).count() == 0
     assert {r.licence for r in L.file_licences(files.where("path = 'a/x.py'")).collect()} == {None}
@@ -78,12 +78,39 @@ x = os.getcwd()
     assert {r.path: r.licence for r in L.file_licences(files).collect()} == {f"{k}/x.py": k for k in texts}
 
 
-def test_query_over_stored_documents(spark, sf001):
-    docs = {r.doc_id: r for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
-    df = L.document_licences(spark, sf001)
-    rows = df.collect()
-    assert len(rows) == len(docs) and {r.doc_id for r in rows} == docs.keys()
-    for text, licence in (("Released under the MIT License.", "MIT"), ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("All rights reserved.", "LicenseRef-Proprietary")):
-        with_it = [r for r in rows if text in (docs[r.doc_id].text or "") and len(re.findall(L.SIGNS, docs[r.doc_id].text)) <= 2]
-        assert with_it and all(r.licence == licence and r.evidence != "inherited" for r in with_it)
+def test_customary_lines(spark):
+    texts = {"MIT": "# SPDX-License-Identifier: MIT\ncode", "Apache-2.0": "/* SPDX-License-Identifier: Apache-2.0 */", "GPL-3.0": "SPDX-License-Identifier: GPL-3.0-only\n", "ISC OR MIT": "-- SPDX-License-Identifier: ISC OR MIT\r\n",
+             "MPL-2.0": "// This project is licensed under the Mozilla Public License 2.0 - see the LICENSE file for details.\ncode",
+             "BSD-3-Clause": "// Copyright 2009 The Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\n",
+             "LicenseRef-Proprietary": "/* Copyright (c) 2010 Some Works. All rights reserved. */"}
+    files = spark.createDataFrame([(f"{k}/x.py", t) for k, t in texts.items()], "path string, text string")
+    assert {r.path: r.licence for r in L.file_licences(files).collect()} == {f"{k}/x.py": k for k in texts}
+    # a copyright line does not take a file out of its project's licence
+    both = files.union(spark.createDataFrame([("LicenseRef-Proprietary/LICENSE", "MIT LICENSE")], files.schema))
+    assert {(r.licence, r.source) for r in L.file_licences(both).collect() if r.path.startswith("LicenseRef") and r.evidence != "file"} == {("MIT", "LicenseRef-Proprietary")}
+
+
+def plain_licence(text):
+    """The licence a stored file names, by the few wordings that such files use."""
+    if tag := re.search("SPDX-License-Identifier: ([^*\r\n]*[^*\\s])", text or ""):
+        return tag[1].replace("-only", "")
+    for licence, name in L._NAMES:
+        if re.search(rf"(?im)(?:licensed under the |^){re.escape(name)}(?:\.?\r?$| - see)", text or ""):
+            return licence
+    return L.GENERIC if "All rights reserved" in (text or "") else None
+
+
+def test_query_over_stored_files(spark, sf001):
+    files = {r.path: r.content for r in spark.read.parquet(f"{sf001}/source_files.parquet").collect()}
+    passing = {p.rpartition("/")[0]: plain_licence(t) for p, t in files.items() if re.search(L.FILE_NAMES, p.rpartition("/")[2]) and plain_licence(t)}
+    df = L.source_licences(spark, sf001)
+    got = {r.path: r.licence for r in df.collect()}
+    assert got.keys() == files.keys()
+    for path, text in files.items():
+        own, folder = plain_licence(text), path.rpartition("/")[0]
+        if own is None or own == L.GENERIC and not re.search(L.FILE_NAMES, path.rpartition("/")[2]):
+            while folder and folder not in passing:
+                folder = folder.rpartition("/")[0]
+            own = passing.get(folder, own)
+        assert got[path] == own, (path, text)
     assert not re.search("Python|Arrow|Pandas", df._jdf.queryExecution().executedPlan().toString())

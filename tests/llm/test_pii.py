@@ -78,3 +78,11 @@ def test_counts_and_digest_leave_out_finds_by_context(spark, tmp_path):
     assert got[100].spans == "phone:18:28" and got[100].n_phone == 0
     assert got[100].base_sha256 == hashlib.sha256(b"").hexdigest()
     assert got[3].n_phone == 1 and got[3].base_sha256 == hashlib.sha256(got[3].spans.encode()).hexdigest()
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    rows = [(i, f"please call me at +49 30 1234{i:04d} today") for i in range(20)]
+    rows += [(100, "please call me at 0301-55512 today"), (100, "short"), (None, "please call me at 0301-55513 today"), (None, "please call me at " + "x" * 60 + "7 today")]
+    found = P.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted((r.doc_id or 0, [(f.start, f.end) for f in r.finds]) for r in found if r.doc_id is None or r.doc_id == 100)
+    assert got == [(0, [(18, 28)]), (0, [(18, 79)]), (100, []), (100, [(18, 28)])]

@@ -1,5 +1,7 @@
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,3 +62,21 @@ def test_query_over_stored_documents(spark, sf001):
     assert len(rows) == spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and r.predicted == (r.score >= 0.7) for r in rows)
     assert np.mean([r.predicted == labels[r.doc_id] for r in rows if r.held_out and r.doc_id in labels]) > 0.9
+
+
+def plain_features(text, bits=Q.BITS):
+    """Shares of single words and neighbouring pairs, counted one by one, by a name for each."""
+    words = re.findall(r"[A-Za-z0-9\u0080-\U0010ffff]+|[^\sA-Za-z0-9\u0080-\U0010ffff\x00-\x20]+", text)
+    pairs = ["again" if a == b or words[i + 2:i + 3] == [a] else f"{a} {b}" for i, (a, b) in enumerate(zip(words, words[1:]))]
+    return sorted(Q.SCALE * n / len(grams) for grams in (words, pairs) for n in Counter(grams).values())
+
+
+def test_neighbouring_texts_do_not_matter():
+    import pyarrow as pa
+
+    texts = ["we saw foo bar", "foo bar we", "", "bar", "bar bar baz", "one, two, three", "x y x", "y", "naïve té té !!"]
+    read = lambda some: [(at.tolist(), x.tolist()) for _, at, x in Q._examples(Q.Features(), pa.record_batch([pa.array([1] * len(some)), pa.array(some)], names=["l", "t"]))]
+    together = read(texts)
+    assert together == [read([t])[0] for t in texts]
+    for text, (_, x) in zip(texts, together):
+        assert sorted(x) == pytest.approx(plain_features(text)), text

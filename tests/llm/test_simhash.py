@@ -95,3 +95,12 @@ def test_query_over_stored_documents(spark, sf001):
     want = plain_groups(prints, lambda a, b: (a ^ b).bit_count() <= 3)
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.document_near_duplicates(spark, sf001).collect()}
     assert got == {k: (f"{prints[k]:016x}", want[k]) for k in docs}
+
+
+def test_texts_that_share_an_id_stay_apart(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(rng.choices([f"{k}{i}" for i in range(300)], k=300)) for k in "abc")
+    rows = [(5, a, 1), (5, b, 2), (5, a, 3), (6, b + " end", 4), (7, c, 5), (8, c, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(5, a), (5, b), (7, c)])

@@ -105,3 +105,10 @@ def test_queries_over_stored_documents(spark, sf001, reference):
         want = reference.encode(docs[r.doc_id], add_special_tokens=False).ids
         assert r.ids_sha256 == sha(np.array(want, "<u4").tobytes()) and r.decoded_sha256 == sha(docs[r.doc_id].encode())
         assert r.n_tokens == counts[r.doc_id].n_tokens == len(want) and counts[r.doc_id].over_limit == (len(want) > 1024)
+
+
+def test_very_long_white_space(reference, encoder):
+    path = bpe.vocabulary("byte_bpe_50k.json")
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 300_000, "a b " * 100_000]
+    assert token_counts.counter(path)(texts) == [len(encoder.encode(t)) // 4 for t in texts]
+    assert token_counts.counter(path)([" " * 250_000]) == [len(reference.encode(" " * 250_000, add_special_tokens=False).ids)]
