@@ -18,10 +18,12 @@ sell_percentage, direction``.
 from __future__ import annotations
 
 import io
+import itertools
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -50,44 +52,61 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Rows of the first worksheet of an .xlsx file as lists of cell strings."""
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Rows of the first worksheet of an .xlsx file as lists of cell strings, read one at a time."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared: list[str] = []
         if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{NS}t")) for si in root.iter(f"{NS}si")]
+            with z.open("xl/sharedStrings.xml") as f:
+                shared = ["".join(t.text or "" for t in si.iter(f"{NS}t")) for si in _elements(f, "si")]
         sheet = "xl/worksheets/sheet1.xml"
         if sheet not in names:
             sheet = sorted(n for n in names if n.startswith("xl/worksheets/sheet"))[0]
-        root = ElementTree.fromstring(z.read(sheet))
-    rows = []
-    for row in root.iter(f"{NS}row"):
-        vals: dict[int, str | None] = {}
-        for c in row.iter(f"{NS}c"):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{NS}t"))
-            else:
-                v = c.find(f"{NS}v")
-                text = None if v is None else v.text
-                if kind == "s" and text is not None:
-                    text = shared[int(text)]
-            vals[_col_index(c.get("r"))] = text
-        width = max(vals) + 1 if vals else 0
-        rows.append([vals.get(i) for i in range(width)])
-    return rows
+        with z.open(sheet) as f:
+            for row in _elements(f, "row"):
+                vals: dict[int, str | None] = {}
+                for c in row.iter(f"{NS}c"):
+                    kind = c.get("t")
+                    if kind == "inlineStr":
+                        text = "".join(t.text or "" for t in c.iter(f"{NS}t"))
+                    else:
+                        v = c.find(f"{NS}v")
+                        text = None if v is None else v.text
+                        if kind == "s" and text is not None:
+                            text = shared[int(text)]
+                    vals[_col_index(c.get("r"))] = text
+                yield [vals.get(i) for i in range(max(vals) + 1 if vals else 0)]
+
+
+def _elements(file: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    """Each element of a kind, once it is complete; what was read before it is dropped."""
+    parents: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(file, ("start", "end")):
+        if event == "start":
+            parents.append(element)
+            continue
+        parents.pop()
+        if element.tag == f"{NS}{tag}":
+            yield element
+            parents[-1].clear()
+
+
+#: Rows of a workbook that are passed on at once.
+CHUNK = 5_000
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         for path, content in zip(b["path"], b["content"]):
-            try:
-                rows = [(path, i, cells) for i, cells in enumerate(sheet_rows(bytes(content)), start=1)]
+            content = bytes(content)
+            try:  # the whole sheet must be readable before any of its rows counts
+                count = sum(1 for _ in sheet_rows(content))
             except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError):
-                rows = []
-            yield pd.DataFrame(rows or [(path, 0, None)], columns=["path", "row_no", "cells"])
+                count = 0
+            rows = ((path, i, cells) for i, cells in enumerate(sheet_rows(content), start=1)) if count else iter([(path, 0, None)])
+            while chunk := list(itertools.islice(rows, CHUNK)):
+                yield pd.DataFrame(chunk, columns=["path", "row_no", "cells"])
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:
@@ -99,11 +118,14 @@ def workbook_cells(files: DataFrame) -> DataFrame:
 
 
 def named_rows(cells: DataFrame) -> DataFrame:
-    """Data rows (row 2 on) with a ``row`` map from header name to cell, and the file's symbol."""
+    """Data rows (row 2 on) with a ``row`` map from header name to cell, and the file's symbol.
+
+    Columns without a header are left out; of several with the same one the first counts.
+    """
     header = cells.filter(F.col("row_no") == 1).select("path", F.col("cells").alias("_h"))
     data = cells.filter(F.col("row_no") > 1).join(header, "path")
-    n = F.least(F.size("_h"), F.size("cells"))
-    row = F.map_from_arrays(F.slice("_h", 1, n), F.slice("cells", 1, n))
+    named = F.transform("_h", lambda h, i: F.struct(h.alias("name"), F.get("cells", i).alias("cell"), (F.array_position("_h", h) == i + 1).alias("first")))
+    row = F.map_from_entries(F.transform(F.filter(named, lambda c: c.first & (c["name"] != "")), lambda c: F.struct(c["name"], c.cell)))
     symbol = F.regexp_extract("path", SYMBOL_PATTERN, 1)
     return data.select("path", F.when(symbol != "", F.concat(symbol, F.lit(QUOTE_COIN))).alias("symbol"), "row_no", row.alias("row"))
 

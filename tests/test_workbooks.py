@@ -46,3 +46,11 @@ def test_landed_workbooks_hold_known_bars(spark, scratch):
     ledger = spark.read.parquet(os.path.join(scratch, "s", "ledger"))
     assert ledger.count() and not ledger.filter("direction not in ('多', '空')").count()
     assert spark.read.parquet(os.path.join(scratch, "s", "rejects")).count()
+
+
+def test_odd_headers_and_long_sheets(spark, monkeypatch):
+    head = ["Date", "Price", None, "", "Price", "Volume", "Volume"]
+    rows = [[f"2025-03-03 {i // 60:02d}:{i % 60:02d}:00", float(i + 1), "note", "x", 99.0, 7.0, None] for i in range(300)]
+    series, _, rejects = import_workbooks(spark.createDataFrame([("l/1/AB_1.xlsx", dt.datetime(2025, 3, 4), xlsx([head, *rows]))], "path string, received_ts timestamp, content binary"))
+    got = series.orderBy("ts").collect()
+    assert [(r.close, r.volume) for r in got] == [(i + 1, 7.0) for i in range(300)] and rejects.count() == 0
