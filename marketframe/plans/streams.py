@@ -9,11 +9,18 @@ run returns everything, and the next one goes on where it stopped.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketframe.session import job_dir
+from marketframe.operators.regression import ROLLING_ROWS
+from marketframe.session import job_dir, materialize, path_kind
+from marketframe.sources import forecast_log as L
 from marketframe.sources.tables import Tables
 from marketframe.streaming import jobs as J
+from marketframe.streaming.forecasts import forecast_stream
+from marketframe.streaming.sources import drain, map_state
 
 
 def stream_ticks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -46,3 +53,23 @@ def stream_exit_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None
     instruments = Tables(spark, tables_dir).instruments
     return J.stream_alerts(spark, tables_dir, instruments, out_dir or job_dir(spark, "stream_exit_alerts"),
                            max_files, close)
+
+
+def stream_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                        close: bool = True, window: int = ROLLING_ROWS) -> DataFrame:
+    """Each new bar forecast as quotes arrive, with the signal and the price seen five minutes later.
+
+    Every outcome is appended once to ``log``, as a line of price, forecast, time and actual
+    price; a symbol has one outcome at a time, which tells lines apart after a restart.
+    """
+    out = out_dir or job_dir(spark, "stream_forecast_job")
+    with map_state(spark):
+        seen = materialize(drain(lambda quotes: forecast_stream(quotes, window), spark, tables_dir, "quotes", out, max_files, close, price=1.0, seq=-1))
+    log, new = os.path.join(out, "log"), seen
+    if path_kind(spark, log):
+        logged = L.parse_log(L.read_log_text(spark, log).withColumn("line_no", F.lit(0)))
+        new = seen.join(logged.select("symbol", "observed_ts"), ["symbol", "observed_ts"], "left_anti")
+    lines = new.select("*", F.lit("B").alias("layout"), F.unix_seconds("origin_ts").alias("line_no"),
+                       *[F.lit(None).cast(t).alias(c) for c, t in (("trend", "string"), ("range_pct", "double"), ("realised_pct", "double"))])
+    L.append_log(L.format_lines(lines), log)
+    return seen

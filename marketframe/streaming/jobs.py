@@ -52,21 +52,23 @@ def collect_ticks(spark: SparkSession, landing: str, out: str, max_files: int |
 
 # ---------------------------------------------------------------- bars from quotes
 
-def bar_stream(quotes: DataFrame) -> DataFrame:
+def bar_stream(quotes: DataFrame, delay: str = QUOTE_DELAY, first_quote: bool = False) -> DataFrame:
     """Tumbling 5-minute bars from quote snapshots, each emitted once its window closes.
 
     Two chained window aggregations: the newest snapshot (highest seq) of each 1-minute
-    candle, then OHLCV over the minutes of each 5-minute window.
+    candle, then OHLCV over the minutes of each 5-minute window. Quotes may be ``delay``
+    late. With ``first_quote``, ``first`` tells time, seq and price of the window's first quote.
     """
-    valid = quotes.filter(finite("price") > 0).withWatermark("ts", QUOTE_DELAY)
+    valid = quotes.filter(finite("price") > 0).withWatermark("ts", delay)
+    first = [F.min(F.struct("ts", "seq", "price")).alias("first")] if first_quote else []
     minutes = (valid.groupBy("symbol", F.window("ts", "1 minute").alias("m"))
-               .agg(F.max_by("price", "seq").alias("price"), F.max_by("volume", "seq").alias("volume"))
-               .select("symbol", F.col("m.start").alias("minute"), F.window_time("m").alias("t"), "price", "volume"))
+               .agg(F.max_by("price", "seq").alias("price"), F.max_by("volume", "seq").alias("volume"), *first)
+               .select("symbol", F.col("m.start").alias("minute"), F.window_time("m").alias("t"), "price", "volume", *["first"] * first_quote))
     bars = (minutes.groupBy("symbol", F.window("t", "5 minutes").alias("w"))
             .agg(F.min_by("price", "minute").alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", "minute").alias("close"),
-                 F.sum("volume").alias("volume")))
-    return bars.select("symbol", F.col("w.start").alias("ts"), "open", "high", "low", "close", "volume")
+                 F.sum("volume").alias("volume"), *[F.min("first").alias("first")] * first_quote))
+    return bars.select("symbol", F.col("w.start").alias("ts"), "open", "high", "low", "close", "volume", *["first"] * first_quote)
 
 
 def stream_quote_bars(spark: SparkSession, landing: str, out: str, max_files: int | None = None,

@@ -133,3 +133,30 @@ def test_stream_exit_alerts_match_batch_exits(spark, parts):
     assert (pd.to_datetime(m.exit_ts) == pd.to_datetime(m.exit_ts_w)).all()
     assert (m.exit_price == m.exit_price_w).all() and (m.reason == m.reason_w).all()
     assert len(got) == len(want)
+
+
+def test_stream_forecasts_equal_a_batch_and_are_logged_once(spark):
+    import numpy as np
+    from marketframe.operators.bars import resample_quotes
+    from marketframe.operators.indicators import with_ma
+    from marketframe.operators.regression import feature_rows, rolling_forecasts
+    from marketframe.sources.tables import Tables
+
+    landing, out = tempfile.mkdtemp(prefix="mf-land-"), tempfile.mkdtemp(prefix="mf-out-")
+    for upto in (2, 4):
+        land(tables(), landing, "quotes", 4, upto=upto, by="ts")
+        got = ST.stream_forecast_job(spark, landing, out_dir=out, window=60).toPandas()
+    rows = feature_rows(with_ma(resample_quotes(Tables(spark, landing).quotes)))
+    want = rolling_forecasts(rows, 60).select("symbol", "ts", "target", "forecast").toPandas()
+    want["origin_ts"] = want.ts + pd.Timedelta("5min")
+    q = pd.read_parquet(os.path.join(landing, "quotes.parquet"))
+    q = q[q.price > 0].sort_values(["ts", "seq"])
+    q["origin_ts"] = pd.to_datetime(q.ts).dt.tz_localize(None).dt.floor("5min") - pd.Timedelta("5min")
+    first = q.drop_duplicates(["symbol", "origin_ts"])[["symbol", "origin_ts", "price"]].rename(columns={"price": "actual_w"})
+    want = want.merge(first, on=["symbol", "origin_ts"])
+    m = got.merge(want, on=["symbol", "origin_ts"], suffixes=("", "_w"))
+    assert len(m) == len(got) == len(want) > 100
+    assert (m.price == m.target).all() and (m.actual == m.actual_w).all()
+    assert np.allclose(m.forecast, m.forecast_w, rtol=1e-6)
+    assert set(m.signal[m.forecast > m.price]) == {"BUY"}
+    assert spark.read.text(os.path.join(out, "log")).count() == len(got)
