@@ -228,35 +228,24 @@ def rolling_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return res
 
 
-def recursive_tails(spark: SparkSession, tables_dir: str, n: int = R.TAIL, skip_empty: bool = False) -> DataFrame:
-    """Newest ``n`` clean bars of the symbols that can be fitted on them.
-
-    A bar without volume cannot enter the fit. With ``skip_empty`` such bars are passed
-    over; otherwise one of them among its newest ``n`` leaves a symbol without a forecast.
-    """
-    bars = clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS)
-    if skip_empty:
-        bars = bars.filter(F.col("volume").isNotNull())
-    tail = tail_bars(bars, n).filter(F.col("n_rows") >= n)
-    if skip_empty:
-        return tail
-    tail = materialize(tail)
-    return tail.join(tail.filter(F.col("volume").isNull()).select("symbol").distinct(), "symbol", "left_anti")
+def recursive_tails(spark: SparkSession, tables_dir: str, n: int = R.TAIL) -> DataFrame:
+    """Newest ``n`` clean bars with a volume, of the symbols that have as many; others cannot enter the fit."""
+    bars = clean_bars(Tables(spark, tables_dir).candles, BUCKET_SECONDS).filter(F.col("volume").isNotNull())
+    return tail_bars(bars, n).filter(F.col("n_rows") >= n)
 
 
-def forecast_recursive(spark: SparkSession, tables_dir: str, skip_empty: bool = False) -> DataFrame:
-    """Twelve-step recursive forecast per symbol from its newest 998 bars, all of which need a volume
-    unless ``skip_empty`` passes over those without."""
-    return R.recursive_forecasts(recursive_tails(spark, tables_dir, skip_empty=skip_empty))
+def forecast_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve-step recursive forecast per symbol from its newest 998 bars that have a volume."""
+    return R.recursive_forecasts(recursive_tails(spark, tables_dir))
 
 
-def forecast_trend(spark: SparkSession, tables_dir: str, skip_empty: bool = False) -> DataFrame:
+def forecast_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recursive forecast path summarised as UP, DOWN or EQU with its percent range."""
-    return R.trend_of_path(forecast_recursive(spark, tables_dir, skip_empty))
+    return R.trend_of_path(forecast_recursive(spark, tables_dir))
 
 
 def recursive_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tails = materialize(recursive_tails(spark, tables_dir, skip_empty=True))
+    tails = materialize(recursive_tails(spark, tables_dir))
     trend = R.trend_of_path(R.recursive_forecasts(tails))
     newest = latest_bars(tails).select("symbol", F.col("close").alias("price"))
     return (trend.join(newest, "symbol")

@@ -20,6 +20,7 @@ from marketframe.sources import forecast_log as L
 from marketframe.sources.tables import Tables
 from marketframe.streaming import jobs as J
 from marketframe.streaming.forecasts import forecast_stream
+from marketframe.streaming.grid import stream_grid
 from marketframe.streaming.sources import drain, map_state
 
 
@@ -69,7 +70,14 @@ def stream_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     if path_kind(spark, log):
         logged = L.parse_log(L.read_log_text(spark, log).withColumn("line_no", F.lit(0)))
         new = seen.join(logged.select("symbol", "observed_ts"), ["symbol", "observed_ts"], "left_anti")
+    if new.isEmpty():
+        return seen
     lines = new.select("*", F.lit("B").alias("layout"), F.unix_seconds("origin_ts").alias("line_no"),
                        *[F.lit(None).cast(t).alias(c) for c, t in (("trend", "string"), ("range_pct", "double"), ("realised_pct", "double"))])
     L.append_log(L.format_lines(lines), log)
     return seen
+
+
+def stream_grid_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The MA-deviation grid run on each new bar: capped lots opened, those in profit closed, the ledger kept."""
+    return stream_grid(spark, tables_dir, Tables(spark, tables_dir).instruments, out_dir or job_dir(spark, "stream_grid_job"), max_files)
