@@ -99,8 +99,8 @@ def test_recursive_forecast_is_logged_once_its_outcome_is_known(spark, scratch):
     bar = lambda symbol, i, volume=5.0: (symbol, start + dt.timedelta(minutes=5 * i), *[100.0 + i % 7 + i / 50] * 4, volume and volume + i % 3)
     bars = [bar("A", i) for i in range(998)] + [bar("B", i, None if i == 500 else 5.0) for i in range(999)]
     now = write_tables(spark, os.path.join(scratch, "now"), candles=bars)
-    # B lacks one volume: no forecast by the strict rule, one from its other bars if those are passed over
-    assert {r.symbol for r in FC.forecast_recursive(spark, now).collect()} == {"A"}
+    # B lacks one volume and is forecast from its other bars
+    assert {r.symbol for r in FC.forecast_recursive(spark, now).collect()} == {"A", "B"}
     runs = [os.path.join(scratch, f"run{i}") for i in range(3)]
     first = {r.symbol: r for r in FC.recursive_forecast_job(spark, now, out_dir=runs[0]).collect()}
     assert {*first} == {"A", "B"}
