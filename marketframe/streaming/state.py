@@ -18,12 +18,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
+from marketframe.operators.ledger import MA_BAND
 from marketframe.operators.sequential import ReversalState, reversal_signals
 
 MA_ROWS = 20
 RSI_ROWS = 6
 RSI_HI, RSI_LO = 70, 30
-MA_BAND = 0.01
 TRAIL_POINTS = 200.0
 STOP_POINTS = 200.0
 
