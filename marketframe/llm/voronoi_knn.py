@@ -1,13 +1,14 @@
 """Exact top-k search by inner product, as a Voronoi join.
 
-Queries are grouped by their nearest pivot. Summaries of the data give each group a bound
-below which no row can be among the best k of any of its queries, and only rows that may
-reach it are sent to the group (after Lu et al., "Efficient Processing of k Nearest
-Neighbor Joins using MapReduce", 2012, with inner products in place of distances). For a
-query q of a group with pivot p, at most R away, and any row x, the product q.x lies within
-R|x| of p.x. So the k-th largest p.x - R|x| is a score that every query of the group
-reaches, and a row with p.x + R|x| below it cannot matter. Each id counts once for this
-bound, as a query's own id is no candidate however many rows have it.
+Queries and rows are both grouped by their nearest pivot. A summary of each group (how
+many vectors, how far from the pivot, and the rows with the largest products with it)
+bounds the products between groups, so a group of rows that cannot hold any of the best k
+of a group of queries is never compared with it, and of the others only the rows that may
+matter are sent (after Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
+MapReduce", 2012, with inner products in place of distances).
+
+For a query q at most R from its pivot p, and a row x at distance a from its pivot s, the
+product q.x lies within R|x| of p.x, and p.x within |p|a of p.s.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from marketframe.session import materialize
 
 #: Queries and rows that one task compares, and pivots at most.
 QUERIES, ROWS, PIVOTS = 2_048, 65_536, 256
+#: Share of a vector's size by which computed distances and products may be off.
+ROUNDING = 1e-7
 
 
 def quantized(vectors: DataFrame, vector: str = "embedding", scale: int = 1024) -> DataFrame:
@@ -65,6 +67,66 @@ def best_by_id(ids: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray,
     return np.take_along_axis(ids, order, 0), np.take_along_axis(scores, order, 0)
 
 
+def dealt(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """``vec_id, v`` with the nearest pivot (``cell``), the distance to it (``away``, rounded up) and the vector's ``size``."""
+    lengths = np.sqrt((pivots * pivots).sum(1))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            v = _matrix(batch.column(1), pivots.shape[1]).astype(float)
+            size = np.sqrt((v * v).sum(1))
+            away = np.sqrt(np.maximum((size * size)[:, None] - 2 * v @ _wide(pivots, v).T + lengths ** 2, 0))
+            cell = away.argmin(1)
+            away = away[np.arange(len(v)), cell] + ROUNDING * (size + lengths[cell])
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(cell, pa.int32()), pa.array(away), pa.array(size)], names=["vec_id", "v", "cell", "away", "size"])
+
+    kind = vectors.schema["vec_id"].dataType.simpleString()
+    return vectors.select("vec_id", "v").mapInArrow(deal, f"vec_id {kind}, v array<bigint>, cell int, away double, size double")
+
+
+def _wide(pivots: np.ndarray, v: np.ndarray) -> np.ndarray:
+    return np.pad(pivots, ((0, 0), (0, v.shape[1] - pivots.shape[1])))
+
+
+def summary(vectors: DataFrame, pivots: int) -> np.ndarray:
+    """For each pivot's group of ``dealt`` vectors: how many, the largest distance and the largest size."""
+    out = np.zeros((3, pivots))
+    for r in vectors.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("away"), F.max("size").alias("size")).collect():  # one row a pivot
+        out[:, r.cell] = r.n, r.away, r.size
+    return out
+
+
+def leading(rows: DataFrame, n: int) -> list:
+    """The ``n`` rows of each group with the largest products with its pivot, without their vectors."""
+    product = F.col("size") * F.col("size") - F.col("away") * F.col("away")  # twice the product, but for the pivot's own size
+    place = F.row_number().over(Window.partitionBy("cell").orderBy(product.desc()))
+    return rows.select("vec_id", "cell", "away", "size").withColumn("place", place).where(F.col("place") <= n).collect()
+
+
+def reach(pivots: np.ndarray, asked: np.ndarray, held: np.ndarray, leaders: list, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores that all queries of each group are sure to reach, and which groups of rows may reach them.
+
+    ``asked`` and ``held`` are the summaries of queries and rows. The first result has one
+    score for each group of queries: ``k + 1`` different ids have at least this product with
+    each of its queries, so ``k`` do besides the query's own. The second is true at [i, j]
+    where a row of group i may matter to a query of group j.
+    """
+    between, lengths, radius = pivots @ pivots.T, np.sqrt((pivots * pivots).sum(1)), asked[1]
+    floors = np.full(len(pivots), -np.inf)
+    if len(leaders) > k:
+        cell = np.array([r.cell for r in leaders])
+        away, size = (np.array([r[c] for r in leaders])[:, None] for c in ("away", "size"))
+        middle = between[cell] - lengths * away
+        own = (np.arange(len(cell)), cell)
+        middle[own] = np.maximum(middle[own], ((size * size - away * away)[:, 0] + lengths[cell] ** 2) / 2)
+        least = middle - radius * size - 1e-3 - ROUNDING * size * (lengths + size)
+        ids = np.broadcast_to(np.array([r.vec_id for r in leaders])[:, None], least.shape)
+        best = best_by_id(ids, least, k + 1)[1]
+        floors = best[k]
+    most = between + lengths * held[1][:, None] + (radius + ROUNDING * lengths) * held[2][:, None] + 1e-3
+    return floors, (most >= floors) & (asked[0] > 0) & (held[0] > 0)[:, None]
+
+
 def top_products(queries: DataFrame, rows: DataFrame, k: int = 10, per_task: tuple[int, int] = (QUERIES, ROWS)) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` rows of the largest inner product, ties to the smaller id.
 
@@ -72,75 +134,42 @@ def top_products(queries: DataFrame, rows: DataFrame, k: int = 10, per_task: tup
     no candidate. Queries with fewer candidates get them all. Queries that repeat an id are
     answered once; rows that repeat one are candidates each.
     """
+    kind = rows.schema["vec_id"].dataType.simpleString()
     queries = materialize(queries.dropDuplicates(["vec_id"]))
-    rows = materialize(rows)
     groups = int(min(PIVOTS, max(1, (queries.count() / 32) ** 0.5)))  # tighter groups prune more, but each is sent its own rows
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(groups).collect()  # at most PIVOTS rows
-    width = max([len(r.v) for r in sample], default=0)
+    if not sample:
+        return rows.sparkSession.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score bigint")
+    width = max(len(r.v) for r in sample)
     pivots = np.array([r.v + [0] * (width - len(r.v)) for r in sample], float).reshape(len(sample), width)
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            v = _matrix(batch.column(1), width).astype(float)
-            p = np.pad(pivots, ((0, 0), (0, v.shape[1] - width)))
-            away = np.sqrt(np.maximum((v * v).sum(1)[:, None] - 2 * v @ p.T + (p * p).sum(1), 0))
-            cell = away.argmin(1)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(cell, pa.int32()), pa.array(away[np.arange(len(v)), cell])], names=["vec_id", "v", "cell", "away"])
-
-    kind = rows.schema["vec_id"].dataType.simpleString()
-    dealt = materialize(queries.select("vec_id", "v").mapInArrow(near, f"vec_id {kind}, v array<bigint>, cell int, away double")) if sample else None
-    if dealt is None:
-        return rows.sparkSession.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score bigint")
-    cells = {r.cell: (r.radius * (1 + 1e-9) + 1e-3, r.n) for r in dealt.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect()}
-    used = sorted(cells)
-    radii = np.array([cells[c][0] for c in used])
-
-    def bounds(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Least and largest product of each row with any query of each group."""
-        p = np.pad(pivots[used], ((0, 0), (0, v.shape[1] - width)))
-        middle, spread = v @ p.T, np.sqrt((v * v).sum(1))[:, None] * radii
-        slack = 1e-3 + 1e-9 * np.abs(middle)
-        return middle - spread - slack, middle + spread + slack
-
-    def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, best = None, np.full((0, len(used)), -np.inf)
-        for batch in batches:
-            mine = batch.column(0).to_numpy(zero_copy_only=False)
-            least = bounds(_matrix(batch.column(1), width).astype(float))[0]
-            if len(best) > k:
-                higher = (least > best[-1]).any(1)
-                mine, least = mine[higher], least[higher]
-            mine = np.broadcast_to(mine[:, None], least.shape)
-            ids = mine if ids is None else np.concatenate([ids, mine])
-            ids, best = best_by_id(ids, np.concatenate([best, least]), k + 1)  # one more, as a query is not its own candidate
-        if ids is not None:
-            group = np.tile(np.arange(len(used), dtype=np.int32), len(best))
-            yield pa.record_batch([pa.array(group), pa.array(ids.ravel(), id_type), pa.array(best.ravel())], names=["g", "vec_id", "least"])
-
-    id_type = to_arrow_type(rows.schema["vec_id"].dataType)
-    place = F.row_number().over(Window.partitionBy("g").orderBy(F.desc("least")))
-    summary = (rows.select("vec_id", "v").mapInArrow(sure, f"g int, vec_id {kind}, least double").groupBy("g", "vec_id").agg(F.max("least").alias("least"))
-               .withColumn("place", place).where(F.col("place") <= k + 1))
-    floors = np.full(len(used), -np.inf)
-    for r in summary.where(F.col("place") == k + 1).collect():  # one row a group
-        floors[r.g] = r.least
-    total = rows.count()
-    q_blocks = {i: -(-cells[c][1] // per_task[0]) for i, c in enumerate(used)}
-    r_blocks = -(-total // per_task[1]) or 1
+    queries, rows = materialize(dealt(queries, pivots)), materialize(dealt(rows, pivots))
+    asked, held = summary(queries, len(pivots)), summary(rows, len(pivots))
+    floors, near = reach(pivots, asked, held, leading(rows, k + 1), k)
+    lengths, radius = np.sqrt((pivots * pivots).sum(1)), asked[1]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, group = np.nonzero(bounds(_matrix(batch.column(1), width).astype(float))[1] >= floors)
             ids, v = batch.column(0), batch.column(1)
-            for at in range(0, len(row), 20_000):
-                take = pa.array(row[at:at + 20_000])
-                yield pa.record_batch([ids.take(take), v.take(take), pa.array(group[at:at + 20_000], pa.int32())], names=["vec_id", "v", "g"])
-
-    number = F.element_at(F.create_map(*[F.lit(x) for i, c in enumerate(used) for x in (c, i)]), F.col("cell"))
-    blocks = F.element_at(F.create_map(*[F.lit(x) for i, n in q_blocks.items() for x in (i, n)]), F.col("g"))
+            cell, size = (batch.column(i).to_numpy() for i in (2, 3))
+            x = _matrix(v, width).astype(float)
+            for c in np.unique(cell):
+                own, to = np.flatnonzero(cell == c), np.flatnonzero(near[c])
+                most = x[own] @ _wide(pivots[to], x).T + size[own, None] * (radius[to] + ROUNDING * lengths[to]) + 1e-3
+                row, group = np.nonzero(most >= floors[to])
+                for at in range(0, len(row), 20_000):
+                    take = pa.array(own[row[at:at + 20_000]])
+                    yield pa.record_batch([ids.take(take), v.take(take), pa.array(to[group[at:at + 20_000]], pa.int32())], names=["vec_id", "v", "g"])
+
+    def blocks(sizes: np.ndarray, most: int) -> Column:
+        """How many tasks share each group's vectors."""
+        return F.element_at(F.array(*[F.lit(max(1, -(-int(n) // most))) for n in sizes]), F.col("g") + 1)
+
+    q_blocks, r_blocks = blocks(asked[0], per_task[0]), blocks(held[0] @ near, per_task[1])
     part = lambda n: F.pmod(F.xxhash64("vec_id", F.lit(7)), n).cast("int")
-    left = dealt.select("vec_id", "v", number.alias("g")).select("vec_id", "v", "g", part(blocks).alias("q"), F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1))).alias("r"))
-    right = rows.select("vec_id", "v").mapInArrow(send, f"vec_id {kind}, v array<bigint>, g int").select("vec_id", "v", "g", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("q"), part(F.lit(r_blocks)).alias("r"))
+    left = queries.select("vec_id", "v", F.col("cell").alias("g")).select("vec_id", "v", "g", part(q_blocks).alias("q"), F.explode(F.sequence(F.lit(0), r_blocks - 1)).alias("r"))
+    wanted = rows.where(F.col("cell").isin(np.flatnonzero(near.any(1)).tolist())).select("vec_id", "v", "cell", "size")
+    right = wanted.mapInArrow(send, f"vec_id {kind}, v array<bigint>, g int").select("vec_id", "v", "g", F.explode(F.sequence(F.lit(0), q_blocks - 1)).alias("q"), part(r_blocks).alias("r"))
 
     def solve(a: pa.Table, b: pa.Table) -> pa.Table:
         found = []

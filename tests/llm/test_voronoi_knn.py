@@ -35,6 +35,20 @@ def test_equals_a_full_comparison(spark, per_task):
     assert got == plain(queries, rows, 7)
 
 
+def test_groups_far_apart_are_not_compared(spark):
+    rng = np.random.default_rng(3)
+    centres = np.eye(8, dtype=int) * 5000
+    rows = [(i, (centres[i % 8] + rng.integers(-9, 9, 8)).tolist()) for i in range(800)]
+    frame = spark.createDataFrame([(*r, 1) for r in rows], SCHEMA)
+    got = answers(V.top_products(frame.where("vec_id < 320"), frame, 3, (10, 100)))
+    assert got == plain(dict(rows[:320]), rows, 3)
+    data = V.dealt(frame, centres.astype(float))
+    held = V.summary(data, 8)
+    assert held[0].tolist() == [100] * 8
+    floors, near = V.reach(centres.astype(float), held, held, V.leading(data, 4), 3)
+    assert near.tolist() == np.eye(8, dtype=bool).tolist() and (floors > 20_000_000).all()
+
+
 def test_groups_far_apart_get_few_rows(spark):
     rows = [(i, [1000 * (i % 2 * 2 - 1), i % 7]) for i in range(400)]
     frame = spark.createDataFrame([(*r, 1) for r in rows], SCHEMA)
