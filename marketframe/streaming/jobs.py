@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import DAY_SECONDS, finite, utc_date
+from marketframe.functions.columns import finite, utc_date
 from marketframe.operators.cleaning import BAR_VALUES, _row_hashes
 from marketframe.operators.ledger import DEFAULT_BUY_STEP, DEFAULT_SELL_STEP, ledger_lots
 from marketframe.session import by_partition, path_kind
@@ -121,19 +121,20 @@ def ingest_payload_stream(spark: SparkSession, landing: str, out: str, max_files
 
 # ---------------------------------------------------------------- signals
 
-def clean_bar_stream(candles: DataFrame) -> DataFrame:
-    """Candles with their time in microseconds and a hash of their values.
+def settled_bars(candles: DataFrame) -> DataFrame:
+    """Clean bars (symbol, ts_us, close), each given once, when no earlier one can follow.
 
-    A row without a usable close stays, as it may conflict with another of its time; the
-    state machines drop it when they release its bar.
+    Candles wait until the watermark has passed them. One that came in differing versions is
+    a conflict and is left out, like one without a usable close; exact repeats count once.
     """
-    h1, _ = _row_hashes(BAR_VALUES)
-    return candles.filter("ts is not null").withColumn("ts_us", F.unix_micros("ts")).withColumn("h", h1).withColumn("close", finite("close"))
+    h, _ = _row_hashes(BAR_VALUES)
+    waiting = candles.filter("ts is not null").withColumn("h", h).withColumn("close", finite("close")).withWatermark("ts", BAR_DELAY)
+    bars = waiting.groupBy("symbol", "ts").agg(F.min("h").alias("h"), F.max("h").alias("other"), F.max("close").alias("close"))
+    return bars.filter((F.col("h") == F.col("other")) & F.col("close").isNotNull()).select("symbol", F.unix_micros("ts").alias("ts_us"), "close")
 
 
 def signal_stream(candles: DataFrame) -> DataFrame:
-    bars = clean_bar_stream(candles).withWatermark("ts", BAR_DELAY).select("symbol", "ts", "ts_us", "close", "h")
-    out = bars.groupBy("symbol").transformWithStateInPandas(ST.BarSignals(), ST.SIGNAL_OUTPUT, "Append", "EventTime")
+    out = settled_bars(candles).groupBy("symbol").transformWithStateInPandas(ST.BarSignals(), ST.SIGNAL_OUTPUT, "Append", "None")
     return out.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")
 
 
@@ -163,34 +164,31 @@ def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, in
     State is kept per (symbol, shard): each lot or position belongs to one of
     ``shards`` shards by a hash of its id, and every bar is sent to all shards of its
     symbol. A symbol with very many open entries so spreads them over several state
-    rows and tasks, at the cost of repeating its bars. Lots and positions are given at the
-    start and leave event time to the bars. ``instruments`` is a static lookup joined to the lot
-    stream for the take-profit steps.
+    rows and tasks, at the cost of repeating its bars, which have settled by then. Lots and
+    positions are given at the start and leave event time to the bars. ``instruments`` is a
+    static lookup joined to the lot stream for the take-profit steps.
     """
-    bars = clean_bar_stream(candles).select(
-        F.lit("bar").alias("kind"), "symbol", "ts", "ts_us", "close", "h", _null("id", "string"),
+    bars = settled_bars(candles).select(
+        F.lit("bar").alias("kind"), "symbol", "ts_us", "close", _null("id", "string"),
         _null("side", "string"), _null("entry_price", "double"), _null("sell_step", "double"),
         _null("buy_step", "double"), _null("leverage", "double"))
-    given = F.timestamp_seconds(F.lit(DAY_SECONDS))  # older than any bar, yet not late in the first micro-batch
     steps = instruments.select("symbol", "sell_step", "buy_step")
     lots = (ledger_lots(ledger).filter(F.col("is_open") & F.col("entry_ts").isNotNull()
                                        & F.col("entry_price").isNotNull())
             .join(steps, "symbol", "left")
-            .select(F.lit("lot").alias("kind"), "symbol", given.alias("ts"),
-                    F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), F.lit(0).cast("long").alias("h"),
+            .select(F.lit("lot").alias("kind"), "symbol", F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"),
                     F.col("lot_id").alias("id"), "side", "entry_price",
                     F.coalesce("sell_step", F.lit(DEFAULT_SELL_STEP)).alias("sell_step"),
                     F.coalesce("buy_step", F.lit(DEFAULT_BUY_STEP)).alias("buy_step"), _null("leverage", "double")))
     pos = (positions.filter(F.col("is_open") & F.col("entry_ts").isNotNull() & F.col("entry_price").isNotNull() & F.col("leverage").isNotNull())
-           .select(F.lit("position").alias("kind"), "symbol", given.alias("ts"),
-                   F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"), F.lit(0).cast("long").alias("h"),
+           .select(F.lit("position").alias("kind"), "symbol", F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"),
                    F.col("position_id").cast("string").alias("id"), "side", "entry_price",
                    _null("sell_step", "double"), _null("buy_step", "double"), "leverage"))
     shard_of = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     bars = bars.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     entries = lots.unionByName(pos).withColumn("shard", shard_of)
-    events = bars.unionByName(entries).withWatermark("ts", BAR_DELAY)
-    out = events.groupBy("symbol", "shard").transformWithStateInPandas(ST.ExitAlerts(), ST.ALERT_OUTPUT, "Append", "EventTime")
+    events = bars.unionByName(entries)
+    out = events.groupBy("symbol", "shard").transformWithStateInPandas(ST.ExitAlerts(), ST.ALERT_OUTPUT, "Append", "None")
     return out.withColumn("exit_ts", F.timestamp_micros("exit_ts_us")).drop("exit_ts_us")
 
 

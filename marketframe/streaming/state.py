@@ -1,13 +1,10 @@
 """Keyed state of the bar streams, for ``transformWithStateInPandas``: bar signals and exit alerts.
 
-Bars reach a symbol in no particular order. Each waits as its own entry of a map until a
-timer tells that the event-time watermark has passed it; bars are then taken in time
-order. The newest 20 stay as entries, as averages and bands need them. Open lots and
-positions are entries of a second map. No stored value holds more than one bar or one
-open entry, however long the history or large the first micro-batch is.
-
-A (symbol, ts) that arrives in two differing versions before it is taken is a conflict and
-is dropped, like in batch cleaning; exact repeats count once.
+Bars reach these processors settled (``jobs.settled_bars``): each (symbol, ts) once, and only
+after all earlier ones. Of each key, the newest bars stay as entries of a map, as averages and
+bands need them, and open lots and positions as entries of a second map. No stored value holds
+more than one bar or one open entry, and the number of calls to the state store does not depend
+on how many bars a micro-batch brings.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from marketframe.operators.ledger import MA_BAND
 from marketframe.operators.sequential import ReversalState, reversal_signals
@@ -26,58 +23,32 @@ RSI_ROWS = 6
 RSI_HI, RSI_LO = 70, 30
 TRAIL_POINTS = 200.0
 STOP_POINTS = 200.0
+FIRST_LOOK = 256
 
 
-class OrderedBars(StatefulProcessor):
-    """Hands the bars of each key to ``taken`` in time order, once the watermark has passed them.
-
-    No row may lack ``ts_us`` or ``h``: one null would turn a whole batch of keys to floats.
-    """
+class SettledBars(StatefulProcessor):
+    """Hands the new bars of each key to ``taken`` in time order, after the newest bars before them."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.bars = handle.getMapState("bars", "ts bigint, h bigint", "close double, taken boolean")
+        self.bars = handle.getMapState("bars", "ts bigint", "close double")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        for batch in rows:
-            new = self.other_rows(batch)[["ts_us", "h", "close"]].drop_duplicates(["ts_us", "h"])
-            for ts, h, close in zip(new["ts_us"].tolist(), new["h"].tolist(), new["close"].tolist()):
-                self.bars.updateValue((ts, h), (close, False))
-            if len(new):
-                first = min(new["ts_us"].min(), first or new["ts_us"].min())
-        self._wait(first)
-        yield from ()
+        new = pd.concat([self.other_rows(batch)[["ts_us", "close"]] for batch in rows]).sort_values("ts_us")
+        if not len(new):
+            return
+        kept = sorted((ts, close) for (ts,), (close,) in self.bars.iterator())
+        ts = np.array([x for x, _ in kept] + new["ts_us"].tolist(), np.int64)
+        close = np.array([x for _, x in kept] + new["close"].tolist(), float)
+        for old, _ in kept[:max(0, len(ts) - MA_ROWS)]:
+            self.bars.removeKey((old,))
+        for i in range(max(len(kept), len(ts) - MA_ROWS), len(ts)):
+            self.bars.updateValue((int(ts[i]),), (float(close[i]),))
+        yield self.taken(key, ts, close, len(kept))
 
     def other_rows(self, batch: pd.DataFrame) -> pd.DataFrame:
         """Keeps what is no bar, and returns the bars."""
         return batch
 
-    def _wait(self, ts: int | None) -> None:
-        if ts is not None:
-            self.handle.registerTimer(int(ts) // 1000 + 1)
-
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        stored = pd.DataFrame([(*k, *v) for k, v in self.bars.iterator()], columns=["ts", "h", "close", "taken"])
-        kept = stored[stored["taken"].astype(bool)].sort_values("ts")
-        waiting = stored[~stored["taken"].astype(bool)]
-        due = waiting[waiting["ts"] < passed]
-        later = waiting[waiting["ts"] >= passed]
-        self._wait(later["ts"].min() if len(later) else None)
-        clean = due[~due["ts"].duplicated(keep=False)].dropna(subset=["close"]).sort_values("ts")
-        if len(kept):
-            clean = clean[clean["ts"] > kept["ts"].iloc[-1]]
-        series = pd.concat([kept, clean]) if len(kept) else clean
-        newest = series.iloc[-MA_ROWS:]
-        for ts, h, close in zip(newest["ts"].tolist(), newest["h"].tolist(), newest["close"].tolist()):
-            self.bars.updateValue((ts, h), (close, True))
-        gone = pd.concat([kept, due]) if len(kept) else due
-        for k in set(zip(gone["ts"].tolist(), gone["h"].tolist())) - set(zip(newest["ts"].tolist(), newest["h"].tolist())):
-            self.bars.removeKey(k)
-        if len(clean):
-            yield self.taken(key, series["ts"].to_numpy(np.int64), series["close"].to_numpy(float), len(kept))
-
     def taken(self, key: tuple, ts: np.ndarray, close: np.ndarray, known: int) -> pd.DataFrame:
         """Results of the bars from ``known`` on; those before it were taken earlier."""
         raise NotImplementedError
@@ -100,7 +71,7 @@ SIGNAL_OUTPUT = ("symbol string, ts_us bigint, ma double, rsi double, upper doub
                  "signal string, reason string, reversal string")
 
 
-class BarSignals(OrderedBars):
+class BarSignals(SettledBars):
     """Moving average, RSI(6), bands, band-RSI signal and band-reversal signal of each bar."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -132,7 +103,7 @@ class BarSignals(OrderedBars):
 ALERT_OUTPUT = "kind string, id string, symbol string, exit_ts_us bigint, exit_price double, reason string"
 
 
-class ExitAlerts(OrderedBars):
+class ExitAlerts(SettledBars):
     """The exit of each open lot and position, reported once; what has left is forgotten."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -149,29 +120,35 @@ class ExitAlerts(OrderedBars):
     def taken(self, key: tuple, ts: np.ndarray, close: np.ndarray, known: int) -> pd.DataFrame:
         ma = _rolling(close, MA_ROWS, lambda w: w.mean(1))[known:]
         ts, close = ts[known:], close[known:]
+        # closes at which a long or a short lot may be sold, as far as the average goes
+        long_exits = np.where(close <= ma * (1 + MA_BAND), close, -np.inf)
+        short_exits = np.where(close >= ma * (1 - MA_BAND), close, np.inf)
         out, gone, raised = [], [], []
         for (kind, name), (side, since, price, sell_step, buy_step, leverage, peak) in self.open.iterator():
-            if kind == "lot":
-                if side == "long":
-                    exits = (close >= price * sell_step) & (close <= ma * (1 + MA_BAND))
+            if kind == "position" and not leverage:
+                continue
+            at, rows, before = int(np.searchsorted(ts, since, "left" if kind == "lot" else "right")), FIRST_LOOK, peak
+            while at < len(ts):  # most exits come soon: look at few bars first, then at ever more
+                part = slice(at, at + rows)
+                if kind == "lot":
+                    exits = long_exits[part] >= price * sell_step if side == "long" else short_exits[part] <= price * buy_step
                 else:
-                    exits = (close <= price * buy_step) & (close >= ma * (1 - MA_BAND))
-                exits &= ts >= since
-            elif leverage:
-                points = np.where(ts > since, (close - price) * leverage * (-1 if side == "short" else 1), -np.inf)
-                peaks = np.maximum.accumulate(np.maximum(points, peak))
-                trailing = (points > 0) & (peaks - points >= TRAIL_POINTS)
-                gap = STOP_POINTS / leverage
-                exits = (trailing | (close <= price - gap if side == "long" else close >= price + gap)) & (ts > since)
-                if not exits.any() and peaks[-1] > peak:
-                    raised.append(((kind, name), (side, since, price, sell_step, buy_step, leverage, float(peaks[-1]))))
+                    points = (close[part] - price) * leverage * (-1 if side == "short" else 1)
+                    peaks = np.maximum.accumulate(np.maximum(points, peak))
+                    trailing = (points > 0) & (peaks - points >= TRAIL_POINTS)
+                    gap = STOP_POINTS / leverage
+                    exits = trailing | (close[part] <= price - gap if side == "long" else close[part] >= price + gap)
+                    peak = float(peaks[-1])
+                if exits.any():
+                    first = int(np.argmax(exits))
+                    reason = "take_profit" if kind == "lot" else "trailing" if trailing[first] else "stop"
+                    out.append((kind, name, key[0], int(ts[at + first]), float(close[at + first]), reason))
+                    gone.append((kind, name))
+                    break
+                at, rows = at + rows, 4 * rows
             else:
-                continue
-            if exits.any():
-                at = int(np.argmax(exits))
-                reason = "take_profit" if kind == "lot" else "trailing" if trailing[at] else "stop"
-                out.append((kind, name, key[0], int(ts[at]), float(close[at]), reason))
-                gone.append((kind, name))
+                if peak > before:
+                    raised.append(((kind, name), (side, since, price, sell_step, buy_step, leverage, peak)))
         for entry in gone:
             self.open.removeKey(entry)
         for entry, value in raised:

@@ -1,6 +1,8 @@
 import os
 import tempfile
+from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from marketframe.plans import market as MK
 from marketframe.plans import series_jobs as SJ
 from marketframe.plans import streams as ST
 from marketframe.plans import trading as TR
+from marketframe.streaming.state import ExitAlerts
 
 DATA = "sf0.01"
 
@@ -103,12 +106,51 @@ def test_stream_signals_equal_batch_after_each_run(spark):
             assert (((a - b).abs() <= 1e-6 * (1 + b.abs())) | (a.isna() & b.isna())).all(), c
         for c in ["signal", "reversal"]:
             assert (m[c] == m[f"{c}_w"]).all(), c
-    # one large first batch: every stored entry is one bar
+    # one large first batch: every stored entry is one bar, and only the newest are kept
     alone = tempfile.mkdtemp(prefix="mf-out-")
     ST.stream_signals(spark, tables(), out_dir=alone, close=False)
     state = spark.read.format("statestore").option("stateVarName", "bars").load(os.path.join(alone, "checkpoint"))
-    assert state.select("user_map_value.*").columns == ["close", "taken"] and state.count() > 0
+    assert state.select("user_map_value.*").columns == ["close"] and state.count() > 0
     assert state.groupBy("key", "user_map_key").count().where("count > 1").count() == 0
+    assert state.groupBy("key").count().where("count > 20").count() == 0
+
+
+class CountedMap:
+    """A map state that counts its calls."""
+
+    def __init__(self):
+        self.values, self.calls = {}, 0
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.values[key] = value
+
+    def removeKey(self, key):
+        self.calls += 1
+        del self.values[key]
+
+    def iterator(self):
+        self.calls += 1
+        return iter(list(self.values.items()))
+
+
+def test_state_calls_do_not_grow_with_the_bars_of_a_batch():
+    calls = []
+    for bars in (1_000, 10_000):
+        maps = {}
+        machine = ExitAlerts()
+        machine.init(SimpleNamespace(getMapState=lambda name, *_: maps.setdefault(name, CountedMap()), registerTimer=lambda ts: None))
+        rows = pd.DataFrame({"kind": "bar", "ts_us": range(bars), "close": 100.0})
+        rows["h"] = rows["ts_us"]
+        entry = pd.DataFrame({"kind": ["position"], "id": ["1"], "side": ["long"], "ts_us": [0], "entry_price": [100.0],
+                              "sell_step": [np.nan], "buy_step": [np.nan], "leverage": [10.0], "h": [0], "close": [np.nan]})
+        assert not any(len(x) for x in machine.handleInputRows(("A",), iter([entry, rows]), None))
+        calls.append(sum(m.calls for m in maps.values()))
+        fall = pd.DataFrame({"kind": ["bar"] * 2, "ts_us": [bars, bars + 1], "close": [90.0, 80.0], "h": [0, 0]})
+        out = pd.concat(machine.handleInputRows(("A",), iter([fall]), None))
+        assert out[["id", "exit_ts_us", "exit_price", "reason"]].values.tolist() == [["1", bars + 1, 80.0, "stop"]]
+        assert sorted(maps["bars"].values) == [(x,) for x in range(bars - 18, bars + 2)] and not maps["open"].values
+    assert calls[0] == calls[1]
 
 
 @pytest.mark.parametrize("parts", [1, 3])
@@ -136,7 +178,6 @@ def test_stream_exit_alerts_match_batch_exits(spark, parts):
 
 
 def test_stream_forecasts_equal_a_batch_and_are_logged_once(spark):
-    import numpy as np
     from marketframe.operators.bars import resample_quotes
     from marketframe.operators.indicators import with_ma
     from marketframe.operators.regression import feature_rows, rolling_forecasts
