@@ -14,6 +14,7 @@ from marketframe.operators import orders
 from marketframe.operators.cleaning import clean_bars
 from marketframe.plans.sql_common import CLEAN_BARS_SQL
 from marketframe.plans.trading import CURRENT_ORDERS_SQL, DISTINCT_FILLS_SQL
+from marketframe.session import spread
 from marketframe.sources.tables import Tables
 
 LATE_SECONDS = 120
@@ -25,21 +26,25 @@ def quote_feed_health(spark: SparkSession, tables_dir: str, late_seconds: int =
     rows polled, repeated deliveries (rows beyond one per seq), rows with an unusable
     price, distinct 1-minute candles seen with a usable price, usable quotes that
     arrived more than ``late_seconds`` after their candle started, and the largest
-    arrival lag in seconds. One pass of two map-side-combined aggregations.
+    arrival lag in seconds. Nearly every seq is a group of its own, and so is every other
+    minute: both are dealt to as many tasks as the number of quotes asks for.
     """
     q = Tables(spark, tables_dir).quotes
+    rows = q.count()
     valid = finite("price") > 0
-    per_seq = q.groupBy("symbol", "seq").agg(
+    per_seq = spread(q, rows, "symbol", "seq").groupBy("symbol", "seq").agg(
         F.count(F.lit(1)).alias("_n"), F.first("ts").alias("ts"), F.first("received_ts").alias("received_ts"),
         F.max(F.coalesce(valid, F.lit(False)).cast("int")).alias("_ok"))
     lag = F.unix_micros("received_ts") - F.unix_micros("ts")
     ok = F.col("_ok") == 1
-    return per_seq.groupBy("symbol").agg(
+    per_minute = spread(per_seq, rows, "symbol", "ts").groupBy("symbol", "ts").agg(
         F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("repeated"),
-        F.sum(F.when(~ok, F.col("_n")).otherwise(0)).alias("invalid"),
-        F.count_distinct(F.when(ok, F.col("ts"))).alias("minutes"),
-        F.count_if(ok & (lag > late_seconds * 1_000_000)).alias("late"),
-        (F.max(F.when(ok, lag)) / 1_000_000).alias("max_lag_s"))
+        F.sum(F.when(~ok, F.col("_n")).otherwise(0)).alias("invalid"), F.max("_ok").alias("_ok"),
+        F.count_if(ok & (lag > late_seconds * 1_000_000)).alias("late"), F.max(F.when(ok, lag)).alias("_lag"))
+    return per_minute.groupBy("symbol").agg(
+        F.sum("rows").alias("rows"), F.sum("repeated").alias("repeated"), F.sum("invalid").alias("invalid"),
+        F.count_if(ok & F.col("ts").isNotNull()).alias("minutes"), F.sum("late").alias("late"),
+        (F.max("_lag") / 1_000_000).alias("max_lag_s"))
 
 
 QUOTE_FEED_HEALTH_SQL = """
