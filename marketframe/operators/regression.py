@@ -33,6 +33,7 @@ TAIL = 998
 WARMUP = 20
 MA_ROWS = 20
 STEP_SECONDS = 300
+FITS_AT_ONCE = 128
 
 
 def feature_rows(bars_ma: DataFrame, horizon: int = 0) -> DataFrame:
@@ -208,6 +209,23 @@ def ols_numpy(v: np.ndarray, m: np.ndarray, y: np.ndarray) -> tuple[float, float
     return my - bv * mv - bm * mm, bv, bm
 
 
+def rolling_ols_numpy(v: np.ndarray, m: np.ndarray, y: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``ols_numpy`` over each ``window`` successive rows, for many windows at a time."""
+    fits = [np.empty((3, 0))]
+    for at in range(0, len(y) - window + 1, FITS_AT_ONCE):
+        rows = [np.lib.stride_tricks.sliding_window_view(x[at:at + FITS_AT_ONCE + window - 1], window) for x in (v, m, y)]
+        mv, mm, my = (x.mean(1) for x in rows)
+        dv, dm, dy = (x - mean[:, None] for x, mean in zip(rows, (mv, mm, my)))
+        svv, smm, svm, svy, smy = (np.einsum("ij,ij->i", a, b) / window for a, b in ((dv, dv), (dm, dm), (dv, dm), (dv, dy), (dm, dy)))
+        det, spread = svv * smm - svm * svm, svv + smm
+        regular = np.abs(det) > COLLINEAR * svv * smm
+        det, spread = np.where(regular, det, 1.0), np.where(spread > 0, spread, 1.0)
+        bv = np.where(regular, (svy * smm - smy * svm) / det, svy / spread)
+        bm = np.where(regular, (smy * svv - svy * svm) / det, smy / spread)
+        fits.append(np.array([my - bv * mv - bm * mm, bv, bm]))
+    return tuple(np.concatenate(fits, axis=1))
+
+
 def round2(x: float) -> float:
     return float(np.rint(x * 100) / 100 + 0.0)
 

@@ -1,6 +1,6 @@
 """Forecasts of each new bar in a quote stream, and their outcomes.
 
-Bars come from chained window aggregations, so a bar arrives once, after all earlier ones.
+Bars come from a window aggregation, so a bar arrives once, after all earlier ones.
 Per symbol, the state holds the newest closes for the moving average, the rows of one fit
 and the forecasts that still wait for their outcome: a fixed number of values.
 """
@@ -17,7 +17,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from marketframe.functions.columns import FIVE_MINUTES_US
 from marketframe.operators.evaluation import forecast_signal
-from marketframe.operators.regression import MA_ROWS, ROLLING_ROWS, ols_numpy
+from marketframe.operators.regression import MA_ROWS, ROLLING_ROWS, rolling_ols_numpy
 from marketframe.streaming.jobs import bar_stream
 
 QUOTE_DELAY = "4 hours"
@@ -46,12 +46,12 @@ class Forecasts(StatefulProcessor):
         usable = np.flatnonzero(~np.isnan(volume) & ~np.isnan(ma))
         known = len(targets)
         v, m, y = (np.array(old + fresh[usable].tolist()) for old, fresh in ((volumes, volume), (averages, ma), (targets, close)))
-        for i, row in enumerate(usable, known + 1):
-            if i >= self.window:
-                a, bv, bm = ols_numpy(*(x[i - self.window:i] for x in (v, m, y)))
-                bars.append(int(at[row]))
-                prices.append(float(close[row]))
-                forecasts.append(float(a + bv * volume[row] + bm * ma[row]))
+        fitted = max(known, self.window - 1)  # rows before this one have too few before them, or their forecast
+        since = fitted - self.window + 1
+        a, bv, bm = rolling_ols_numpy(v[since:], m[since:], y[since:], self.window)
+        bars += at[usable][fitted - known:].tolist()
+        prices += y[fitted:].tolist()
+        forecasts += (a + bv * v[fitted:] + bm * m[fitted:]).tolist()
         first = dict(zip(at.tolist(), zip(new["first_us"].tolist(), new["first_price"].tolist())))
         out, wait = [], []
         for bar, price, forecast in zip(bars, prices, forecasts):

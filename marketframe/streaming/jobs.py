@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import finite, utc_date
+from marketframe.functions.columns import FIVE_MINUTES_US, finite, utc_date
 from marketframe.operators.cleaning import BAR_VALUES, _row_hashes
 from marketframe.operators.ledger import DEFAULT_BUY_STEP, DEFAULT_SELL_STEP, ledger_lots
 from marketframe.session import by_partition, path_kind
@@ -23,6 +23,7 @@ from marketframe.streaming.sources import drain, map_state, run_until_drained, t
 
 QUOTE_DELAY = "10 minutes"
 BAR_DELAY = "1 hour"
+MINUTES = range(5)  # of a bar
 TICK_COLUMNS = ["symbol", "ts", "seq", "price", "volume"]
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
 
@@ -55,20 +56,24 @@ def collect_ticks(spark: SparkSession, landing: str, out: str, max_files: int |
 def bar_stream(quotes: DataFrame, delay: str = QUOTE_DELAY, first_quote: bool = False) -> DataFrame:
     """Tumbling 5-minute bars from quote snapshots, each emitted once its window closes.
 
-    Two chained window aggregations: the newest snapshot (highest seq) of each 1-minute
-    candle, then OHLCV over the minutes of each 5-minute window. Quotes may be ``delay``
-    late. With ``first_quote``, ``first`` tells time, seq and price of the window's first quote.
+    Of each 1-minute candle only the newest snapshot (highest seq) counts. A window keeps one
+    for each of its five minutes, so a single aggregation holds all state, one entry a bar.
+    Quotes may be ``delay`` late. With ``first_quote``, ``first`` tells time, seq and price of
+    the window's first quote.
     """
     valid = quotes.filter(finite("price") > 0).withWatermark("ts", delay)
+    minute = F.floor(F.pmod(F.unix_micros("ts"), F.lit(FIVE_MINUTES_US)) / 60_000_000).cast("int")
+    newest = []
+    for i in MINUTES:
+        seq = F.when(minute == i, F.col("seq"))
+        newest += [F.max_by("price", seq).alias(f"p{i}"), F.max_by("volume", seq).alias(f"v{i}"), F.max(minute == i).alias(f"seen{i}")]
     first = [F.min(F.struct("ts", "seq", "price")).alias("first")] if first_quote else []
-    minutes = (valid.groupBy("symbol", F.window("ts", "1 minute").alias("m"))
-               .agg(F.max_by("price", "seq").alias("price"), F.max_by("volume", "seq").alias("volume"), *first)
-               .select("symbol", F.col("m.start").alias("minute"), F.window_time("m").alias("t"), "price", "volume", *["first"] * first_quote))
-    bars = (minutes.groupBy("symbol", F.window("t", "5 minutes").alias("w"))
-            .agg(F.min_by("price", "minute").alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max_by("price", "minute").alias("close"),
-                 F.sum("volume").alias("volume"), *[F.min("first").alias("first")] * first_quote))
-    return bars.select("symbol", F.col("w.start").alias("ts"), "open", "high", "low", "close", "volume", *["first"] * first_quote)
+    bars = valid.groupBy("symbol", F.window("ts", "5 minutes").alias("w")).agg(*newest, *first)
+    prices, volumes = ([F.col(f"{x}{i}") for i in MINUTES] for x in "pv")
+    seen = [F.when(F.col(f"seen{i}"), F.struct(F.col(f"p{i}").alias("price"))) for i in MINUTES]
+    volume = F.when(F.coalesce(*volumes).isNotNull(), sum(F.coalesce(v, F.lit(0.0)) for v in volumes))
+    return bars.select("symbol", F.col("w.start").alias("ts"), F.coalesce(*seen)["price"].alias("open"), F.greatest(*prices).alias("high"),
+                       F.least(*prices).alias("low"), F.coalesce(*reversed(seen))["price"].alias("close"), volume.alias("volume"), *["first"] * first_quote)
 
 
 def stream_quote_bars(spark: SparkSession, landing: str, out: str, max_files: int | None = None,

@@ -223,3 +223,15 @@ def test_trend_and_job_follow_the_recursive_path(spark, tmp_path):
         assert j.trend == want and j.price == newest.loc[sym, "close"]
         sig = "BUY" if rng >= 1 and want == "UP" else "SELL" if rng >= 1 and want == "DOWN" else "HOLD"
         assert j.signal == sig
+
+
+def test_many_fits_at_a_time_equal_single_fits():
+    from marketframe.operators.regression import FITS_AT_ONCE, ols_numpy, rolling_ols_numpy
+
+    rng = np.random.default_rng(5)
+    v, m, y = rng.random((3, 3 * FITS_AT_ONCE))
+    v[40:80], m[60:120] = 1.0, 2.0  # constant features
+    got = np.array(rolling_ols_numpy(v, m, y, 20)).T
+    want = [ols_numpy(v[i:i + 20], m[i:i + 20], y[i:i + 20]) for i in range(len(y) - 19)]
+    assert got.shape == (len(want), 3) and np.allclose(got, want, rtol=1e-9)
+    assert np.array(rolling_ols_numpy(v[:19], m[:19], y[:19], 20)).shape == (3, 0)

@@ -69,6 +69,9 @@ def test_stream_bars_equal_batch_bars_after_each_run(spark):
         for c in ["open", "high", "low", "close"]:
             assert (m[c] == m[f"{c}_w"]).all(), c
         assert ((m.volume - m.volume_w).abs() <= 1e-6 * m.volume_w.abs()).all()
+    # what waits is stored once a bar, not once a minute
+    waiting = spark.read.format("statestore").load(os.path.join(out, "checkpoint"))
+    assert 0 < waiting.count() <= len(got) and len(os.listdir(os.path.join(out, "checkpoint", "state"))) == 1
 
 
 def test_stream_payload_ingest_equals_batch_after_restart(spark):
