stream_exit_alerts: reserve no disk for each state store

Symptom: stream_exit_alerts took more than 0.3 GB of disk for a few thousand rows.
Evidence: each partition of each stateful step has its own RocksDB store, and each reserved 4 MB for its manifest: 302 MB for 72 stores that held 1 MB.
Fix: streams with map state start RocksDB without reserving disk; stream_signals and stream_forecast_job share the setting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1563 -> 1375 s, shuffle 0.84 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 75 -> 68 MB; at 6 GB of input CPU 4381 -> 2850 s, shuffle 5.87 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.01 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB; with hot keys, at 1 GB of input CPU 1548 -> 1294 s, shuffle 0.84 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 68 MB.

@@ -44,16 +44,25 @@ def run_until_drained(writer: DataStreamWriter) -> None:
             query.stop()
 
 
+ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+MAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # every partition of every stateful step has a store, most of them small: reserve no disk for each
+    f"{ROCKSDB}.allowFAllocate": "false",
+}
+
+
 @contextmanager
 def map_state(spark: SparkSession) -> Iterator[None]:
     """Streams started within keep their state in RocksDB, the store that holds maps."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {name: spark.conf.get(name, None) for name in MAP_STATE}
+    for name, value in MAP_STATE.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 #: Time of the row that ends a feed, later than any real one.

@@ -12,6 +12,7 @@ from marketframe.plans import market as MK
 from marketframe.plans import series_jobs as SJ
 from marketframe.plans import streams as ST
 from marketframe.plans import trading as TR
+from marketframe.streaming.sources import MAP_STATE, map_state
 from marketframe.streaming.state import ExitAlerts
 
 DATA = "sf0.01"
@@ -180,6 +181,13 @@ def test_stream_exit_alerts_match_batch_exits(spark, parts):
     assert len(got) == len(want)
 
 
+def test_state_stores_reserve_no_disk_and_settings_return(spark):
+    before = {name: spark.conf.get(name, None) for name in MAP_STATE}
+    with map_state(spark):
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate") == "false"
+    assert {name: spark.conf.get(name, None) for name in MAP_STATE} == before
+
+
 def test_stream_forecasts_equal_a_batch_and_are_logged_once(spark):
     from marketframe.operators.bars import resample_quotes
     from marketframe.operators.indicators import with_ma
