stream_exit_alerts: send bars once per symbol unless it is busy

Symptom: stream_exit_alerts shuffled several times as much as it read.
Evidence: every bar went to eight shards of its symbol, 2.4 million rows for 300,000 bars: 62 of 76 MB shuffled.
Fix: a symbol has one shard for every 10,000 open lots and positions, counted at the first run and kept, so most bars are sent once. Checkpoints of earlier versions cannot be resumed, as the key of the state has changed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1563 -> 1375 s, shuffle 0.84 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 75 -> 68 MB; at 6 GB of input CPU 4381 -> 2850 s, shuffle 5.87 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.01 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB; with hot keys, at 1 GB of input CPU 1548 -> 1294 s, shuffle 0.84 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 68 MB.

@@ -18,6 +18,7 @@ from marketframe.operators.cleaning import BAR_VALUES, _row_hashes
 from marketframe.operators.ledger import DEFAULT_BUY_STEP, DEFAULT_SELL_STEP, ledger_lots
 from marketframe.session import by_partition, path_kind
 from marketframe.sources import payloads as P
+from marketframe.sources.tables import Tables
 from marketframe.streaming import state as ST
 from marketframe.streaming.sources import drain, map_state, run_until_drained, table_stream
 
@@ -155,23 +156,36 @@ def stream_bar_signals(spark: SparkSession, landing: str, out: str, max_files: i
 
 # ---------------------------------------------------------------- exit alerts
 
-ALERT_SHARDS = 8
+#: Open lots and positions that one key of the alert state holds.
+SHARD_ENTRIES = 10_000
 
 
 def _null(name: str, t: str):
     return F.lit(None).cast(t).alias(name)
 
 
-def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, instruments: DataFrame,
-                 shards: int = ALERT_SHARDS) -> DataFrame:
+def _open_positions(positions: DataFrame) -> DataFrame:
+    return positions.filter(F.col("is_open") & F.col("entry_ts").isNotNull() & F.col("entry_price").isNotNull() & F.col("leverage").isNotNull())
+
+
+def busy_symbols(ledger: DataFrame, positions: DataFrame, entries: int = SHARD_ENTRIES) -> DataFrame:
+    """Symbols with more than ``entries`` open lots and positions, and how many ``shards`` hold those.
+
+    The counts only balance the work, so repeated ledger rows may count twice.
+    """
+    held = ledger.filter("buy_time is null or sell_time is null").select("symbol").unionByName(_open_positions(positions).select("symbol"))
+    counts = held.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(F.col("n") > entries).select("symbol", F.ceil(F.col("n") / entries).alias("shards"))
+
+
+def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, instruments: DataFrame, busy: DataFrame) -> DataFrame:
     """One stream of bars, open lots and open positions, into the alert state machine.
 
-    State is kept per (symbol, shard): each lot or position belongs to one of
-    ``shards`` shards by a hash of its id, and every bar is sent to all shards of its
-    symbol. A symbol with very many open entries so spreads them over several state
-    rows and tasks, at the cost of repeating its bars, which have settled by then. Lots and
-    positions are given at the start and leave event time to the bars. ``instruments`` is a
-    static lookup joined to the lot stream for the take-profit steps.
+    State is kept per (symbol, shard). Most symbols have one shard, so their bars are sent
+    once. The open entries of a symbol in ``busy`` are spread over several state rows and
+    tasks by a hash of their id, at the cost of repeating its bars, which have settled by
+    then. Lots and positions are given at the start and leave event time to the bars.
+    ``instruments`` is a static lookup joined to the lot stream for the take-profit steps.
     """
     bars = settled_bars(candles).select(
         F.lit("bar").alias("kind"), "symbol", "ts_us", "close", _null("id", "string"),
@@ -185,14 +199,14 @@ def alert_stream(candles: DataFrame, ledger: DataFrame, positions: DataFrame, in
                     F.col("lot_id").alias("id"), "side", "entry_price",
                     F.coalesce("sell_step", F.lit(DEFAULT_SELL_STEP)).alias("sell_step"),
                     F.coalesce("buy_step", F.lit(DEFAULT_BUY_STEP)).alias("buy_step"), _null("leverage", "double")))
-    pos = (positions.filter(F.col("is_open") & F.col("entry_ts").isNotNull() & F.col("entry_price").isNotNull() & F.col("leverage").isNotNull())
+    pos = (_open_positions(positions)
            .select(F.lit("position").alias("kind"), "symbol", F.unix_micros("entry_ts").alias("ts_us"), _null("close", "double"),
                    F.col("position_id").cast("string").alias("id"), "side", "entry_price",
                    _null("sell_step", "double"), _null("buy_step", "double"), "leverage"))
-    shard_of = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    bars = bars.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    entries = lots.unionByName(pos).withColumn("shard", shard_of)
-    events = bars.unionByName(entries)
+    events = bars.unionByName(lots).unionByName(pos).join(busy, "symbol", "left")
+    shards = F.coalesce("shards", F.lit(1).cast("long"))
+    of_event = F.when(F.col("kind") == "bar", F.sequence(F.lit(0).cast("long"), shards - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), shards)))
+    events = events.withColumn("shard", F.explode(of_event)).drop("shards")
     out = events.groupBy("symbol", "shard").transformWithStateInPandas(ST.ExitAlerts(), ST.ALERT_OUTPUT, "Append", "None")
     return out.withColumn("exit_ts", F.timestamp_micros("exit_ts_us")).drop("exit_ts_us")
 
@@ -206,10 +220,17 @@ def stream_alerts(spark: SparkSession, landing: str, instruments: DataFrame, out
 
     Open lots and positions are known at the start: all their files are read with the first
     micro-batch, before event time has moved, so none can be late. ``max_files`` holds for
-    bars.
+    bars. The first run counts them to find busy symbols and keeps those in ``out/busy``, as a
+    later run must look for an entry where it was stored.
     """
+    path = os.path.join(out, "busy")
+    if path_kind(spark, path) is None:
+        tables = Tables(spark, landing)
+        busy_symbols(tables.lot_ledger, tables.positions).coalesce(1).write.parquet(path)
+    busy = spark.read.schema("symbol string, shards bigint").parquet(path)
+
     def transform(candles: DataFrame) -> DataFrame:
-        return alert_stream(candles, table_stream(spark, landing, "lot_ledger"), table_stream(spark, landing, "positions"), instruments)
+        return alert_stream(candles, table_stream(spark, landing, "lot_ledger"), table_stream(spark, landing, "positions"), instruments, busy)
 
     with map_state(spark):
         return drain(transform, spark, landing, "candles", out, max_files, close).select(*ALERT_COLUMNS)

@@ -1,5 +1,6 @@
 import os
 import tempfile
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,6 +13,7 @@ from marketframe.plans import market as MK
 from marketframe.plans import series_jobs as SJ
 from marketframe.plans import streams as ST
 from marketframe.plans import trading as TR
+from marketframe.streaming import jobs as J
 from marketframe.streaming.sources import MAP_STATE, map_state
 from marketframe.streaming.state import ExitAlerts
 
@@ -181,6 +183,22 @@ def test_stream_exit_alerts_match_batch_exits(spark, parts):
     assert len(got) == len(want)
 
 
+def test_only_busy_symbols_repeat_their_bars(spark, monkeypatch):
+    def run():
+        out = tempfile.mkdtemp(prefix="mf-out-")
+        alerts = ST.stream_exit_alerts(spark, tables(), out_dir=out).toPandas()
+        state = spark.read.format("statestore").options(operatorId=0, stateVarName="bars").load(os.path.join(out, "checkpoint"))
+        keys = state.select("key.symbol", "key.shard").distinct().toPandas()
+        return alerts.sort_values(["kind", "id"]).reset_index(drop=True), keys.groupby("symbol").size()
+
+    alerts, keys = run()
+    assert len(alerts) and set(keys) == {1}
+    monkeypatch.setattr(J, "busy_symbols", partial(J.busy_symbols, entries=50))
+    spread, keys = run()
+    pd.testing.assert_frame_equal(spread, alerts)
+    assert keys.max() > 1
+
+
 def test_state_stores_reserve_no_disk_and_settings_return(spark):
     before = {name: spark.conf.get(name, None) for name in MAP_STATE}
     with map_state(spark):
