@@ -199,10 +199,11 @@ def test_only_busy_symbols_repeat_their_bars(spark, monkeypatch):
     assert keys.max() > 1
 
 
-def test_state_stores_reserve_no_disk_and_settings_return(spark):
+def test_state_stores_reserve_no_disk_count_no_rows_and_settings_return(spark):
     before = {name: spark.conf.get(name, None) for name in MAP_STATE}
     with map_state(spark):
-        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate") == "false"
+        for name in ("allowFAllocate", "trackTotalNumberOfRows"):
+            assert spark.conf.get(f"spark.sql.streaming.stateStore.rocksdb.{name}") == "false"
     assert {name: spark.conf.get(name, None) for name in MAP_STATE} == before
 
 
